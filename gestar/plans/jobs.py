@@ -89,3 +89,102 @@ def team_asof(spark: SparkSession, location: str) -> DataFrame:
     src = load_sources(spark, location)
     cohort = P.active_cohort(P.classified_episodes(src.encounters, src.patients, default_dates()))
     return P.team_asof(cohort, src.patients)
+
+
+# ---------------------------------------------------------------- history helpers
+
+
+def _history(spark: SparkSession, location: str, stages) -> tuple:
+    """Build the given stages for the default dates; return (sources, dates, history folder)."""
+    from gestar.plans.history import build_history
+    from gestar.sources.storage import history_location
+
+    src = load_sources(spark, location)
+    dates = default_dates()
+    hist = history_location(spark, location)
+    build_history(src, dates, hist, stages=stages)
+    return src, dates, hist
+
+
+def _cohort(spark: SparkSession, location: str):
+    from gestar.sources.readers import read_snapshot
+
+    src, dates, hist = _history(spark, location, ("gestacoes",))
+    return src, dates, hist, read_snapshot(spark, hist, "gestacoes", dates)
+
+
+def _cohort_and_visits(spark: SparkSession, location: str):
+    from gestar.sources.readers import read_snapshot
+
+    src, dates, hist = _history(spark, location, ("gestacoes", "atendimentos"))
+    return (src, dates, hist, read_snapshot(spark, hist, "gestacoes", dates),
+            read_snapshot(spark, hist, "atendimentos", dates))
+
+
+def pregnancy_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.sources.readers import read_snapshot
+
+    _, dates, hist = _history(spark, location, ("gestacoes",))
+    return read_snapshot(spark, hist, "gestacoes", dates)
+
+
+# ---------------------------------------------------------------- stage two
+
+
+def primary_care_encounters(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    return V.primary_care_encounters(read_source(spark, "episodio_assistencial", location))
+
+
+def encounter_prescriptions(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    return V.encounter_prescriptions(read_source(spark, "episodio_assistencial", location))
+
+
+def assign_visits(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    src, _, _, cohort = _cohort(spark, location)
+    return V.assign_visits(cohort, V.primary_care_visits(src.encounters)).select(
+        "data_snapshot", "id_gestacao", "id_hci", "data_consulta", "ig_consulta", "trimestre_consulta"
+    )
+
+
+def baseline_weight(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    src, _, _, cohort = _cohort(spark, location)
+    return V.baseline_weight(cohort, src.encounters)
+
+
+def modal_height(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    src, _, _, cohort = _cohort(spark, location)
+    return V.modal_height(cohort, src.encounters)
+
+
+def baseline_bmi(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    src, _, _, cohort = _cohort(spark, location)
+    return V.visit_baselines(cohort, src.encounters)
+
+
+def visit_progress(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators import visits as V
+
+    src, _, _, cohort = _cohort(spark, location)
+    assigned = V.assign_visits(cohort, V.primary_care_visits(src.encounters))
+    return V.visit_progress(assigned, V.visit_baselines(cohort, src.encounters)).select(
+        "data_snapshot", "id_gestacao", "numero_consulta", "id_hci", "ganho_peso_acumulado", "imc_consulta"
+    )
+
+
+def visit_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.sources.readers import read_snapshot
+
+    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos"))
+    return read_snapshot(spark, hist, "atendimentos", dates)
