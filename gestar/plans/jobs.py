@@ -188,3 +188,290 @@ def visit_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
     _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos"))
     return read_snapshot(spark, hist, "atendimentos", dates)
+
+
+# ---------------------------------------------------------------- stage three
+
+
+def _features(spark: SparkSession, location: str):
+    from gestar.operators.timeline import Features
+
+    src, dates, hist, cohort, visits = _cohort_and_visits(spark, location)
+    return Features(cohort, visits, src)
+
+
+def condition_history(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.conditions import condition_history as run
+
+    return run(read_source(spark, "episodio_assistencial", location))
+
+
+def risk_categories(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).categories
+
+
+def patient_profile(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.patients import patient_profile as run
+
+    return run(read_source(spark, "paciente", location), default_dates())
+
+
+def main_care_unit(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).main_unit
+
+
+def registration_unit(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).registration
+
+
+def health_card_list(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.patients import health_card_list as run
+
+    return run(read_source(spark, "paciente", location))
+
+
+def team_change(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).team_change
+
+
+def delivery_events(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.deliveries import delivery_events as run
+
+    return run(read_source(spark, "episodio_assistencial", location))
+
+
+def nearest_delivery(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).delivery
+
+
+def visit_recency(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).recency
+
+
+def supplement_flags(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).supplements
+
+
+def home_visit_summary(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).home_visits
+
+
+def peak_bp(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).peak
+
+
+def condition_flags(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).flags
+
+
+def classify_bp(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.visit_features import classify_bp as run
+
+    return run(_features(spark, location).visits)
+
+
+def bp_control(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).control
+
+
+def last_bp(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).last
+
+
+def antihypertensive_flags(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).drug_flags
+
+
+def antihypertensive_safety(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).safety
+
+
+def antidiabetics(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).antidiabetics
+
+
+def htn_referral_sisreg(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).sisreg
+
+
+def htn_referral_ser(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).ser
+
+
+def htn_referral_summary(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).referral_summary
+
+
+def aspirin_prescriptions(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).aspirin
+
+
+def obesity(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).obesity
+
+
+def prenatal_form_markers(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).forms
+
+
+def bp_device_dispensing(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).devices
+
+
+def category_flags(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).category_flags
+
+
+def hypertension_profile(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features import risk
+
+    return risk.hypertension_profile(_features(spark, location).wide)
+
+
+def preeclampsia_factors(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features import risk
+
+    return risk.preeclampsia_factors(_features(spark, location).wide)
+
+
+def risk_scores(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features import risk
+
+    return risk.risk_scores(_features(spark, location).wide)
+
+
+def aspirin_adequacy(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features import risk
+
+    return risk.aspirin_adequacy(_features(spark, location).wide)
+
+
+def programme_area(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.patients import patient_profile as profile, programme_area as run
+
+    return run(profile(read_source(spark, "paciente", location), default_dates()),
+               read_source(spark, "estabelecimento", location))
+
+
+def high_risk_requests(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.features.referrals import high_risk_requests as run
+
+    f = _features(spark, location)
+    return run(f.preg, f.profile, f.src.requests)
+
+
+def last_emergency_visit(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).emergency
+
+
+def referral_details(spark: SparkSession, location: str) -> DataFrame:
+    return _features(spark, location).referral_details
+
+
+def timeline_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.sources.readers import read_snapshot
+
+    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos", "linha_tempo"))
+    return read_snapshot(spark, hist, "linha_tempo", dates)
+
+
+# ---------------------------------------------------------------- history and reports
+
+
+def _all_tables(spark: SparkSession, location: str):
+    from gestar.sources.readers import read_snapshot
+
+    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos", "linha_tempo"))
+    return (read_snapshot(spark, hist, "gestacoes", dates), read_snapshot(spark, hist, "atendimentos", dates),
+            read_snapshot(spark, hist, "linha_tempo", dates), hist)
+
+
+def build_history(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.plans.history import build_history as run
+    from gestar.sources.storage import history_location
+
+    return run(load_sources(spark, location), default_dates(), history_location(spark, location))
+
+
+def read_history_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """The cohort history at the quarter ends, plus one date the history does not hold."""
+    from datetime import date
+
+    from gestar.plans.dates import history_dates
+    from gestar.sources.readers import read_snapshot
+
+    _, dates, hist = _history(spark, location, ("gestacoes",))
+    wanted = history_dates("explicit", dates=[d for d in dates if d.month in (3, 6, 9, 12)] + [date(2026, 3, 31)])
+    return read_snapshot(spark, hist, "gestacoes", wanted)
+
+
+def dashboard_indicators(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import dashboard_indicators as run
+
+    return run(_all_tables(spark, location)[2])
+
+
+def export_dashboard(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import dashboard_indicators as run
+    from gestar.sources.sinks import export_dashboard as export
+
+    _, _, timeline, hist = _all_tables(spark, location)
+    return export(run(timeline), f"{hist}/dashboard")
+
+
+def export_history_table(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.sources import schemas
+    from gestar.sources.sinks import export_table
+
+    cohort, _, _, hist = _all_tables(spark, location)
+    export_table(cohort, f"{hist}/exportacao_gestacoes")
+    return spark.read.schema(schemas.struct(schemas.COHORT)).json(f"{hist}/exportacao_gestacoes")
+
+
+def phase_counts(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import phase_counts as run
+
+    return run(_cohort(spark, location)[3])
+
+
+def visit_adequacy(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import visit_adequacy as run
+
+    return run(_all_tables(spark, location)[2])
+
+
+def visit_coverage(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import visit_coverage as run
+
+    _, visits, timeline, _ = _all_tables(spark, location)
+    return run(timeline, visits)
+
+
+def list_snapshots(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import list_snapshots as run
+
+    return run(_cohort(spark, location)[3])
+
+
+def snapshot_consistency(spark: SparkSession, location: str) -> DataFrame:
+    from gestar.operators.reports import snapshot_consistency as run
+
+    cohort, visits, timeline, _ = _all_tables(spark, location)
+    return run(cohort, visits, timeline)
+
+
+def stream_condition_history(spark: SparkSession, location: str) -> DataFrame:
+    """Run the condition stream over the encounter files of ``location`` and return the table."""
+    from gestar.sources.readers import table_path
+    from gestar.sources.storage import history_location
+    from gestar.streaming.conditions import read_condition_table, start_condition_stream
+
+    hist = history_location(spark, location)
+    path = table_path(spark, location, "episodio_assistencial")
+    if path.endswith(".parquet"):
+        folder, glob = location.rstrip("/"), "episodio_assistencial.parquet"
+    else:
+        folder, glob = path, None
+    q = start_condition_stream(spark, folder, f"{hist}/condicoes", f"{hist}/_checkpoint_condicoes", file_glob=glob)
+    q.awaitTermination()
+    return read_condition_table(spark, f"{hist}/condicoes")
