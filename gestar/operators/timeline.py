@@ -233,9 +233,6 @@ def feature_table(f: Features) -> DataFrame:
     )
 
 
-TIMELINE_COLUMNS = schemas.columns(schemas.TIMELINE)
-
-
 def timeline_snapshot(cohort: DataFrame, visits: DataFrame, sources: Sources, rules: Rules = DEFAULT_RULES,
                       as_of: Column | None = None) -> DataFrame:
     """One timeline row per pregnancy in gestation and snapshot date, 114 columns in order."""
@@ -259,4 +256,4 @@ def timeline_snapshot(cohort: DataFrame, visits: DataFrame, sources: Sources, ru
             "mudanca_equipe_durante_pn": F.coalesce(F.col("mudanca_equipe"), F.lit(0)).cast("long"),
         }
     )
-    return out.select(*TIMELINE_COLUMNS)
+    return out.select(*schemas.columns(schemas.TIMELINE))

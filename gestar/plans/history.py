@@ -16,7 +16,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from gestar.operators import pregnancies as P
 from gestar.operators import visits as V
@@ -27,9 +27,13 @@ from gestar.sources.storage import path_exists
 
 STAGES = ("gestacoes", "atendimentos", "linha_tempo")
 
-PROGRESS_SCHEMA = StructType.fromDDL(
-    "data_snapshot DATE, n_gestacoes BIGINT, n_atendimentos BIGINT, n_linha_tempo BIGINT, concluido_em TIMESTAMP"
-)
+PROGRESS_SCHEMA = StructType([
+    StructField("data_snapshot", DateType()),
+    StructField("n_gestacoes", LongType()),
+    StructField("n_atendimentos", LongType()),
+    StructField("n_linha_tempo", LongType()),
+    StructField("concluido_em", TimestampType()),
+])
 
 
 def build_cohort(sources: Sources, dates: Sequence[date], location: str, rules: Rules = DEFAULT_RULES) -> dict:
