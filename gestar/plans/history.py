@@ -16,7 +16,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from gestar.operators import pregnancies as P
 from gestar.operators import visits as V
@@ -33,6 +33,7 @@ PROGRESS_SCHEMA = StructType([
     StructField("n_atendimentos", LongType()),
     StructField("n_linha_tempo", LongType()),
     StructField("concluido_em", TimestampType()),
+    StructField("impressao", StringType()),
 ])
 
 
@@ -65,13 +66,15 @@ def _progress_path(location: str) -> str:
     return f"{location.rstrip('/')}/_progresso"
 
 
-def completed_dates(spark: SparkSession, location: str, stages: Sequence[str]) -> set[date]:
-    """Dates whose progress row shows every one of ``stages`` written."""
+def completed_dates(spark: SparkSession, location: str, stages: Sequence[str],
+                    fingerprint: str | None = None) -> set[date]:
+    """Dates whose progress row shows every one of ``stages`` written (from inputs with
+    the given fingerprint, when one is given)."""
     path = _progress_path(location)
     if not path_exists(spark, path):
         return set()
     prog = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-    cond = F.lit(True)
+    cond = F.lit(True) if fingerprint is None else (F.col("impressao") == fingerprint)
     for s in stages:
         cond = cond & F.col(f"n_{s}").isNotNull()
     return {r["data_snapshot"] for r in prog.where(cond).select("data_snapshot").distinct().collect()}
@@ -85,12 +88,15 @@ def build_history(
     rules: Rules = DEFAULT_RULES,
     chunk_size: int | None = None,
     resume: bool = False,
+    fingerprint: str | None = None,
 ) -> DataFrame:
     """Build the requested stages for ``dates`` and return rows written per date.
 
     ``chunk_size`` bounds how many dates one plan fans out to; by default all
-    dates go in one chunk. Skipped stages report NULL. The returned frame is
-    the progress table at the requested dates.
+    dates go in one chunk. Skipped stages report NULL. With ``resume`` the
+    dates already built are skipped; a ``fingerprint`` of the inputs (see
+    ``inputs_fingerprint``) restricts that to dates built from the same inputs.
+    The returned frame is the progress table at the requested dates.
     """
     spark = sources.encounters.sparkSession
     unknown = [s for s in stages if s not in STAGES]
@@ -98,7 +104,7 @@ def build_history(
         raise ValueError(f"unknown stages {unknown}; choose from {STAGES}")
     todo = sorted(set(dates))
     if resume:
-        done = completed_dates(spark, location, stages)
+        done = completed_dates(spark, location, stages, fingerprint)
         todo = [d for d in todo if d not in done]
     size = chunk_size or max(len(todo), 1)
     for i in range(0, len(todo), size):
@@ -109,7 +115,7 @@ def build_history(
                 counts[stage] = _BUILDERS[stage](sources, chunk, location, rules)
         stamp = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [
-            (d, *[counts[s][d] if s in counts else None for s in STAGES], stamp)
+            (d, *[counts[s][d] if s in counts else None for s in STAGES], stamp, fingerprint)
             for d in chunk
         ]
         progress = spark.createDataFrame(rows, PROGRESS_SCHEMA)
@@ -119,9 +125,26 @@ def build_history(
         )
     prog_path = _progress_path(location)
     if not path_exists(spark, prog_path):
-        return spark.createDataFrame([], PROGRESS_SCHEMA).drop("concluido_em")
+        return spark.createDataFrame([], PROGRESS_SCHEMA).drop("concluido_em", "impressao")
     return (
         spark.read.schema(PROGRESS_SCHEMA).parquet(prog_path)
         .where(F.col("data_snapshot").isin(sorted(set(dates))))
         .select("data_snapshot", "n_gestacoes", "n_atendimentos", "n_linha_tempo")
     )
+
+
+def inputs_fingerprint(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> str:
+    """Digest of the source files of ``location``, the rules and this package's code."""
+    import hashlib
+    from pathlib import Path
+
+    from gestar.sources import schemas
+    from gestar.sources.readers import table_path
+    from gestar.sources.storage import files_fingerprint
+
+    names = list(schemas.SOURCE_SCHEMAS) + list(schemas.OPTIONAL_SCHEMAS)
+    h = hashlib.sha1(files_fingerprint(spark, [table_path(spark, location, n) for n in names]).encode())
+    h.update(repr(rules).encode())
+    for f in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()

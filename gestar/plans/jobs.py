@@ -95,14 +95,15 @@ def team_asof(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, location: str, stages) -> tuple:
-    """Build the given stages for the default dates; return (sources, dates, history folder)."""
-    from gestar.plans.history import build_history
+    """Build the given stages for the default dates unless the stored history already holds
+    them from the same inputs; return (sources, dates, history folder)."""
+    from gestar.plans.history import build_history, inputs_fingerprint
     from gestar.sources.storage import history_location
 
     src = load_sources(spark, location)
     dates = default_dates()
     hist = history_location(spark, location)
-    build_history(src, dates, hist, stages=stages)
+    build_history(src, dates, hist, stages=stages, resume=True, fingerprint=inputs_fingerprint(spark, location))
     return src, dates, hist
 
 

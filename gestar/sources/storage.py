@@ -60,3 +60,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
     return bool(fs.rename(jsrc, jdst))
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of every file (path, size, modification time) under ``paths``.
+
+    It changes whenever a source file is added, replaced or removed, so a
+    build can tell whether its inputs are the ones a stored result came from.
+    """
+    h = hashlib.sha1()
+    for path in sorted(paths):
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            h.update(f"{path}:absent".encode())
+            continue
+        it = fs.listFiles(jpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()
