@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gestar.functions import calendar_years, diagnosis_date, sunday_weeks
-from gestar.operators.temporal import fan_out_snapshots, interval_join, top_per_group
+from gestar.operators.temporal import fan_out_snapshots, first_match, interval_join, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
 PHASE_GESTATION = "Gestação"
@@ -193,16 +193,17 @@ def first_outcome(starts: DataFrame, outcomes: DataFrame, rules: Rules = DEFAULT
 
     ``outcomes`` are undated outcome conditions (``outcome_conditions``): they are
     first reduced to one row per (patient, day), which bounds the join per patient.
+    Each start is read once: a left range join, then one aggregate per start.
     """
     days = outcomes.groupBy("id_paciente", "data_desfecho").agg(F.min(F.struct("cid", "tipo_desfecho")).alias("o"))
-    keys = ["data_snapshot", "id_paciente", "data_inicio"]
+    keys = ["data_snapshot", "id_paciente", "data_inicio", "id_hci", "cpf"]
     hi = F.least(F.date_add("data_inicio", rules.outcome_max_days), F.col("data_snapshot"))
     matched = interval_join(
         starts.select(*keys), days, "id_paciente", F.date_add("data_inicio", 1), hi, "data_desfecho",
-        rules.bucket_days,
+        rules.bucket_days, how="left",
     )
-    best = matched.groupBy(*keys).agg(F.min(F.struct("data_desfecho", "o")).alias("b"))
-    return starts.join(best, keys, "left").select(
+    best = first_match(matched, keys, ["data_desfecho"], ["o"], "data_desfecho", "b")
+    return best.select(
         "data_snapshot", "id_paciente", "id_hci", "cpf", "data_inicio",
         F.col("b.data_desfecho").alias("data_fim"),
         F.col("b.o.tipo_desfecho").alias("tipo_desfecho"),
@@ -282,30 +283,42 @@ def team_entries(patients: DataFrame) -> DataFrame:
     )
 
 
-def _team_as_of(pregnancies: DataFrame, teams: DataFrame, bound: Column, strict: bool) -> DataFrame:
+def _with_team(pregnancies: DataFrame, teams: DataFrame, bound: Column, strict: bool) -> DataFrame:
+    """Every pregnancy column plus the team and clinic of the latest entry dated on or
+    before ``bound`` (strictly before with ``strict``); NULLs when none qualifies.
+
+    One left join and one top-1 per pregnancy, so the input is read once."""
     keys = ["data_snapshot", "id_gestacao"]
-    left = pregnancies.select(*keys, "id_paciente", bound.alias("_bound"))
+    cols = pregnancies.columns
+    t = teams.withColumnRenamed("id_paciente", "_pid")
+    left = pregnancies.withColumn("_bound", bound)
     day = F.to_date("atualizado")
-    cond = (day < F.col("_bound")) if strict else (day <= F.col("_bound"))
-    joined = left.join(teams, "id_paciente", "inner").where(cond)
+    cond = (F.col("id_paciente") == F.col("_pid")) & ((day < F.col("_bound")) if strict else (day <= F.col("_bound")))
+    joined = left.join(t, cond, "left")
     best = top_per_group(
         joined, keys,
-        [F.col("atualizado").desc(), F.col("equipe_nome").asc_nulls_first(), F.col("clinica_nome").asc_nulls_first()],
+        [F.col("atualizado").desc_nulls_last(), F.col("equipe_nome").asc_nulls_first(),
+         F.col("clinica_nome").asc_nulls_first()],
     )
-    return best.select(*keys, "equipe_nome", "clinica_nome")
+    return best.select(*[c for c in cols if c not in ("equipe_nome", "clinica_nome")], "equipe_nome", "clinica_nome")
 
 
 def team_asof(cohort: DataFrame, patients: DataFrame) -> DataFrame:
     """Care team and clinic last updated on or before END = coalesce(data_fim_efetiva, snapshot),
     over all of the patient's records; NULL when no entry qualifies."""
     end = F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot"))
-    best = _team_as_of(cohort, team_entries(patients), end, strict=False)
-    return cohort.select("data_snapshot", "id_gestacao").join(best, ["data_snapshot", "id_gestacao"], "left")
+    base = cohort.select("data_snapshot", "id_gestacao", "id_paciente", "data_fim_efetiva")
+    return _with_team(base, team_entries(patients), end, strict=False).select(
+        "data_snapshot", "id_gestacao", "equipe_nome", "clinica_nome"
+    )
 
 
 def team_before_start(pregnancies: DataFrame, patients: DataFrame) -> DataFrame:
-    """Team with the latest update strictly before the start date."""
-    return _team_as_of(pregnancies, team_entries(patients), F.col("data_inicio"), strict=True)
+    """Team with the latest update strictly before the start date (NULL when none)."""
+    base = pregnancies.select("data_snapshot", "id_gestacao", "id_paciente", "data_inicio")
+    return _with_team(base, team_entries(patients), F.col("data_inicio"), strict=True).select(
+        "data_snapshot", "id_gestacao", "equipe_nome", "clinica_nome"
+    )
 
 
 # ---------------------------------------------------------------- stage job
@@ -334,10 +347,9 @@ def pregnancy_snapshot(
     """Current pregnancies and puerperia on each snapshot date: the 20-column cohort."""
     cohort = active_cohort(classified_episodes(encounters, patients, dates, rules))
     person = patient_record(patients).select("id_paciente", "nome", "data_nascimento")
-    teams = team_asof(cohort, patients)
-    out = (
-        cohort.join(person, "id_paciente", "left")
-        .withColumn("idade_gestante", calendar_years("data_snapshot", "data_nascimento"))
-        .join(teams, ["data_snapshot", "id_gestacao"], "left")
+    end = F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot"))
+    out = _with_team(cohort, team_entries(patients), end, strict=False)
+    out = out.join(person, "id_paciente", "left").withColumn(
+        "idade_gestante", calendar_years("data_snapshot", "data_nascimento")
     )
     return out.select(*COHORT_COLUMNS)

@@ -60,25 +60,47 @@ def interval_join(
     hi: Column,
     right_date: str,
     bucket_days: int = 31,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``left`` and ``right`` on ``key`` and ``lo <= right[right_date] <= hi``.
+    """Join ``left`` and ``right`` on ``key`` and ``lo <= right[right_date] <= hi``.
 
     ``lo`` and ``hi`` are expressions over ``left``. Each left row is copied to
     the date buckets its range covers, each right row goes to the bucket of its
     date, and the join is an equi-join on (key, bucket) with the exact range as
-    a residual filter. Rows with a NULL bound or date never match.
+    a residual condition. Rows with a NULL bound or date never match.
+
+    With ``how="left"`` every left row is kept once per bucket it covers, with
+    NULL right columns where nothing matched; callers aggregate back to one row
+    per left row (see ``first_match``).
     """
-    l = left.withColumn("_lo", lo).withColumn("_hi", hi).where(
-        F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi"))
-    )
-    l = l.withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col("_lo"), bucket_days), _bucket(F.col("_hi"), bucket_days)))
-    )
+    l = left.withColumn("_lo", lo).withColumn("_hi", hi)
+    if how == "inner":
+        l = l.where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
+    span = F.sequence(_bucket(F.col("_lo"), bucket_days), _bucket(F.col("_hi"), bucket_days))
+    valid = F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi"))
+    l = l.withColumn("_bucket", F.explode(F.when(valid, span).otherwise(F.array(F.lit(None).cast("long")))))
     r = right.where(F.col(right_date).isNotNull()).withColumn("_bucket", _bucket(F.col(right_date), bucket_days))
-    joined = l.join(r, [key, "_bucket"], "inner").where(
-        (F.col(right_date) >= F.col("_lo")) & (F.col(right_date) <= F.col("_hi"))
+    lb, rb = l.alias("_l"), r.alias("_r")
+    rd = F.col(f"_r.{right_date}")
+    cond = (
+        (F.col(f"_l.{key}") == F.col(f"_r.{key}")) & (F.col("_l._bucket") == F.col("_r._bucket"))
+        & (rd >= F.col("_l._lo")) & (rd <= F.col("_l._hi"))
     )
-    return joined.drop("_bucket", "_lo", "_hi")
+    joined = lb.join(rb, cond, how)
+    right_only = [c for c in r.columns if c not in ("_bucket",) and c not in l.columns]
+    shared = [c for c in r.columns if c in l.columns and c not in (key, "_bucket")]
+    if shared:
+        raise ValueError(f"interval_join: columns {shared} exist on both sides")
+    cols = [F.col(f"_l.{c}") for c in l.columns if c not in ("_bucket", "_lo", "_hi")]
+    return joined.select(*cols, *[F.col(f"_r.{c}") for c in right_only])
+
+
+def first_match(joined: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str],
+                present: str, name: str = "m") -> DataFrame:
+    """Collapse a left ``interval_join`` to one row per ``keys``: ``name`` is the smallest
+    struct(order..., payload...) among matched rows (``present`` not NULL), else NULL."""
+    best = F.min(F.when(F.col(present).isNotNull(), F.struct(*order, *payload)))
+    return joined.groupBy(*keys).agg(best.alias(name))
 
 
 def sequence_number(df: DataFrame, keys: Sequence[str], date_col: str, tie_col: str, name: str) -> DataFrame:

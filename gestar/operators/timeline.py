@@ -22,7 +22,7 @@ from gestar.operators.features import visit_features as vf
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources import schemas
 from gestar.sources.readers import Sources
-from gestar.sources.storage import shared_root
+from gestar.sources.storage import checkpointed
 
 
 class Features:
@@ -179,18 +179,6 @@ class Features:
         return checkpointed(feature_table(self))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
-
-    The checkpoint folder comes from the session (``spark.checkpoint.dir``);
-    only when none is configured is one set under the shared work folder.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/gestar_checkpoints")
-    return df.checkpoint(eager=True)
-
-
 def feature_table(f: Features) -> DataFrame:
     """Every leaf feature joined once onto the ongoing pregnancies: one row per pregnancy.
 

@@ -20,6 +20,7 @@ from gestar.functions import round_half_up, sunday_weeks
 from gestar.operators.pregnancies import PHASE_GESTATION
 from gestar.operators.temporal import interval_join, sequence_number
 from gestar.rules import DEFAULT_RULES, Rules
+from gestar.sources.storage import checkpointed
 
 K = ["data_snapshot", "id_gestacao"]
 
@@ -212,6 +213,9 @@ def visit_baselines(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEF
 
 
 def visit_snapshot(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Prenatal visits of every ongoing pregnancy with baselines: the 24-column table."""
-    assigned = assign_visits(cohort, primary_care_visits(encounters, rules), rules)
+    """Prenatal visits of every ongoing pregnancy with baselines: the 24-column table.
+
+    The assigned visits feed both the visit numbering and the output, so they are
+    checkpointed once instead of re-reading the encounters for each branch."""
+    assigned = checkpointed(assign_visits(cohort, primary_care_visits(encounters, rules), rules))
     return visit_progress(assigned, visit_baselines(cohort, encounters, rules)).select(*VISIT_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -82,3 +82,16 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
+
+    Used where one result feeds several branches of a plan, so it is computed
+    once. The folder comes from the session (``spark.checkpoint.dir``); only
+    when none is configured is one set under the shared work folder.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/gestar_checkpoints")
+    return df.checkpoint(eager=True)
