@@ -85,3 +85,28 @@ def test_risk_projections_keep_one_row_per_pregnancy(built):
     for out in (risk.hypertension_profile(f.wide), risk.risk_scores(f.wide), risk.aspirin_adequacy(f.wide)):
         assert out.count() == n
         assert out.select("data_snapshot", "id_gestacao").distinct().count() == n
+
+
+RISK_PROJECTIONS = {
+    "registration_unit": lambda f: f.registration,
+    "hypertension_profile": lambda f: risk.hypertension_profile(f.wide),
+    "preeclampsia_factors": lambda f: risk.preeclampsia_factors(f.wide),
+    "risk_scores": lambda f: risk.risk_scores(f.wide),
+    "aspirin_adequacy": lambda f: risk.aspirin_adequacy(f.wide),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RISK_PROJECTIONS))
+def test_risk_projections(built, small_dir, name):
+    assert compare.diff(RISK_PROJECTIONS[name](built[2]), _sql(name), small_dir) == ""
+
+
+HISTORY_JOBS = [
+    "timeline_snapshot", "dashboard_indicators", "export_dashboard", "visit_adequacy", "visit_coverage",
+    "snapshot_consistency", "read_history_snapshot",
+]
+
+
+@pytest.mark.parametrize("name", HISTORY_JOBS)
+def test_history_level_queries(spark, small_dir, name):
+    assert compare.diff(getattr(jobs, name)(spark, small_dir), _sql(name), small_dir) == ""
