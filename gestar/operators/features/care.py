@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gestar.functions import yes_no
 from gestar.operators.features import K
-from gestar.operators.temporal import interval_join, top_per_group
+from gestar.operators.temporal import asc, desc, interval_join, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
 
@@ -80,8 +80,7 @@ def last_emergency_visit(preg: DataFrame, emergencies: DataFrame) -> DataFrame:
     j = p.join(emergencies, K, "inner").where(
         (F.col("data_consulta") >= F.col("data_inicio")) & (F.col("data_consulta") <= F.col("fim_prevista"))
     )
-    best = top_per_group(j, K, [F.col("data_consulta").desc(), F.col("motivo_atendimento").asc(),
-                                F.col("nome_estabelecimento").asc()])
+    best = top_per_group(j, K, [desc("data_consulta"), asc("motivo_atendimento"), asc("nome_estabelecimento")])
     out = preg.select(*K).join(best.select(*K, "data_consulta", "motivo_atendimento", "nome_estabelecimento"), K, "left")
     return out.select(
         *K,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gestar.functions import join_sorted_distinct
 from gestar.operators.features import K
-from gestar.operators.temporal import interval_join
+from gestar.operators.temporal import asc, interval_join, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources.schemas import REFERRAL_FIELDS
 
@@ -94,11 +94,9 @@ def referral_details(preg: DataFrame, referrals: DataFrame) -> DataFrame:
     """The referral summary row of each pregnancy id: the earliest request, then the
     earliest scheduling (NULLs last), then the other fields ascending."""
     order = [
-        F.col("sisreg_primeira_data_solicitacao").asc_nulls_last(),
-        F.col("ser_data_agendamento").asc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in REFERRAL_FIELDS
-          if c not in ("sisreg_primeira_data_solicitacao", "ser_data_agendamento")],
+        asc("sisreg_primeira_data_solicitacao", nulls_first=False),
+        asc("ser_data_agendamento", nulls_first=False),
+        *[asc(c) for c in REFERRAL_FIELDS if c not in ("sisreg_primeira_data_solicitacao", "ser_data_agendamento")],
     ]
-    w = Window.partitionBy("id_gestacao").orderBy(*order)
-    one = referrals.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "id_paciente")
+    one = top_per_group(referrals.select("id_gestacao", *REFERRAL_FIELDS), ["id_gestacao"], order)
     return preg.select(*K).join(one, "id_gestacao", "inner").select(*K, *REFERRAL_FIELDS)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gestar.functions import calendar_years, diagnosis_date, sunday_weeks
-from gestar.operators.temporal import fan_out_snapshots, first_match, interval_join, top_per_group
+from gestar.operators.temporal import asc, desc, fan_out_snapshots, first_match, interval_join, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
 PHASE_GESTATION = "Gestação"
@@ -62,11 +62,11 @@ def patient_record(patients: DataFrame) -> DataFrame:
         F.get(F.col("equipe_saude_familia"), 0)["clinica_familia"]["id_cnes"].alias("id_cnes"),
     )
     order = [
-        F.col("cpf_particao").desc_nulls_last(),
-        F.col("nome").asc_nulls_last(),
-        F.col("cpf").asc_nulls_last(),
-        F.col("data_nascimento").asc_nulls_last(),
-        F.col("id_cnes").asc_nulls_last(),
+        desc("cpf_particao"),
+        asc("nome", nulls_first=False),
+        asc("cpf", nulls_first=False),
+        asc("data_nascimento", nulls_first=False),
+        asc("id_cnes", nulls_first=False),
     ]
     return top_per_group(flat, ["id_paciente"], order)
 
@@ -287,19 +287,21 @@ def _with_team(pregnancies: DataFrame, teams: DataFrame, bound: Column, strict:
     """Every pregnancy column plus the team and clinic of the latest entry dated on or
     before ``bound`` (strictly before with ``strict``); NULLs when none qualifies.
 
-    One left join and one top-1 per pregnancy, so the input is read once."""
+    The bound compares days, so only the best entry of each (patient, day) can
+    win; entries are first reduced to those (an aggregate, partial on the map
+    side), which bounds a patient's entries by the days of its history even for
+    a placeholder id that holds a large share of all records. Then one left
+    join and one top-1 per pregnancy."""
     keys = ["data_snapshot", "id_gestacao"]
     cols = pregnancies.columns
-    t = teams.withColumnRenamed("id_paciente", "_pid")
+    team_order = [desc("atualizado"), asc("equipe_nome"), asc("clinica_nome")]
+    per_day = top_per_group(teams.withColumn("_day", F.to_date("atualizado")), ["id_paciente", "_day"], team_order)
+    t = per_day.drop("_day").withColumnRenamed("id_paciente", "_pid")
     left = pregnancies.withColumn("_bound", bound)
     day = F.to_date("atualizado")
     cond = (F.col("id_paciente") == F.col("_pid")) & ((day < F.col("_bound")) if strict else (day <= F.col("_bound")))
     joined = left.join(t, cond, "left")
-    best = top_per_group(
-        joined, keys,
-        [F.col("atualizado").desc_nulls_last(), F.col("equipe_nome").asc_nulls_first(),
-         F.col("clinica_nome").asc_nulls_first()],
-    )
+    best = top_per_group(joined, keys, team_order)
     return best.select(*[c for c in cols if c not in ("equipe_nome", "clinica_nome")], "equipe_nome", "clinica_nome")
 
 

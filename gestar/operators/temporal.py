@@ -11,6 +11,9 @@
   group in one task: it counts rows per (group, date), runs a window over the
   (bounded) distinct dates, and numbers rows only within one date.
 * ``top_per_group`` keeps the first row of each group under a total order.
+  It is an aggregate, ``min(struct(sort keys, row))``, so it combines on the
+  map side: a key holding a third of all rows is reduced within each input
+  task before the shuffle instead of being sorted whole in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def normalise_dates(dates: Iterable[date | str]) -> list[date]:
@@ -121,7 +125,71 @@ def sequence_number(df: DataFrame, keys: Sequence[str], date_col: str, tie_col:
     )
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """First row of each ``keys`` group under ``order`` (which should be total)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+class SortKey:
+    """One sort key of ``top_per_group``: a column, its direction and where NULLs go."""
+
+    def __init__(self, col: Column | str, descending: bool, nulls_first: bool):
+        self.col = F.col(col) if isinstance(col, str) else col
+        self.descending = descending
+        self.nulls_first = nulls_first
+
+
+def asc(col: Column | str, nulls_first: bool = True) -> SortKey:
+    return SortKey(col, False, nulls_first)
+
+
+def desc(col: Column | str, nulls_first: bool = False) -> SortKey:
+    return SortKey(col, True, nulls_first)
+
+
+def _ascending_value(c: Column, data_type: T.DataType) -> Column | None:
+    """An expression whose ascending order is the descending order of ``c``, or None
+    when the type has no such form (text)."""
+    if isinstance(data_type, T.BooleanType):
+        return ~c
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.bitwise_not(c)  # -x - 1: reverses the order and cannot overflow
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.struct((~F.isnan(c)).alias("a"), (-c).alias("b"))  # NaN sorts above every number
+    if isinstance(data_type, T.DecimalType):
+        return -c
+    if isinstance(data_type, T.DateType):
+        return -F.unix_date(c)
+    if isinstance(data_type, T.TimestampType):
+        return -F.unix_micros(c)
+    if isinstance(data_type, T.TimestampNTZType):
+        return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return None
+
+
+def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
+    """First row of each ``keys`` group under ``order`` (which should be total).
+
+    Computed as ``min(struct(k0, k1, ..., row))`` per group, where each sort key
+    becomes a NULL-placement flag and a value whose ascending order is the
+    requested one. The aggregate is partial on the map side, so a hot key never
+    gathers in one task. Descending text keys have no such form; with one of
+    them the first row comes from a ``row_number()`` window instead.
+    """
+    keys = list(keys)
+    types = df.select(*[k.col for k in order]).schema.fields
+    fields: list[Column] = []
+    for i, (k, f) in enumerate(zip(order, types)):
+        value = _ascending_value(k.col, f.dataType) if k.descending else k.col
+        if value is None:
+            w = Window.partitionBy(*keys).orderBy(*[_window_order(x) for x in order])
+            return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        flag = k.col.isNotNull() if k.nulls_first else k.col.isNull()
+        fields += [flag.alias(f"_n{i}"), value.alias(f"_v{i}")]
+    rest = [c for c in df.columns if c not in keys]
+    row = F.struct(*fields, F.struct(*rest).alias("_row")) if rest else F.struct(*fields)
+    best = df.groupBy(*keys).agg(F.min(row).alias("_best"))
+    return best.select(*[F.col(c) for c in keys], *[F.col("_best._row")[c].alias(c) for c in rest]).select(
+        *df.columns
+    )
+
+
+def _window_order(k: SortKey) -> Column:
+    if k.descending:
+        return k.col.desc_nulls_first() if k.nulls_first else k.col.desc_nulls_last()
+    return k.col.asc_nulls_first() if k.nulls_first else k.col.asc_nulls_last()
