@@ -32,7 +32,8 @@ def prenatal_form_markers(preg: DataFrame, profile: DataFrame, bridge: DataFrame
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Four 0/1 markers from prenatal forms linked cpf -> chart -> form, any date.
 
-    Forms are reduced to one row of markers per cpf before meeting the cohort.
+    Forms are reduced to one row of markers per chart before the cpf link, and to
+    one row per cpf before meeting the cohort.
     """
     pre = "agraval_risco_prenatal_"
     marks = {
@@ -43,10 +44,15 @@ def prenatal_form_markers(preg: DataFrame, profile: DataFrame, bridge: DataFrame
     }
     links = bridge.where(F.col("patient_cpf").isNotNull() & (F.col("patient_cpf") != "")
                          & F.col("id_prontuario_global").isNotNull()).distinct()
+    per_chart = (
+        forms.where(F.col("id_prontuario_global").isNotNull())
+        .groupBy("id_prontuario_global")
+        .agg(*[F.max(c.cast("long")).alias(n) for n, c in marks.items()])
+    )
     per_cpf = (
-        links.join(forms.where(F.col("id_prontuario_global").isNotNull()), "id_prontuario_global", "inner")
+        links.join(per_chart, "id_prontuario_global", "inner")
         .groupBy(F.col("patient_cpf").alias("cpf"))
-        .agg(*[F.max(c.cast("long")).alias(n) for n, c in marks.items()])
+        .agg(*[F.max(n).alias(n) for n in marks])
     )
     j = _cpf_of(preg, profile).join(per_cpf, "cpf", "left")
     return j.select(*K, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in marks])

@@ -3,12 +3,12 @@ referral summary passed through to the timeline."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gestar.functions import join_sorted_distinct
 from gestar.operators.features import K
-from gestar.operators.temporal import asc, interval_join, top_per_group
+from gestar.operators.temporal import asc, interval_join, sequence_number, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources.schemas import REFERRAL_FIELDS
 
@@ -24,9 +24,24 @@ def _with_cpf(preg: DataFrame, profile: DataFrame) -> DataFrame:
     ).where(F.col("cpf").isNotNull() & (F.col("cpf") != ""))
 
 
-def _first_referral(joined: DataFrame, when: str, code: str) -> DataFrame:
-    best = joined.groupBy(*K).agg(F.min(F.struct(F.col(when).alias("d"), F.col(code).alias("c"),
-                                                 F.col("houve_encaminhamento").alias("h"))).alias("b"))
+def _earliest_per_day(referrals: DataFrame, when: str, code: str) -> DataFrame:
+    """Each patient's first referral of each day, as ``b`` = struct(time, code, answer).
+
+    The first referral of a window is the first of its days' firsts, so a patient
+    with a large share of all referrals meets the cohort as one row per day.
+    """
+    day = F.to_date(when)
+    return (
+        referrals.where(F.col("id_paciente").isNotNull() & day.isNotNull())
+        .groupBy("id_paciente", day.alias("dia"))
+        .agg(F.min(F.struct(F.col(when).alias("d"), F.col(code).alias("c"),
+                            F.col("houve_encaminhamento").alias("h"))).alias("b"))
+    )
+
+
+def _first_referral(p: DataFrame, daily: DataFrame, end: Column, rules: Rules) -> DataFrame:
+    j = interval_join(p, daily, "id_paciente", F.col("data_inicio"), end, "dia", rules.bucket_days)
+    best = j.groupBy(*K).agg(F.min("b").alias("b"))
     return best.select(*K, F.col("b.d").alias("data_encaminhamento"), F.col("b.c").alias("cid_encaminhamento"),
                        F.col("b.h").alias("houve_encaminhamento"))
 
@@ -38,11 +53,9 @@ def htn_referral_sisreg(preg: DataFrame, profile: DataFrame, referrals: DataFram
     r = referrals.where(
         (F.col("sisreg_primeira_procedimento_id") == rules.htn_referral_procedure)
         & hypertension_code(F.col("sisreg_primeira_cid"), rules)
-    ).select("id_paciente", "sisreg_primeira_data_solicitacao", "sisreg_primeira_cid", "houve_encaminhamento")
-    day = F.to_date("sisreg_primeira_data_solicitacao")
-    end = F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot"))
-    j = p.join(r, "id_paciente", "inner").where((day >= F.col("data_inicio")) & (day <= end))
-    return _first_referral(j, "sisreg_primeira_data_solicitacao", "sisreg_primeira_cid")
+    )
+    daily = _earliest_per_day(r, "sisreg_primeira_data_solicitacao", "sisreg_primeira_cid")
+    return _first_referral(p, daily, F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot")), rules)
 
 
 def htn_referral_ser(preg: DataFrame, profile: DataFrame, referrals: DataFrame, as_of: Column | None = None,
@@ -51,13 +64,10 @@ def htn_referral_ser(preg: DataFrame, profile: DataFrame, referrals: DataFrame,
     scheduled in [start, coalesce(data_fim_efetiva, as_of)]; ``as_of`` defaults to the
     snapshot date. The emitted code is ``ser_cid``."""
     p = _with_cpf(preg, profile)
-    r = referrals.where(hypertension_code(F.col("ser_descricao_cid"), rules)).select(
-        "id_paciente", "ser_data_agendamento", "ser_cid", "houve_encaminhamento"
-    )
-    day = F.to_date("ser_data_agendamento")
+    r = referrals.where(hypertension_code(F.col("ser_descricao_cid"), rules))
+    daily = _earliest_per_day(r, "ser_data_agendamento", "ser_cid")
     end = F.coalesce(F.col("data_fim_efetiva"), as_of if as_of is not None else F.col("data_snapshot"))
-    j = p.join(r, "id_paciente", "inner").where((day >= F.col("data_inicio")) & (day <= end))
-    return _first_referral(j, "ser_data_agendamento", "ser_cid")
+    return _first_referral(p, daily, end, rules)
 
 
 def htn_referral_summary(sisreg: DataFrame, ser: DataFrame) -> DataFrame:
@@ -81,11 +91,12 @@ def high_risk_requests(preg: DataFrame, profile: DataFrame, requests: DataFrame,
         .withColumn("dia_solicitacao", F.to_date("data_solicitacao"))
     )
     j = interval_join(p, r, "cpf", F.col("data_inicio"), F.col("fim_janela"), "dia_solicitacao", rules.bucket_days)
-    w = Window.partitionBy(*K).orderBy(
-        "data_solicitacao", "procedimento_id", "procedimento", "solicitacao_status", "unidade_solicitante",
-        "solicitacao_situacao", "medico_solicitante", "operador_solicitante_nome",
-    )
-    return j.withColumn("ordem", F.row_number().over(w).cast("long")).select(
+    ties = ["data_solicitacao", "procedimento_id", "procedimento", "solicitacao_status", "unidade_solicitante",
+            "solicitacao_situacao", "medico_solicitante", "operador_solicitante_nome"]
+    # Numbered by day first: the window runs over a pregnancy's distinct days, and only
+    # one day's requests are sorted together.
+    numbered = sequence_number(j, K, "dia_solicitacao", ties, "ordem")
+    return numbered.select(
         *K, "ordem", "data_solicitacao", "procedimento_id", "procedimento", "solicitacao_status", "unidade_solicitante",
     )
 

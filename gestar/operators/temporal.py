@@ -107,17 +107,19 @@ def first_match(joined: DataFrame, keys: Sequence[str], order: Sequence[str], pa
     return joined.groupBy(*keys).agg(best.alias(name))
 
 
-def sequence_number(df: DataFrame, keys: Sequence[str], date_col: str, tie_col: str, name: str) -> DataFrame:
-    """Add ``name`` = 1, 2, ... per ``keys`` in (``date_col``, ``tie_col``) order.
+def sequence_number(df: DataFrame, keys: Sequence[str], date_col: str, tie_col: str | Sequence[str],
+                    name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... per ``keys`` in (``date_col``, ``tie_col``...) order.
 
     Equivalent to ``row_number()`` over the whole group, computed in three
     bounded steps so that a group with millions of rows is not sorted in one task.
     """
     keys = list(keys)
+    ties = [tie_col] if isinstance(tie_col, str) else list(tie_col)
     per_day = df.groupBy(*keys, date_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    within = Window.partitionBy(*keys, date_col).orderBy(tie_col)
+    within = Window.partitionBy(*keys, date_col).orderBy(*ties)
     return (
         df.join(offsets, [*keys, date_col], "inner")
         .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
