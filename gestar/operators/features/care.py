@@ -83,7 +83,14 @@ def last_emergency_visit(preg: DataFrame, emergencies: DataFrame) -> DataFrame:
     """Latest emergency visit of the same snapshot and pregnancy in [start, END_DUE]; ties by
     reason, then facility. ``Urg_Emrg`` says whether there was one."""
     p = preg.select(*K, "data_inicio", "fim_prevista")
-    j = p.join(emergencies, K, "inner").where(
+    # Within one day the choice is by reason, then facility, so each day keeps one row
+    # before the join; the window test depends on the day alone.
+    daily = top_per_group(
+        emergencies.select(*K, "data_consulta", "motivo_atendimento", "nome_estabelecimento")
+        .where(F.col("data_consulta").isNotNull()),
+        [*K, "data_consulta"], [asc("motivo_atendimento"), asc("nome_estabelecimento")],
+    )
+    j = p.join(daily, K, "inner").where(
         (F.col("data_consulta") >= F.col("data_inicio")) & (F.col("data_consulta") <= F.col("fim_prevista"))
     )
     best = top_per_group(j, K, [desc("data_consulta"), asc("motivo_atendimento"), asc("nome_estabelecimento")])
