@@ -1,6 +1,6 @@
 """Declared schemas of the source tables and of the three history tables.
 
-Column order is part of the contract of the history tables, so they are
+Column order is part of the interface of the history tables, so they are
 declared here once and every writer selects in this order.
 """
 
