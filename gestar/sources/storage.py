@@ -1,28 +1,69 @@
 """Where jobs keep their tables, and file-system checks through Hadoop.
 
-History tables and lineage cuts live under the shared folder the cluster
-names in ``spark.checkpoint.dir``; without one, Spark's warehouse folder is
-used. Paths go through Hadoop's FileSystem, so any scheme the cluster
-supports (hdfs, s3a, abfs, file) works.
+History tables, work tables and lineage cuts live under the shared folder the
+cluster names in ``spark.checkpoint.dir``. Paths go through Hadoop's
+FileSystem, so any scheme the cluster supports (hdfs, s3a, abfs, file) works.
 """
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import re
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder: ``spark.checkpoint.dir``, else the warehouse."""
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that the driver and all executors share.
+
+    It is the session's ``spark.checkpoint.dir``, or the folder given to
+    ``setCheckpointDir``. Where neither is set, a session that runs in one
+    process gets a temporary folder; a cluster gets an error, because a folder
+    on one machine's disk would not be seen by the others.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="gestar-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+class WorkTables:
+    """Parquet tables that one job keeps in the shared folder while it runs.
+
+    A kept table cuts the plan's lineage and outlives lost executors. The
+    folder is new for each job; ``drop`` removes a table that is no longer
+    read, and what is left goes when the process ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
+        atexit.register(self._remove, self.folder)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and return it as read back."""
+        path = f"{self.folder}/{name}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._remove(f"{self.folder}/{name}")
+
+    def _remove(self, path: str) -> None:
+        if self.spark.sparkContext._jsc is not None:
+            fs, jpath = _fs(self.spark, path)
+            fs.delete(jpath, True)
+
+
 def history_location(spark: SparkSession, source_location: str) -> str:
     """Stable folder for the history tables built from one source folder."""
     clean = source_location.rstrip("/")
@@ -88,8 +129,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's checkpoint folder and cut its lineage.
 
     Used where one result feeds several branches of a plan, so it is computed
-    once. The folder comes from the session (``spark.checkpoint.dir``); only
-    when none is configured is one set under the shared work folder.
+    once.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
