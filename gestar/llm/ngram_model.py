@@ -32,7 +32,7 @@ from gestar.sources.storage import WorkTables
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Tokens of a block. More need more memory in each task and make fewer questions.
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 2_000_000
 #: Stand for the end of a text, and for what comes before its first token. No word has such a hash but by chance.
 END, BEFORE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 NO_ID = np.iinfo(np.int64).min
@@ -60,6 +60,16 @@ def joined(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
+def different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, a place of each, and which of them stands at each place."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return keys[new], order[new], which
+
+
 def discounts(n: list[int]) -> np.ndarray:
     """Factor for each count from 0 to DISCOUNTED + 1, which stands for all larger ones; ``n[r]`` n-grams occur r times.
 
@@ -102,9 +112,14 @@ class Block:
         self.ids, flags = spread(text.a, np.int64), spread(text.b, np.int64)
         self.ends, self.train = flags >> 1, (flags & 1).astype(bool)
         self.starts = np.append(0, self.ends[:-1]).astype(np.int64)
-        self.keys = {1: spread(text.c, np.uint64)[spread(text.d, np.uint32)]}
+        words, number = spread(text.c, np.uint64), spread(text.d, np.uint32)
+        self.keys = {1: words[number]}
         self.before = {1: BEFORE}
-        self.found: dict[int, tuple] = {}
+        # The different words are known already.
+        words, _, which = different(words)
+        which, place = which[number], np.empty(len(words), np.int64)
+        place[which] = np.arange(len(which))
+        self.found = {1: (words, place, which)}
 
     def histories(self, level: int) -> np.ndarray:
         """Key of the ``level - 1`` tokens before each token."""
@@ -121,7 +136,7 @@ class Block:
     def grams(self, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The different n-grams in order, a place of each, and which of them each token ends."""
         if level not in self.found:
-            self.found[level] = np.unique(self.gram_keys(level), return_index=True, return_inverse=True)
+            self.found[level] = different(self.gram_keys(level))
         return self.found[level]
 
     def answers(self, kind: str, level: int, column: str, dtype: type) -> np.ndarray:
@@ -141,7 +156,7 @@ class Block:
         if level == 1:
             return np.where(count > 0, model.scale * model.kept(1, count), model.unknown)[which]
         shorter = self.probabilities(level - 1, model)
-        _, of_gram = np.unique(self.histories(level)[place], return_inverse=True)
+        _, _, of_gram = different(self.histories(level)[place])
         total = self.answers("weight", level, "a", np.int64)[of_gram]
         backoff = self.answers("weight", level, "b", np.float64)[of_gram]
         seen = model.kept(level, count) / np.maximum(total, 1)
@@ -165,7 +180,7 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number[order] = np.arange(len(order), dtype=np.uint32)
         return _batch([(block, None, 0, "text", squeeze(ids), squeeze(2 * np.cumsum(lengths) + train), squeeze(words[order]), squeeze(number[which]))])
 
-    for batch in batches:
+    for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
         lengths, flat = pc.list_value_length(words).to_numpy().astype(np.int64), words.flatten().dictionary_encode()
         known = flat.dictionary.to_pylist()
@@ -212,7 +227,7 @@ def _ask_counts(order: int, buckets: int):
 def _asked(messages: pd.DataFrame) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Where each message's keys end, one place of each different key, and which key each entry has."""
     keys = [np.cumsum(spread(x, np.uint64), dtype=np.uint64) for x in messages.a]
-    _, place, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    _, place, which = different(np.concatenate(keys))
     return np.cumsum([len(k) for k in keys])[:-1].tolist(), place, which
 
 
@@ -234,7 +249,7 @@ def _ask_weights(level: int, buckets: int, model: Model):
         _, place, _ = block.grams(level)
         count, speaks = block.counts(level)
         count = count * speaks
-        keys, which = np.unique(block.histories(level)[place], return_inverse=True)
+        keys, _, which = different(block.histories(level)[place])
         shorter = np.where(count > 0, block.probabilities(level - 1, model)[place], 0)
         sums = [np.bincount(which, x, len(keys)) for x in (count, model.kept(level, count), shorter)]
         return pd.DataFrame(_questions(block, "weight", level, buckets, keys, sums[0].astype(np.int64), *sums[1:]), columns=FIELDS)
