@@ -148,28 +148,21 @@ def condition_flags(preg: DataFrame, conditions: DataFrame, rules_set: tuple[Fla
     )
 
 
-def _lookup(risk_codes: DataFrame, rules: Rules) -> DataFrame:
-    """Broadcast the fixed code lookup only while it is provably small."""
-    n = risk_codes.count()
-    return F.broadcast(risk_codes) if n <= rules.broadcast_row_limit else risk_codes
-
-
 def risk_categories(preg: DataFrame, encounters: DataFrame, risk_codes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Risk categories from codes (any status) of encounters dated in [start, END] that match
     the lookup exactly; four sorted distinct '; ' lists per pregnancy with a match."""
-    lookup = _lookup(risk_codes, rules)
     codes = (
         encounters.where(F.col("paciente.id_paciente").isNotNull() & F.col("entrada_data").isNotNull())
         .select(F.col("paciente.id_paciente").alias("id_paciente"), "entrada_data",
                 F.explode(F.transform("condicoes", lambda c: c["id"])).alias("cid"))
         .where(F.col("cid").isNotNull())
-        .join(lookup.select("cid").distinct(), "cid", "left_semi")
+        .join(risk_codes.select("cid").distinct(), "cid", "left_semi")
         .distinct()
     )
     p = preg.select(*K, "id_paciente", "data_inicio", "fim_janela")
     matched = interval_join(p, codes, "id_paciente", F.col("data_inicio"), F.col("fim_janela"), "entrada_data",
                             rules.bucket_days)
-    per_code = matched.select(*K, "cid").distinct().join(lookup, "cid", "inner")
+    per_code = matched.select(*K, "cid").distinct().join(risk_codes, "cid", "inner")
     return per_code.groupBy(*K).agg(
         join_sorted_distinct(F.collect_set("categoria")).alias("categorias_risco"),
         join_sorted_distinct(F.collect_set("cid")).alias("cids_risco"),

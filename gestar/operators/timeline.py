@@ -102,12 +102,7 @@ class Features:
 
     @cached_property
     def obesity(self) -> DataFrame:
-        current = self.src.current_visits
-        if current is None:
-            rows = self.visits.select(*K, "imc_inicio")
-        else:
-            rows = self.preg.select(*K).join(current.select("id_gestacao", "imc_inicio"), "id_gestacao", "inner")
-        return vf.obesity(self.preg, rows)
+        return vf.obesity(self.preg, self.visits.select(*K, "imc_inicio"))
 
     @cached_property
     def home_visits(self) -> DataFrame:

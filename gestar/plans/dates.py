@@ -10,13 +10,17 @@ def _month_end(y: int, m: int) -> date:
     return date(y, m, calendar.monthrange(y, m)[1])
 
 
+# How the history's tables name the ways of choosing dates by the calendar.
+MODES = {"semanal": "weekly", "mensal": "monthly", "fim_de_mes": "month_end", "trimestral": "quarterly"}
+
+
 def history_dates(mode: str = "month_end", start: str | date = "2023-01-01", end: str | date = "2025-12-31",
                   dates: list[str | date] | None = None) -> list[date]:
     """Snapshot dates between ``start`` and ``end`` (inclusive).
 
-    ``mode`` is ``explicit`` (use ``dates``), ``weekly`` (every 7 days from
-    ``start``), ``monthly`` (first day of each month), ``month_end`` (last day
-    of each month) or ``quarterly`` (first day of each quarter).
+    ``mode`` is ``explicit`` (use ``dates``, also outside the range), ``weekly``
+    (Mondays), ``monthly`` (first day of each month), ``month_end`` (last day of
+    each month) or ``quarterly`` (last day of each quarter).
     """
     if mode == "explicit":
         if not dates:
@@ -26,7 +30,7 @@ def history_dates(mode: str = "month_end", start: str | date = "2023-01-01", end
     hi = date.fromisoformat(end) if isinstance(end, str) else end
     out: list[date] = []
     if mode == "weekly":
-        d = lo
+        d = lo + timedelta(days=-lo.weekday() % 7)
         while d <= hi:
             out.append(d)
             d += timedelta(days=7)
@@ -38,7 +42,7 @@ def history_dates(mode: str = "month_end", start: str | date = "2023-01-01", end
         elif mode == "month_end":
             d = _month_end(y, m)
         elif mode == "quarterly":
-            d = date(y, m, 1) if m in (1, 4, 7, 10) else None
+            d = _month_end(y, m) if m % 3 == 0 else None
         else:
             raise ValueError(f"unknown date mode {mode!r}")
         if d is not None and lo <= d <= hi:

@@ -6,7 +6,8 @@ lineage is cut at every stage and a lost executor only recomputes the current
 stage. A progress table records, per date, the rows each stage wrote; with
 ``resume=True`` dates already complete are skipped, and a rerun of a date
 replaces its partitions instead of appending. When a stage fails, the later
-stages of that chunk are not run and no progress is recorded for it.
+stages of that chunk hold no rows for its dates and the dates count as not
+built, so a resumed build starts them again.
 """
 
 from __future__ import annotations
@@ -80,6 +81,14 @@ def completed_dates(spark: SparkSession, location: str, stages: Sequence[str],
     return {r["data_snapshot"] for r in prog.where(cond).select("data_snapshot").distinct().collect()}
 
 
+def _record(spark: SparkSession, location: str, rows: list[tuple]) -> None:
+    """Replace the progress rows of the dates in ``rows``."""
+    (
+        spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("data_snapshot").parquet(_progress_path(location))
+    )
+
+
 def build_history(
     sources: Sources,
     dates: Sequence[date],
@@ -109,6 +118,15 @@ def build_history(
     size = chunk_size or max(len(todo), 1)
     for i in range(0, len(todo), size):
         chunk = todo[i:i + size]
+        # From here until the chunk is complete, its dates count as not built, and no later
+        # table shows rows that an earlier stage no longer stands for.
+        _record(spark, location, [(d, None, None, None, None, None) for d in chunk])
+        first = min((STAGES.index(s) for s in stages), default=len(STAGES))
+        for later in STAGES[first + 1:]:
+            old = read_snapshot(spark, location, later, chunk)
+            stale = [r["data_snapshot"] for r in old.select("data_snapshot").distinct().collect()]
+            if stale:
+                write_snapshot(old.limit(0), location, later, stale)
         counts: dict[str, dict] = {}
         for stage in STAGES:
             if stage in stages:
@@ -118,11 +136,7 @@ def build_history(
             (d, *[counts[s][d] if s in counts else None for s in STAGES], stamp, fingerprint)
             for d in chunk
         ]
-        progress = spark.createDataFrame(rows, PROGRESS_SCHEMA)
-        (
-            progress.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("data_snapshot").parquet(_progress_path(location))
-        )
+        _record(spark, location, rows)
     prog_path = _progress_path(location)
     if not path_exists(spark, prog_path):
         return spark.createDataFrame([], PROGRESS_SCHEMA).drop("concluido_em", "impressao")
@@ -142,7 +156,7 @@ def inputs_fingerprint(spark: SparkSession, location: str, rules: Rules = DEFAUL
     from gestar.sources.readers import table_path
     from gestar.sources.storage import files_fingerprint
 
-    names = list(schemas.SOURCE_SCHEMAS) + list(schemas.OPTIONAL_SCHEMAS)
+    names = list(schemas.SOURCE_SCHEMAS)
     h = hashlib.sha1(files_fingerprint(spark, [table_path(spark, location, n) for n in names]).encode())
     h.update(repr(rules).encode())
     for f in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):

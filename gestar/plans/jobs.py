@@ -94,16 +94,19 @@ def team_asof(spark: SparkSession, location: str) -> DataFrame:
 # ---------------------------------------------------------------- history helpers
 
 
-def _history(spark: SparkSession, location: str, stages) -> tuple:
-    """Build the given stages for the default dates unless the stored history already holds
-    them from the same inputs; return (sources, dates, history folder)."""
+def _history(spark: SparkSession, location: str, stages, again: bool = False) -> tuple:
+    """Build the given stages for the default dates; return (sources, dates, history folder).
+
+    Reports take what the stored history holds if it comes from the same inputs. The jobs
+    whose purpose is the write build ``again``.
+    """
     from gestar.plans.history import build_history, inputs_fingerprint
     from gestar.sources.storage import history_location
 
     src = load_sources(spark, location)
     dates = default_dates()
     hist = history_location(spark, location)
-    build_history(src, dates, hist, stages=stages, resume=True, fingerprint=inputs_fingerprint(spark, location))
+    build_history(src, dates, hist, stages=stages, resume=not again, fingerprint=inputs_fingerprint(spark, location))
     return src, dates, hist
 
 
@@ -125,7 +128,7 @@ def _cohort_and_visits(spark: SparkSession, location: str):
 def pregnancy_snapshot(spark: SparkSession, location: str) -> DataFrame:
     from gestar.sources.readers import read_snapshot
 
-    _, dates, hist = _history(spark, location, ("gestacoes",))
+    _, dates, hist = _history(spark, location, ("gestacoes",), again=True)
     return read_snapshot(spark, hist, "gestacoes", dates)
 
 
@@ -187,7 +190,7 @@ def visit_progress(spark: SparkSession, location: str) -> DataFrame:
 def visit_snapshot(spark: SparkSession, location: str) -> DataFrame:
     from gestar.sources.readers import read_snapshot
 
-    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos"))
+    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos"), again=True)
     return read_snapshot(spark, hist, "atendimentos", dates)
 
 
@@ -372,7 +375,7 @@ def referral_details(spark: SparkSession, location: str) -> DataFrame:
 def timeline_snapshot(spark: SparkSession, location: str) -> DataFrame:
     from gestar.sources.readers import read_snapshot
 
-    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos", "linha_tempo"))
+    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos", "linha_tempo"), again=True)
     return read_snapshot(spark, hist, "linha_tempo", dates)
 
 
@@ -387,6 +390,26 @@ def _all_tables(spark: SparkSession, location: str):
             read_snapshot(spark, hist, "linha_tempo", dates), hist)
 
 
+def _whole(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A history table with every date it holds."""
+    from gestar.sources.readers import read_snapshot
+
+    return read_snapshot(spark, _history(spark, location, (table,))[2], table)
+
+
+def history_dates(spark: SparkSession, location: str) -> DataFrame:
+    """The snapshot dates of a build for each way of choosing them: ``modo`` and ``data_snapshot``.
+
+    The explicit list is that of the snapshots for which home visits are known.
+    """
+    from gestar.plans.dates import MODES, history_dates as run
+
+    known = read_source(spark, "visitas_acs_gestacao_historico", location).where("data_snapshot IS NOT NULL")
+    explicit = known.select(F.lit("explicita").alias("modo"), "data_snapshot").distinct()
+    rows = [(name, d) for name, mode in MODES.items() for d in run(mode)]
+    return explicit.union(spark.createDataFrame(rows, "modo string, data_snapshot date"))
+
+
 def build_history(spark: SparkSession, location: str) -> DataFrame:
     from gestar.plans.history import build_history as run
     from gestar.sources.storage import history_location
@@ -422,17 +445,18 @@ def export_dashboard(spark: SparkSession, location: str) -> DataFrame:
 
 def export_history_table(spark: SparkSession, location: str) -> DataFrame:
     from gestar.sources import schemas
+    from gestar.sources.readers import read_snapshot
     from gestar.sources.sinks import export_table
 
-    cohort, _, _, hist = _all_tables(spark, location)
-    export_table(cohort, f"{hist}/exportacao_gestacoes")
+    hist = _all_tables(spark, location)[3]
+    export_table(read_snapshot(spark, hist, "gestacoes"), f"{hist}/exportacao_gestacoes")
     return spark.read.schema(schemas.struct(schemas.COHORT)).json(f"{hist}/exportacao_gestacoes")
 
 
 def phase_counts(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.reports import phase_counts as run
 
-    return run(_cohort(spark, location)[3])
+    return run(_whole(spark, location, "gestacoes"))
 
 
 def visit_adequacy(spark: SparkSession, location: str) -> DataFrame:
@@ -451,28 +475,27 @@ def visit_coverage(spark: SparkSession, location: str) -> DataFrame:
 def list_snapshots(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.reports import list_snapshots as run
 
-    return run(_cohort(spark, location)[3])
+    return run(_whole(spark, location, "gestacoes"))
 
 
 def snapshot_consistency(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.reports import snapshot_consistency as run
+    from gestar.sources.readers import read_snapshot
 
-    cohort, visits, timeline, _ = _all_tables(spark, location)
-    return run(cohort, visits, timeline)
+    *_, hist = _all_tables(spark, location)
+    return run(*[read_snapshot(spark, hist, table) for table in ("gestacoes", "atendimentos", "linha_tempo")])
 
 
 def stream_condition_history(spark: SparkSession, location: str) -> DataFrame:
     """Run the condition stream over the encounter files of ``location`` and return the table."""
     from gestar.sources.readers import table_path
-    from gestar.sources.storage import history_location
+    from gestar.sources.storage import history_location, is_folder
     from gestar.streaming.conditions import read_condition_table, start_condition_stream
 
     hist = history_location(spark, location)
     path = table_path(spark, location, "episodio_assistencial")
-    if path.endswith(".parquet"):
-        folder, glob = location.rstrip("/"), "episodio_assistencial.parquet"
-    else:
-        folder, glob = path, None
+    # A stream reads folders: that of the part files, or that of the single file, by its name.
+    folder, glob = (path, None) if is_folder(spark, path) else path.rsplit("/", 1)
     q = start_condition_stream(spark, folder, f"{hist}/condicoes", f"{hist}/_checkpoint_condicoes", file_glob=glob)
     q.awaitTermination()
     return read_condition_table(spark, f"{hist}/condicoes")

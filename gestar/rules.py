@@ -114,8 +114,5 @@ class Rules:
     # Range-join bucketing: days per bucket when a patient key is split by date.
     bucket_days: int = 31
 
-    # Broadcast a lookup only below this many rows; above it a shuffle join is used.
-    broadcast_row_limit: int = 100_000
-
 
 DEFAULT_RULES = Rules()

@@ -40,18 +40,12 @@ def table_path(spark: SparkSession, location: str, name: str) -> str:
     return with_suffix if path_exists(spark, with_suffix) else f"{base}/{name}"
 
 
-def read_source(spark: SparkSession, name: str, location: str, required: bool = True) -> DataFrame:
-    """Read one source table with its declared (nested) schema.
-
-    Missing optional tables become empty frames of the declared schema.
-    """
-    ddl = schemas.SOURCE_SCHEMAS.get(name) or schemas.OPTIONAL_SCHEMAS[name]
-    declared = schemas.struct(ddl)
+def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Read one source table with its declared (nested) schema; a missing table fails the job."""
+    declared = schemas.struct(schemas.SOURCE_SCHEMAS[name])
     path = table_path(spark, location, name)
     if not path_exists(spark, path):
-        if required:
-            raise FileNotFoundError(f"source table {name!r} not found under {location}")
-        return spark.createDataFrame([], declared)
+        raise FileNotFoundError(f"source table {name!r} not found under {location}")
     actual = spark.read.parquet(path).schema  # footer only
     missing = [f.name for f in declared.fields if f.name not in actual.fieldNames()]
     wrong = [
@@ -63,10 +57,6 @@ def read_source(spark: SparkSession, name: str, location: str, required: bool =
     return spark.read.schema(declared).parquet(path)
 
 
-# Only encounters and patients are indispensable; the rest may be absent.
-_REQUIRED = {"episodio_assistencial", "paciente"}
-
-
 @dataclass
 class Sources:
     """The source tables of one snapshot build."""
@@ -83,7 +73,6 @@ class Sources:
     referrals: DataFrame
     home_visits: DataFrame
     emergencies: DataFrame
-    current_visits: DataFrame | None = None
 
 
 _FIELDS = {
@@ -104,14 +93,7 @@ _FIELDS = {
 
 def load_sources(spark: SparkSession, location: str) -> Sources:
     """Read every source table of a folder with its declared schema."""
-    frames = {
-        field: read_source(spark, name, location, required=name in _REQUIRED)
-        for field, name in _FIELDS.items()
-    }
-    current = None
-    if path_exists(spark, table_path(spark, location, "atendimentos_prenatal_aps")):
-        current = read_source(spark, "atendimentos_prenatal_aps", location)
-    return Sources(current_visits=current, **frames)
+    return Sources(**{field: read_source(spark, name, location) for field, name in _FIELDS.items()})
 
 
 def scan_sources(spark: SparkSession, location: str, validate: bool = True) -> DataFrame:

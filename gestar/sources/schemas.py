@@ -76,8 +76,6 @@ ser_data_execucao TIMESTAMP_NTZ, ser_unidade_executante STRING, ser_cid STRING,
 ser_descricao_cid STRING, ser_unidade_origem STRING
 """
 
-_CURRENT_VISITS = "id_gestacao STRING, estabelecimento STRING, data_consulta DATE, imc_inicio DOUBLE"
-
 _HOME_VISITS = "data_snapshot DATE, id_gestacao STRING, entrada_data DATE"
 
 _EMERGENCIES = """
@@ -160,9 +158,6 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "consultas_emergenciais_historico": _EMERGENCIES,
 }
 
-# Optional input: the current (not per-snapshot) prenatal visit table.
-OPTIONAL_SCHEMAS: dict[str, str] = {"atendimentos_prenatal_aps": _CURRENT_VISITS}
-
 HISTORY_SCHEMAS: dict[str, str] = {"gestacoes": COHORT, "atendimentos": VISITS, "linha_tempo": TIMELINE}
 
 

@@ -61,7 +61,7 @@ def export_table(df: DataFrame, path: str) -> None:
 def export_dashboard(indicators: DataFrame, folder: str, file_name: str = "dashboard_data.json") -> DataFrame:
     """Write the indicator series as one JSON array file, newest snapshot first.
 
-    Every value, the date included, is written as a string and the keys of each
+    Every value, the date included, is written as a string (a missing one as null) and the keys of each
     object are in alphabetical order. The series has one row per snapshot date,
     so it is gathered into a single array inside one small aggregate task. The
     file is ``<folder>/<file_name>``; a rerun replaces the folder. Returns the
@@ -75,7 +75,7 @@ def export_dashboard(indicators: DataFrame, folder: str, file_name: str = "dashb
         ]
     )
     doc = as_text.agg(
-        F.to_json(F.sort_array(F.collect_list(F.struct(*names)), asc=False)).alias("value")
+        F.to_json(F.sort_array(F.collect_list(F.struct(*names)), asc=False), {"ignoreNullFields": "false"}).alias("value")
     )
     doc.coalesce(1).write.mode("overwrite").text(folder)
     spark = indicators.sparkSession

@@ -84,6 +84,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Plain files directly inside ``folder`` (names only), hidden files skipped."""
     fs, jpath = _fs(spark, folder)

@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from gestar.plans.history import build_history
@@ -77,3 +78,34 @@ def test_export_dashboard_and_table(spark, small_dir):
     export_table(cohort, f"{loc}/export")
     back = spark.read.schema(schemas.struct(schemas.COHORT)).json(f"{loc}/export")
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, cohort.collect()))
+
+
+def test_stopped_rebuild_ends_like_a_clean_run(spark, small_dir, monkeypatch):
+    from gestar.plans import history
+
+    src, day = load_sources(spark, small_dir), DATES[:1]
+    loc, clean = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    build_history(src, day, loc)
+    src.encounters = src.encounters.where("crc32(id_hci) % 3 <> 0")
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setitem(history._BUILDERS, "atendimentos", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            build_history(src, day, loc)
+    assert not _rows(spark, loc, "atendimentos") and not _rows(spark, loc, "linha_tempo")
+    build_history(src, day, loc, resume=True)
+    build_history(src, day, clean)
+    for table in history.STAGES:
+        assert _rows(spark, loc, table) == _rows(spark, clean, table) != Counter(), table
+
+
+def test_dashboard_keeps_fields_without_a_value(spark):
+    from gestar.sources.sinks import export_dashboard
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    export_dashboard(spark.createDataFrame([(DATES[0], None, 1.5)], "data_snapshot date, percentual double, outro double"), f"{folder}/dash")
+    with open(f"{folder}/dash/dashboard_data.json", encoding="utf-8") as fh:
+        assert json.load(fh) == [{"data_snapshot": "2024-06-30", "outro": "1.5", "percentual": None}]
