@@ -85,12 +85,9 @@ def patient_age(patients: DataFrame, dates: Sequence[date]) -> DataFrame:
 # ---------------------------------------------------------------- events
 
 
-def pregnancy_events(
-    encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Active pregnancy-code diagnoses of known patients, one row per snapshot whose
-    look-back window holds the diagnosis date."""
-    conds = (
+def start_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Dated active pregnancy-code diagnoses, one row each."""
+    return (
         encounters.where(F.col("paciente.id_paciente").isNotNull())
         .select(
             "id_hci",
@@ -103,16 +100,28 @@ def pregnancy_events(
             F.col("c.id").alias("cid"),
             diagnosis_date(F.col("c.data_diagnostico")).alias("data_evento"),
         )
+        .where(F.col("data_evento").isNotNull())
     )
+
+
+def _of_known_patients(events: DataFrame, patients: DataFrame) -> DataFrame:
     known = patients.select(F.col("dados.id_paciente").alias("id_paciente")).where(F.col("id_paciente").isNotNull())
-    conds = conds.where(F.col("data_evento").isNotNull()).join(known, "id_paciente", "left_semi")
+    return events.join(known, "id_paciente", "left_semi")
+
+
+def pregnancy_events(
+    encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Active pregnancy-code diagnoses of known patients, one row per snapshot whose
+    look-back window holds the diagnosis date."""
+    conds = _of_known_patients(start_conditions(encounters, rules), patients)
     out = fan_out_snapshots(conds, "data_evento", dates, rules.start_lookback_days)
     return out.select("data_snapshot", "id_hci", "id_paciente", "cpf", "cid", "data_evento")
 
 
-def _event_days(events: DataFrame) -> DataFrame:
-    """Distinct (snapshot, patient, day) with the day's smallest encounter id and its cpf."""
-    return events.groupBy("data_snapshot", "id_paciente", "data_evento").agg(
+def _event_days(events: DataFrame, *by: str) -> DataFrame:
+    """Distinct (``by``, patient, day) with the day's smallest encounter id and its cpf."""
+    return events.groupBy(*by, "id_paciente", "data_evento").agg(
         F.min(F.struct("id_hci", "cpf")).alias("first")
     )
 
@@ -131,7 +140,7 @@ def sessionize_starts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
     Rows on the same day share a group; snapshots never mix.
     """
-    groups = _sessionize_days(_event_days(events), rules).select(
+    groups = _sessionize_days(_event_days(events, "data_snapshot"), rules).select(
         "data_snapshot", "id_paciente", "data_evento", "grupo"
     )
     return events.join(groups, ["data_snapshot", "id_paciente", "data_evento"], "inner").select(
@@ -153,7 +162,17 @@ def _starts_from_days(days_grouped: DataFrame) -> DataFrame:
 
 def dedupe_starts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One start per event group: its latest day, and on that day the smallest ``id_hci``."""
-    return _starts_from_days(_sessionize_days(_event_days(events), rules))
+    return _starts_from_days(_sessionize_days(_event_days(events, "data_snapshot"), rules))
+
+
+def pregnancy_starts(
+    encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``dedupe_starts`` of ``pregnancy_events``, with one row per (patient, day) before the
+    patients are looked up and before the rows are copied to the snapshots."""
+    days = _of_known_patients(_event_days(start_conditions(encounters, rules)), patients)
+    days = fan_out_snapshots(days, "data_evento", dates, rules.start_lookback_days)
+    return _starts_from_days(_sessionize_days(days, rules))
 
 
 def outcome_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -337,8 +356,7 @@ def classified_episodes(
     encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All numbered episodes with end, due date and phase, before the phase filter."""
-    events = pregnancy_events(encounters, patients, dates, rules)
-    starts = dedupe_starts(events, rules)
+    starts = pregnancy_starts(encounters, patients, dates, rules)
     ends = first_outcome(starts, outcome_conditions(encounters, rules), rules)
     return classify_phase(effective_end(number_pregnancies(ends), rules), rules)
 

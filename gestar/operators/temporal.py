@@ -18,7 +18,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,6 +52,17 @@ def fan_out_snapshots(df: DataFrame, event_date: str, dates: Sequence[date], loo
     return kept.withColumn("data_snapshot", F.explode(snaps))
 
 
+def dated_near(df: DataFrame, day: str, dates: Sequence[date] | None, before: int = 0, after: int = 0) -> DataFrame:
+    """Rows whose ``day`` lies between ``before`` days ahead of the first snapshot date and
+    ``after`` days past the last; all rows when ``dates`` is None.
+
+    The bounds are literals, so they reach the Parquet scan when ``day`` is a plain column."""
+    if dates is None:
+        return df
+    lo, hi = min(dates) - timedelta(days=before), max(dates) + timedelta(days=after)
+    return df.where(F.col(day).between(F.lit(lo), F.lit(hi)))
+
+
 def _bucket(d: Column, width: int) -> Column:
     return F.floor(F.unix_date(d) / F.lit(width)).cast("long")
 

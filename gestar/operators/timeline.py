@@ -10,6 +10,8 @@ the patient profile) are computed once and reused by Spark.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from gestar.functions import sunday_weeks
 from gestar.operators.features import K, pregnancies
 from gestar.operators.features import care, conditions, deliveries, patients, referrals, risk
 from gestar.operators.features import visit_features as vf
+from gestar.operators.temporal import dated_near
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources import schemas
 from gestar.sources.readers import Sources
@@ -26,27 +29,34 @@ from gestar.sources.storage import checkpointed
 
 
 class Features:
-    """All stage-three feature frames of one cohort, each keyed by (data_snapshot, id_gestacao)."""
+    """All stage-three feature frames of one cohort, each keyed by (data_snapshot, id_gestacao).
+
+    ``dates``, the snapshot dates of the cohort, bound the encounters that are read; ``cut``
+    stores a frame that several features share.
+    """
 
     def __init__(self, cohort: DataFrame, visits: DataFrame, sources: Sources, rules: Rules = DEFAULT_RULES,
-                 as_of: Column | None = None):
+                 as_of: Column | None = None, dates: Sequence[date] | None = None,
+                 cut: Callable[[DataFrame], DataFrame] = checkpointed):
         self.cohort = cohort
         self.visits = visits
         self.src = sources
         self.rules = rules
         self.as_of = as_of
+        self.dates = dates
+        self.cut = cut
 
     @cached_property
     def preg(self) -> DataFrame:
-        return checkpointed(pregnancies(self.cohort))
+        return self.cut(pregnancies(self.cohort))
 
     @cached_property
     def agg(self) -> DataFrame:
-        return checkpointed(vf.visit_aggregates(self.visits, self.rules))
+        return self.cut(vf.visit_aggregates(self.visits, self.rules))
 
     @cached_property
     def profile(self) -> DataFrame:
-        return checkpointed(patients.pregnancy_profile(self.preg, self.src.patients))
+        return self.cut(patients.pregnancy_profile(self.preg, self.src.patients))
 
     @cached_property
     def conditions(self) -> DataFrame:
@@ -58,7 +68,8 @@ class Features:
 
     @cached_property
     def categories(self) -> DataFrame:
-        return conditions.risk_categories(self.preg, self.src.encounters, self.src.risk_codes, self.rules)
+        near = dated_near(self.src.encounters, "entrada_data", self.dates, self.rules.start_lookback_days)
+        return self.cut(conditions.risk_categories(self.preg, near, self.src.risk_codes, self.rules))
 
     @cached_property
     def category_flags(self) -> DataFrame:
@@ -138,7 +149,9 @@ class Features:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return deliveries.delivery_events(self.src.encounters, self.rules)
+        near = dated_near(self.src.encounters, "entrada_data", self.dates, self.rules.start_lookback_days,
+                          self.rules.due_days + self.rules.delivery_tolerance_days)
+        return deliveries.delivery_events(near, self.rules)
 
     @cached_property
     def delivery(self) -> DataFrame:
@@ -171,7 +184,7 @@ class Features:
     @cached_property
     def wide(self) -> DataFrame:
         """The per-pregnancy feature table, with lineage cut (see ``feature_table``)."""
-        return checkpointed(feature_table(self))
+        return self.cut(feature_table(self))
 
 
 def feature_table(f: Features) -> DataFrame:
@@ -217,9 +230,10 @@ def feature_table(f: Features) -> DataFrame:
 
 
 def timeline_snapshot(cohort: DataFrame, visits: DataFrame, sources: Sources, rules: Rules = DEFAULT_RULES,
-                      as_of: Column | None = None) -> DataFrame:
+                      as_of: Column | None = None, dates: Sequence[date] | None = None,
+                      cut: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
     """One timeline row per pregnancy in gestation and snapshot date, 114 columns in order."""
-    wide = risk.with_risk(Features(cohort, visits, sources, rules, as_of).wide, rules)
+    wide = risk.with_risk(Features(cohort, visits, sources, rules, as_of, dates, cut).wide, rules)
     gestation = F.col("fase_atual") == "Gestação"
     closed = F.col("fase_atual").isin("Encerrada", "Puerpério") & F.col("data_fim_efetiva").isNotNull()
     out = wide.withColumns(

@@ -13,12 +13,15 @@ patient id with a large share of all encounters is split by date bucket.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gestar.functions import round_half_up, sunday_weeks
 from gestar.operators.pregnancies import PHASE_GESTATION
-from gestar.operators.temporal import interval_join, sequence_number
+from gestar.operators.temporal import dated_near, interval_join, sequence_number
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources.storage import checkpointed
 
@@ -132,14 +135,14 @@ def modal_height(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAUL
     """Most frequent height in [start-365, END]; without one there, over all history.
 
     Ties go to the higher all-time count, then the lower height. Counts are
-    taken per (patient, height, day) and per (patient, height) before any join.
+    taken per (patient, height, day), and from those per (patient, height), before any join.
     """
     heights = encounters.where(
         F.col("medidas.altura").isNotNull() & F.col("paciente.id_paciente").isNotNull()
     ).select(F.col("paciente.id_paciente").alias("id_paciente"), F.col("medidas.altura").alias("altura"),
              "entrada_data")
-    all_time = heights.groupBy("id_paciente", "altura").agg(F.count(F.lit(1)).alias("n_all"))
     per_day = heights.groupBy("id_paciente", "altura", "entrada_data").agg(F.count(F.lit(1)).alias("n"))
+    all_time = per_day.groupBy("id_paciente", "altura").agg(F.sum("n").alias("n_all"))
     preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio", "fim_janela")
     in_window = (
         interval_join(
@@ -208,14 +211,32 @@ VISIT_COLUMNS = [
 ]
 
 
-def visit_baselines(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return baseline_bmi(baseline_weight(cohort, encounters, rules), modal_height(cohort, encounters, rules))
+def visits_near(encounters: DataFrame, dates: Sequence[date] | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Primary-care encounters that a pregnancy ongoing on one of ``dates`` can have."""
+    return primary_care_visits(dated_near(encounters, "entrada_data", dates, rules.start_lookback_days), rules)
+
+
+def weighings_near(encounters: DataFrame, dates: Sequence[date] | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Encounters near enough to the start of such a pregnancy to give its baseline weight."""
+    return dated_near(encounters, "entrada_data", dates, rules.start_lookback_days + rules.weight_before_days,
+                      rules.weight_after_days)
+
+
+def visit_baselines(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES,
+                    dates: Sequence[date] | None = None) -> DataFrame:
+    """Baseline weight, height and BMI. ``dates``, the snapshot dates of ``cohort``, bound what is
+    read for the weight; the height may come from any time."""
+    weight = baseline_weight(cohort, weighings_near(encounters, dates, rules), rules)
+    return baseline_bmi(weight, modal_height(cohort, encounters, rules))
 
 
-def visit_snapshot(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def visit_snapshot(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES,
+                   dates: Sequence[date] | None = None,
+                   cut: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
     """Prenatal visits of every ongoing pregnancy with baselines: the 24-column table.
 
-    The assigned visits feed both the visit numbering and the output, so they are
-    checkpointed once instead of re-reading the encounters for each branch."""
-    assigned = checkpointed(assign_visits(cohort, primary_care_visits(encounters, rules), rules))
-    return visit_progress(assigned, visit_baselines(cohort, encounters, rules)).select(*VISIT_COLUMNS)
+    The assigned visits feed both the visit numbering and the output, so ``cut`` stores them
+    once instead of re-reading the encounters for each branch. ``dates``, the snapshot dates of
+    ``cohort``, bound the encounters that are read."""
+    assigned = cut(assign_visits(cohort, visits_near(encounters, dates, rules), rules))
+    return visit_progress(assigned, visit_baselines(cohort, encounters, rules, dates)).select(*VISIT_COLUMNS)

@@ -24,7 +24,7 @@ from gestar.operators import visits as V
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources.readers import Sources, read_snapshot
 from gestar.sources.sinks import write_snapshot
-from gestar.sources.storage import path_exists
+from gestar.sources.storage import WorkTables, path_exists
 
 STAGES = ("gestacoes", "atendimentos", "linha_tempo")
 
@@ -46,8 +46,12 @@ def build_cohort(sources: Sources, dates: Sequence[date], location: str, rules:
 def build_visits(sources: Sources, dates: Sequence[date], location: str, rules: Rules = DEFAULT_RULES) -> dict:
     spark = sources.encounters.sparkSession
     cohort = read_snapshot(spark, location, "gestacoes", list(dates))
-    df = V.visit_snapshot(cohort, sources.encounters, rules)
-    return write_snapshot(df, location, "atendimentos", list(dates))
+    work = WorkTables(spark, "visits")
+    try:
+        df = V.visit_snapshot(cohort, sources.encounters, rules, dates, work.cut)
+        return write_snapshot(df, location, "atendimentos", list(dates))
+    finally:
+        work.close()
 
 
 def build_timeline(sources: Sources, dates: Sequence[date], location: str, rules: Rules = DEFAULT_RULES) -> dict:
@@ -56,8 +60,12 @@ def build_timeline(sources: Sources, dates: Sequence[date], location: str, rules
     spark = sources.encounters.sparkSession
     cohort = read_snapshot(spark, location, "gestacoes", list(dates))
     visits = read_snapshot(spark, location, "atendimentos", list(dates))
-    df = T.timeline_snapshot(cohort, visits, sources, rules)
-    return write_snapshot(df, location, "linha_tempo", list(dates))
+    work = WorkTables(spark, "timeline")
+    try:
+        df = T.timeline_snapshot(cohort, visits, sources, rules, dates=dates, cut=work.cut)
+        return write_snapshot(df, location, "linha_tempo", list(dates))
+    finally:
+        work.close()
 
 
 _BUILDERS = {"gestacoes": build_cohort, "atendimentos": build_visits, "linha_tempo": build_timeline}

@@ -50,7 +50,7 @@ def outcome_events(spark: SparkSession, location: str) -> DataFrame:
 
 def first_outcome(spark: SparkSession, location: str) -> DataFrame:
     src = load_sources(spark, location)
-    starts = P.dedupe_starts(P.pregnancy_events(src.encounters, src.patients, default_dates()))
+    starts = P.pregnancy_starts(src.encounters, src.patients, default_dates())
     return P.first_outcome(starts, P.outcome_conditions(src.encounters))
 
 
@@ -150,8 +150,8 @@ def encounter_prescriptions(spark: SparkSession, location: str) -> DataFrame:
 def assign_visits(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators import visits as V
 
-    src, _, _, cohort = _cohort(spark, location)
-    return V.assign_visits(cohort, V.primary_care_visits(src.encounters)).select(
+    src, dates, _, cohort = _cohort(spark, location)
+    return V.assign_visits(cohort, V.visits_near(src.encounters, dates)).select(
         "data_snapshot", "id_gestacao", "id_hci", "data_consulta", "ig_consulta", "trimestre_consulta"
     )
 
@@ -159,8 +159,8 @@ def assign_visits(spark: SparkSession, location: str) -> DataFrame:
 def baseline_weight(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators import visits as V
 
-    src, _, _, cohort = _cohort(spark, location)
-    return V.baseline_weight(cohort, src.encounters)
+    src, dates, _, cohort = _cohort(spark, location)
+    return V.baseline_weight(cohort, V.weighings_near(src.encounters, dates))
 
 
 def modal_height(spark: SparkSession, location: str) -> DataFrame:
@@ -173,16 +173,16 @@ def modal_height(spark: SparkSession, location: str) -> DataFrame:
 def baseline_bmi(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators import visits as V
 
-    src, _, _, cohort = _cohort(spark, location)
-    return V.visit_baselines(cohort, src.encounters)
+    src, dates, _, cohort = _cohort(spark, location)
+    return V.visit_baselines(cohort, src.encounters, dates=dates)
 
 
 def visit_progress(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators import visits as V
 
-    src, _, _, cohort = _cohort(spark, location)
-    assigned = V.assign_visits(cohort, V.primary_care_visits(src.encounters))
-    return V.visit_progress(assigned, V.visit_baselines(cohort, src.encounters)).select(
+    src, dates, _, cohort = _cohort(spark, location)
+    assigned = V.assign_visits(cohort, V.visits_near(src.encounters, dates))
+    return V.visit_progress(assigned, V.visit_baselines(cohort, src.encounters, dates=dates)).select(
         "data_snapshot", "id_gestacao", "numero_consulta", "id_hci", "ganho_peso_acumulado", "imc_consulta"
     )
 
@@ -201,7 +201,7 @@ def _features(spark: SparkSession, location: str):
     from gestar.operators.timeline import Features
 
     src, dates, hist, cohort, visits = _cohort_and_visits(spark, location)
-    return Features(cohort, visits, src)
+    return Features(cohort, visits, src, dates=dates)
 
 
 def condition_history(spark: SparkSession, location: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,6 +55,14 @@ class WorkTables:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def cut(self, df: DataFrame) -> DataFrame:
+        """``keep`` under a name of its own."""
+        return self.keep(df, uuid.uuid4().hex)
+
+    def close(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._remove(self.folder)
+
     def drop(self, *names: str) -> None:
         for name in names:
             self._remove(f"{self.folder}/{name}")
@@ -113,21 +122,12 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     It changes whenever a source file is added, replaced or removed, so a
     build can tell whether its inputs are the ones a stored result came from.
+    Spark lists the files and reads none of them.
     """
-    h = hashlib.sha1()
-    for path in sorted(paths):
-        fs, jpath = _fs(spark, path)
-        if not fs.exists(jpath):
-            h.update(f"{path}:absent".encode())
-            continue
-        it = fs.listFiles(jpath, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    entry = ("path", "length", "modificationTime")
+    row = files.agg(F.count("path"), F.bit_xor(F.xxhash64(*entry)), F.bit_xor(F.hash(*entry))).first()
+    return "-".join(map(str, row))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

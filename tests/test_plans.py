@@ -1,12 +1,16 @@
 """Plan shape: no Python evaluation, no cartesian products, filters reach the scan."""
 
+import os
 import tempfile
 from datetime import date
 
 from gestar.operators import pregnancies as P
-from gestar.operators.timeline import timeline_snapshot
+from gestar.operators import visits as V
+from gestar.operators.timeline import Features, timeline_snapshot
 from gestar.plans.history import build_history
 from gestar.sources.readers import load_sources, read_snapshot
+from gestar.sources.storage import path_exists, shared_root
+from tests.rows import empty
 
 
 def _plan(df):
@@ -32,3 +36,31 @@ def test_timeline_plan(spark, small_dir):
     for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert len(tl.columns) == 114
+
+
+def _scan_filters(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    return [line for line in text.splitlines() if "PushedFilters" in line and "entrada_data" in line]
+
+
+def test_encounter_scans_are_bounded_by_the_snapshot_dates(spark, small_dir):
+    src = load_sources(spark, small_dir)
+    dates = [date(2024, 6, 30)]
+    cohort = P.pregnancy_snapshot(src.encounters, src.patients, dates)
+    f = Features(cohort, empty(spark, "atendimentos"), src, dates=dates, cut=lambda df: df)
+    bounds = {
+        "2023-07-26": V.assign_visits(cohort, V.visits_near(src.encounters, dates)),
+        "2023-01-27": V.baseline_weight(cohort, V.weighings_near(src.encounters, dates)),
+        "2025-04-21": f.delivery,
+        "2024-06-30": f.categories,
+    }
+    for bound, df in bounds.items():
+        assert any(f"{bound})" in line for line in _scan_filters(df)), bound
+
+
+def test_a_build_leaves_no_work_tables(spark, small_dir):
+    before = set(os.listdir(shared_root(spark).removeprefix("file:"))) if path_exists(spark, shared_root(spark)) else set()
+    loc = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    build_history(load_sources(spark, small_dir), [date(2024, 6, 30)], loc)
+    assert set(os.listdir(shared_root(spark).removeprefix("file:"))) == before
