@@ -15,12 +15,14 @@ K = ["data_snapshot", "id_gestacao"]
 
 
 def pregnancies(cohort: DataFrame) -> DataFrame:
-    """Ongoing pregnancies with their windows.
+    """Ongoing pregnancies with their windows."""
+    return windows(cohort.where(F.col("fase_atual") == PHASE_GESTATION))
 
-    ``fim_janela`` = END = coalesce(data_fim_efetiva, data_snapshot);
-    ``fim_prevista`` = END_DUE = coalesce(data_fim_efetiva, dpp, data_snapshot).
-    """
-    return cohort.where(F.col("fase_atual") == PHASE_GESTATION).withColumns(
+
+def windows(cohort: DataFrame) -> DataFrame:
+    """Add ``fim_janela`` = END = coalesce(data_fim_efetiva, data_snapshot) and
+    ``fim_prevista`` = END_DUE = coalesce(data_fim_efetiva, dpp, data_snapshot)."""
+    return cohort.withColumns(
         {
             "fim_janela": F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot")),
             "fim_prevista": F.coalesce(F.col("data_fim_efetiva"), F.col("dpp"), F.col("data_snapshot")),

@@ -397,6 +397,13 @@ def _whole(spark: SparkSession, location: str, table: str) -> DataFrame:
     return read_snapshot(spark, _history(spark, location, (table,))[2], table)
 
 
+def _timeline(spark: SparkSession, location: str) -> DataFrame:
+    """The whole timeline history."""
+    from gestar.sources.readers import read_snapshot
+
+    return read_snapshot(spark, _all_tables(spark, location)[3], "linha_tempo")
+
+
 def history_dates(spark: SparkSession, location: str) -> DataFrame:
     """The snapshot dates of a build for each way of choosing them: ``modo`` and ``data_snapshot``.
 
@@ -486,6 +493,50 @@ def snapshot_consistency(spark: SparkSession, location: str) -> DataFrame:
     return run(*[read_snapshot(spark, hist, table) for table in ("gestacoes", "atendimentos", "linha_tempo")])
 
 
+def care_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Worklist: every ongoing pregnancy that needs action, and since when."""
+    from gestar.operators.monitoring import care_alerts as run
+
+    return run(_timeline(spark, location))
+
+
+def unit_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    """Prenatal care compared between clinics, programme areas and the network."""
+    from gestar.operators.monitoring import unit_scorecard as run
+
+    return run(_timeline(spark, location))
+
+
+def cohort_flow(spark: SparkSession, location: str) -> DataFrame:
+    """How patients enter, move through and leave care from one snapshot to the next."""
+    from gestar.operators.monitoring import cohort_flow as run
+
+    return run(_whole(spark, location, "gestacoes"))
+
+
+def pregnancy_conditions(spark: SparkSession, location: str) -> DataFrame:
+    """Known conditions of each ongoing pregnancy by code family."""
+    from gestar.operators.monitoring import pregnancy_conditions as run
+
+    return run(_cohort(spark, location)[3], condition_history(spark, location))
+
+
+def pregnancy_drugs(spark: SparkSession, location: str) -> DataFrame:
+    """Monitored drugs prescribed in each ongoing pregnancy."""
+    from gestar.operators.monitoring import pregnancy_drugs as run
+
+    return run(_cohort_and_visits(spark, location)[4])
+
+
+def postpartum_followup(spark: SparkSession, location: str) -> DataFrame:
+    """Care that each puerperal patient has had since the pregnancy ended."""
+    from gestar.operators import visits as V
+    from gestar.operators.monitoring import postpartum_followup as run
+
+    src, dates, _, cohort = _cohort(spark, location)
+    return run(cohort, V.visits_near(src.encounters, dates), condition_history(spark, location))
+
+
 def stream_condition_history(spark: SparkSession, location: str) -> DataFrame:
     """Run the condition stream over the encounter files of ``location`` and return the table."""
     from gestar.sources.readers import table_path
