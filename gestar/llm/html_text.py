@@ -32,6 +32,8 @@ AROUND = frozenset("""ad ads advert advertisement adverts banner breadcrumb brea
     sharing sidebar social sponsor sponsored subscribe widget""".split())
 # What an opening tag closes if it is still open, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Names such as with-sidebar tell how a wrapper is laid out, not what it is.
+LAYOUT = re.compile(r"(has|with|no|without)[-_]")
 SPACE = re.compile(r"\s+")
 
 
@@ -62,7 +64,10 @@ class Page(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in CLOSES:
             self._close(CLOSES[tag], {"ul", "ol", "dl", "table", "select"})
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
+        if tag in ("main", "article", "h1"):
+            self._open_wrappers(tag)
+        names = [n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()]
+        words = {w for n in names if not LAYOUT.match(n) for w in re.split(r"[^a-z]+", n)}
         hidden = any(name == "hidden" for name, _ in attrs)
         # A header within an article holds its title; elsewhere it belongs to the site.
         header = tag == "header" and not self._inside({"article", "main"})
@@ -82,6 +87,14 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
+    def _open_wrappers(self, tag: str) -> None:
+        """What holds the main element doesn't lie around the article; nor does a form that holds a whole page."""
+        node = self.at
+        while node:
+            if node.tag == "form" or tag == "main" and node.tag not in SKIPPED:
+                node.around = False
+            node = node.parent
+
     def _inside(self, tags: set[str]) -> bool:
         node = self.at
         while node:

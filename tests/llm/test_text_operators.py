@@ -214,3 +214,18 @@ def test_article_text_only(spark):
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
     pages = spark.createDataFrame([(1, None, "u"), (1, page, "u")], "page_id long, html string, text string")
     assert sorted(len(r.text) for r in html_text.extract(pages).collect()) == [0, len(html_text.main_text(page))]
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="page with-sidebar">{}</div>', '<div class="page no-comments">{}</div>', '<form id="page">{}</form>',
+    '<div class="sidebar-right"><main>{}</main></div>', '<form class="page"><div class="has-banner"><article>{}</article></div></form>'])
+def test_page_text_within_a_wrapper_named_for_its_layout(wrapper):
+    around = '<div class="sidebar"><p>Read this too, it is long enough to matter.</p></div>'
+    page = "<body>" + wrapper.format("<h1>Title</h1><p>First line of the story.</p><p>Second line of it.</p>" + around) + "</body>"
+    assert html_text.main_text(page) == "Title\n\nFirst line of the story.\n\nSecond line of it."
+
+
+def test_page_text_leaves_forms_and_sidebars_out():
+    page = """<body><div class="sidebar"><article><p>A teaser for another story.</p></article></div><article><h1>Title</h1>
+        <p>The story.</p><form><p>Sign up for letters.</p></form></article></body>"""
+    assert html_text.main_text(page) == "Title\n\nThe story."
