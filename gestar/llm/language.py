@@ -11,6 +11,7 @@ each character, so whole texts are read at the speed of memory.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 STRETCH = 512
 #: Characters that one round of parsing holds in memory.
 ROUND = 1 << 22
-#: Symbols: everything between words, and letters that no sample has.
+#: Symbols: everything between words, and letters that are rare or missing in the samples.
 GAP, RARE = 0, 1
 
 
@@ -60,9 +61,10 @@ def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
 def _symbols(samples: tuple[str, ...]) -> np.ndarray:
     """The symbol of each code point below 65536; letters of either case are one symbol."""
     table = np.full(1 << 16, GAP, np.uint8)
-    letters = sorted({c for s in samples for c in s.lower() if c.isalpha() and len(c) == 1 and ord(c) < 1 << 16})
-    # The rarest letters of a script with very many share one symbol.
-    code = {c: min(RARE + 1 + i, 255) for i, c in enumerate(letters)}
+    seen = Counter(c for s in samples for c in s.lower() if c.isalpha() and ord(c) < 1 << 16)
+    # The most frequent letters get symbols of their own; a script with very many leaves the rest as rare.
+    letters = sorted(seen, key=lambda c: (-seen[c], c))[:255 - RARE]
+    code = {c: RARE + 1 + i for i, c in enumerate(letters)}
     for point in range(1 << 16):
         if (c := chr(point)).isalpha():
             table[point] = code.get(c.lower(), RARE)

@@ -229,3 +229,17 @@ def test_page_text_leaves_forms_and_sidebars_out():
     page = """<body><div class="sidebar"><article><p>A teaser for another story.</p></article></div><article><h1>Title</h1>
         <p>The story.</p><form><p>Sign up for letters.</p></form></article></body>"""
     assert html_text.main_text(page) == "Title\n\nThe story."
+
+
+def test_languages_whose_script_has_very_many_letters():
+    # Made-up text: two vocabularies over one script of 3,000 letters, with frequent letters at its end.
+    rng = random.Random(5)
+    words = {k: ["".join(chr(0x4E00 + 2999 - int(rng.random() ** 4 * 3000)) for _ in range(2)) for _ in range(400)] for k in ("x", "y")}
+
+    def text(k: str, n: int) -> str:
+        return "".join(rng.choice(words[k]) for _ in range(n))
+
+    model = language.Parser(tuple((k, text(k, 5000)) for k in words))
+    truth = ["x", "y"] * 50
+    phrases, _, _ = model.phrases([text(k, 60) for k in truth])
+    assert [model.languages[i] for i in phrases.argmin(1)] == truth
