@@ -5,6 +5,10 @@ where links hold much of the text. A container of real paragraphs stands out by
 the sum of its children's densities. From the node with the largest sum the
 choice widens to every parent that is still denser than the page's body, so
 that an article in several sections stays whole.
+
+Names such as sidebar or widget are hints only: they make a container less
+likely to be the article, and keep out of it what else bears them. Names that
+the article's own wrappers bear tell nothing on that page.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,10 +31,16 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 # Elements that never hold an article's text.
 SKIPPED = frozenset("""aside button canvas datalist dialog footer form head iframe input label menu nav noscript object option script select
     style svg template textarea title""".split())
+# Elements whose text counts for nothing.
+UNREAD = frozenset(("script", "style", "head", "template"))
 # Words in a class, id or role that mark what surrounds an article.
 AROUND = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies
     consent disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted promotion related respond share
     sharing sidebar social sponsor sponsored subscribe widget""".split())
+# Those that mark the words of others, which may well outnumber the article's.
+FOREIGN = frozenset("ad ads advert advertisement adverts comment comments cookie cookies consent disqus respond".split())
+# How many times denser than any other text an article must be to be found under such a name.
+DOUBT, FOREIGN_DOUBT = 2, 20
 # What an opening tag closes if it is still open, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Names such as with-sidebar tell how a wrapper is laid out, not what it is.
@@ -37,14 +48,29 @@ LAYOUT = re.compile(r"(has|with|no|without)[-_]")
 SPACE = re.compile(r"\s+")
 
 
+@lru_cache(maxsize=10_000)
+def _marks(name: str) -> frozenset[str]:
+    """The words of AROUND in a name, each as the name itself. Page builders call every part some kind of widget, so those are all one."""
+    if LAYOUT.match(name):
+        return frozenset()
+    return frozenset("-widget" if w == "widget" != name else name for w in re.split(r"[^a-z]+", name) if w in AROUND)
+
+
+@lru_cache(maxsize=10_000)
+def _foreign(name: str) -> bool:
+    return not FOREIGN.isdisjoint(re.split(r"[^a-z]+", name))
+
+
 class Node:
-    __slots__ = ("tag", "parent", "children", "around", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "around", "marks", "doubt", "chars", "tags", "link_chars", "link_tags", "density", "total", "clear")
 
     def __init__(self, tag: str, parent: Node | None, around: bool):
         self.tag, self.parent, self.around = tag, parent, around
+        self.marks: frozenset[str] = frozenset()
+        self.doubt = 1
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
-        self.density = self.total = 0.0
+        self.density = self.total = self.clear = 0.0
 
 
 class Page(HTMLParser):
@@ -67,11 +93,14 @@ class Page(HTMLParser):
         if tag in ("main", "article", "h1"):
             self._open_wrappers(tag)
         names = [n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().split()]
-        words = {w for n in names if not LAYOUT.match(n) for w in re.split(r"[^a-z]+", n)}
         hidden = any(name == "hidden" for name, _ in attrs)
         # A header within an article holds its title; elsewhere it belongs to the site.
         header = tag == "header" and not self._inside({"article", "main"})
-        node = Node(tag, self.at, tag in SKIPPED or hidden or header or bool(words & AROUND) and tag not in ("html", "body", "article", "main"))
+        node = Node(tag, self.at, tag in SKIPPED or hidden or header)
+        if tag not in ("html", "body", "article", "main"):
+            node.marks = frozenset().union(*map(_marks, names))
+            if node.marks:
+                node.doubt = FOREIGN_DOUBT if any(map(_foreign, node.marks)) else DOUBT
         self.at.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -88,11 +117,16 @@ class Page(HTMLParser):
         self.at.children.append(data)
 
     def _open_wrappers(self, tag: str) -> None:
-        """What holds the main element doesn't lie around the article; nor does a form that holds a whole page."""
+        """What holds the main element doesn't lie around the article; nor does a form that holds a whole page.
+        A name is no reason to doubt what holds the page's title."""
         node = self.at
         while node:
             if node.tag == "form" or tag == "main" and node.tag not in SKIPPED:
                 node.around = False
+            if tag == "main":
+                node.marks = frozenset()
+            if tag != "article":
+                node.doubt = 1
             node = node.parent
 
     def _inside(self, tags: set[str]) -> bool:
@@ -117,7 +151,7 @@ class Page(HTMLParser):
 def _measure(nodes: list[Node]) -> None:
     """Counts and densities, children first: each node comes after its parent."""
     for node in reversed(nodes):
-        if node.tag in ("script", "style", "head", "template"):
+        if node.tag in UNREAD:
             continue
         node.chars += sum(len(SPACE.sub(" ", c).strip()) for c in node.children if isinstance(c, str))
         if node.tag == "a":
@@ -141,6 +175,18 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
+def _discount(nodes: list[Node]) -> None:
+    """Lower the sums by the share of doubtful text in each child."""
+    if all(node.doubt == 1 for node in nodes):
+        return
+    for node in reversed(nodes):
+        node.clear += node.chars / node.doubt
+        if node.parent and node.tag not in UNREAD:
+            node.parent.clear += node.clear - node.chars / node.parent.doubt
+            if node.chars and node.tag in BLOCKS:
+                node.parent.total -= node.density * (1 - node.clear / node.chars)
+
+
 def main_text(html: str | None) -> str:
     """Text of the page's article: one paragraph for each block, two line ends between them."""
     page = Page()
@@ -152,8 +198,24 @@ def main_text(html: str | None) -> str:
     for node in page.nodes:
         if node.around or id(node.parent) in outside:
             outside.add(id(node))
+        elif node.parent:
+            node.doubt = max(node.doubt, node.parent.doubt)
+    if {n.tag for n in page.nodes if n.chars and n.doubt < FOREIGN_DOUBT and id(n) not in outside} >= {"h1", "p"}:
+        for node in page.nodes:  # title and paragraphs stand elsewhere: however long a discussion is, it isn't the article
+            if node.doubt == FOREIGN_DOUBT:
+                node.doubt = math.inf
+    _discount(page.nodes)
     open_ = [n for n in page.nodes if id(n) not in outside]
     best = max(open_, key=lambda n: n.total, default=body)  # the outermost of equals
+    wrappers, own = set(), set()
+    node = best
+    while node:
+        wrappers.add(id(node))
+        own |= node.marks
+        node = node.parent
+    for node in page.nodes:
+        if id(node.parent) in outside or id(node) not in wrappers and node.marks - own:
+            outside.add(id(node))
     if best.total == 0:
         best = body
     while best.parent and best is not body and best.parent.density > body.density:

@@ -225,6 +225,35 @@ def test_page_text_within_a_wrapper_named_for_its_layout(wrapper):
     assert html_text.main_text(page) == "Title\n\nFirst line of the story.\n\nSecond line of it."
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="elementor-widget-container">{}</div>', '<div class="sidebar-right"><article>{}</article></div>', '<div id="social"><div class="related">{}</div></div>',
+    '<section class="notice">{}</section>', '<div class="comments-open">{}</div>'])
+@pytest.mark.parametrize("title", ["", "<h1>Title</h1>"])
+def test_page_text_within_a_wrapper_named_like_what_lies_around(wrapper, title):
+    story = ["The river rose in the night and took the lower bridge with it.", "By noon the ferry ran again, and the market opened an hour late."] * 3
+    around = '<div class="sidebar"><p>Read this too, it is long enough to matter.</p></div>'
+    page = "<body><p>Our town</p>" + wrapper.format(title + "".join(f"<p>{p}</p>" for p in story) + around) + "</body>"
+    assert html_text.main_text(page) == "\n\n".join(["Title"] * bool(title) + story)
+
+
+def test_page_text_of_several_widgets():
+    def widget(kind: str, inside: str) -> str:
+        return f'<div class="elementor-widget elementor-widget-{kind}"><div class="elementor-widget-container">{inside}</div></div>'
+
+    first, second = "<p>The river rose in the night and took the lower bridge.</p>" * 4, "<p>By noon the ferry ran again.</p>" * 2
+    parts = widget("heading", "<h1>Flood</h1>") + widget("text-editor", first) + widget("text-editor", second) + widget("share-buttons", "<p>Tell your friends about it.</p>")
+    links = "<div>" + "<a href=x>Elsewhere</a> " * 20 + "</div>"
+    text = html_text.main_text(f'<body>{links}<div class="elementor-widget-wrap">{parts}</div></body>')
+    assert text == "\n\n".join(["Flood", *re.findall("<p>(.*?)</p>", first + second)])
+
+
+def test_page_text_is_not_that_of_a_long_discussion():
+    # Made-up comments.
+    said = '<article class="comment-body"><p>I was there, and it was not like that at all, believe me.</p></article>' * 300
+    page = f'<body><div><h1>Title</h1><p>The river rose in the night.</p><p>The bridge is gone.</p></div><div id="comments">{said}</div></body>'
+    assert html_text.main_text(page) == "Title\n\nThe river rose in the night.\n\nThe bridge is gone."
+
+
 def test_page_text_leaves_forms_and_sidebars_out():
     page = """<body><div class="sidebar"><article><p>A teaser for another story.</p></article></div><article><h1>Title</h1>
         <p>The story.</p><form><p>Sign up for letters.</p></form></article></body>"""
