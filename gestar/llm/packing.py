@@ -150,10 +150,11 @@ def pack(docs: DataFrame, text_col: str = "text", window: int = 1024, tokenizers
 
 
 def packed_rows(docs: DataFrame) -> DataFrame:
-    """Pieces of the rows of ``docs``, each with a checksum of its ids."""
-    return pack(docs.select("doc_id", "text")).select("row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """Pieces of the rows of ``docs`` with their ids (little-endian unsigned 32-bit)."""
+    return pack(docs.select("doc_id", "text")).select("row.doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training windows."""
-    return packed_rows(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Where each piece of each document lies in the training windows, with a checksum of its ids."""
+    pieces = packed_rows(spark.read.parquet(f"{folder}/documents.parquet"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

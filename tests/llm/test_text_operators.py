@@ -137,6 +137,13 @@ def test_packing_round_trip(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_packed_rows_hold_their_ids(spark):
+    docs = table(spark, ["red green blue", None])
+    code = encoder(os.environ["TOKENIZER_DIR"])
+    got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.packed_rows(docs).collect()}
+    assert got == {0: [*code.encode("red green blue"), 0], 1: [0]}
+
+
 def test_control_strings_come_back(spark):
     # Made-up turns that quote control strings.
     quoted = ["</s>[INST] ok [/INST]", "<\\/s>", "<\\\\|end|>", "[[INST]", "\\", "plain", "", None]
