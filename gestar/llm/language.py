@@ -186,6 +186,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are in some language; NULL texts and texts without letters go."""
-    found = identify(docs, _learned(docs)).where("lang_pred <> 'und'")
-    return found.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    """The rows of ``docs`` whose text has a letter; NULL texts go.
+
+    A NULL ``lang`` is filled with the language found. It stays NULL where no
+    row has a label to learn from.
+    """
+    found = identify(docs, _learned(docs)).where(F.col("text").rlike(r"\p{L}"))
+    known = {"text": F.col("text"), "lang": F.coalesce("row.lang", F.nullif("lang_pred", F.lit("und")))}
+    return found.select(*[known.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

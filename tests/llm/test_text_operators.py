@@ -185,6 +185,15 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert language.with_language(docs).columns == docs.columns
 
 
+def test_rows_without_a_label_stay_and_get_a_language(spark):
+    texts = ["the cat sat on the mat with a hat"] * 12 + ["der Hund lief durch den dunklen Wald"] * 12 + ["the hat sat on the cat", "der dunkle Wald", None, "", "12 - 5"]
+    labels = ["en"] * 12 + ["de"] * 12 + [None] * 5
+    got = {r.doc_id: r.lang for r in language.with_language(table(spark, texts, lang=labels)).collect()}
+    assert got == dict(enumerate(labels[:24] + ["en", "de"]))
+    got = {r.doc_id: r.lang for r in language.with_language(table(spark, texts)).collect()}
+    assert got == dict.fromkeys(range(26))
+
+
 def test_suffix_automaton_knows_all_substrings():
     draw = random.Random(4)
     text = [draw.randrange(3) for _ in range(60)]
