@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gestar.llm.tokens import encoder, tokenizer_folder
+from gestar.llm.tokens import file_encoder, tokenizer_folder
 
 #: Ends each document.
 END_ID = 0
@@ -112,7 +112,7 @@ def _packer(folder: str, window: int, group_windows: int):
                 part = batch.slice(first, 2000)
                 full = []
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                for row, ids in zip(part.column("rest").to_pylist(), encoder(folder).encode_all(texts)):
+                for row, ids in zip(part.column("rest").to_pylist(), file_encoder(folder).encode_all(texts)):
                     ids, start = np.append(ids, np.uint32(END_ID)).astype("<u4"), 0
                     for length in pieces_of(len(ids), window):
                         piece = [row, start, length, len(ids), None, 0, ids[start:start + length].tobytes()]
@@ -139,6 +139,7 @@ def pack(docs: DataFrame, text_col: str = "text", window: int = 1024, tokenizers
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids`` (little-endian unsigned 32-bit).
 
     Each text's ids end with id 0, so NULL and empty texts are one token long.
+    Strings of the tokenizer file's added tokens, such as <|endoftext|>, become those tokens.
     No sequence exceeds ``window`` tokens; offsets have no gaps. ``docs`` should
     be read from files, whose partitions stay the same when a task is repeated.
     """

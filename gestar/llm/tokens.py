@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from functools import lru_cache
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from tokenizers import Tokenizer
 
 # How the vocabulary's merges split text before they apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,6 +73,36 @@ def encoder(folder: str) -> Encoder:
         return Encoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
+class FileEncoder:
+    """Encodes texts as the tokenizer file ``byte_bpe_50k.json`` does by default: the strings of its added tokens are those tokens."""
+
+    def __init__(self, folder: str):
+        self.path, self.plain, self.tokenizer = os.path.join(folder, "byte_bpe_50k.json"), encoder(folder), None
+        with open(self.path, encoding="utf-8") as file:
+            added = [t["content"] for t in json.load(file)["added_tokens"]]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. Only texts that hold an added token need the file's own, slower tokenizer."""
+        special = [i for i, text in enumerate(texts) if self.added.search(text)]
+        if not special:
+            return self.plain.encode_all(texts)
+        self.tokenizer = self.tokenizer or Tokenizer.from_file(self.path)
+        plain = list(texts)
+        for i in special:
+            plain[i] = ""
+        out = self.plain.encode_all(plain)
+        for i in special:
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        return out
+
+
+@lru_cache(maxsize=2)
+def file_encoder(folder: str) -> FileEncoder:
+    """The encoder of ``byte_bpe_50k.json`` in ``folder``; each Python worker loads it once."""
+    return FileEncoder(folder)
+
+
 def tokenizer_folder(folder: str | None = None) -> str:
     """``folder``, or what the environment variable TOKENIZER_DIR names."""
     return folder or os.environ["TOKENIZER_DIR"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gestar.llm import chat, exact_dedup, html_text, language, mixing, packing, secrets, simhash, top_k
-from gestar.llm.tokens import encoder
+from gestar.llm.tokens import encoder, file_encoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, fp string"
 
@@ -117,6 +117,17 @@ def test_ids_equal_those_of_the_tokenizer_file():
     assert [x.tolist() for x in encoder(folder).encode_all(texts)] == [reference.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_added_tokens_are_those_of_the_tokenizer_file(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Made-up texts that quote a control string.
+    texts = ["plain text", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>\n", "", "<|endoftext| >", " x  y"]
+    ids = [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids[1] == [50256] and [x.tolist() for x in file_encoder(folder).encode_all(texts)] == ids
+    got = {r.row.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.pack(table(spark, texts)).collect()}
+    assert got == {i: [*x, 0] for i, x in enumerate(ids)}
+
+
 def test_packing_round_trip(spark):
     draw = random.Random(3)
     texts = [None, "", "x"] + [" ".join(draw.choice(["red", "green", "blue"]) for _ in range(draw.randrange(1, 3000))) for _ in range(80)]
