@@ -8,7 +8,8 @@ that an article in several sections stays whole.
 
 Names such as sidebar or widget are hints only: they make a container less
 likely to be the article, and keep out of it what else bears them. Names that
-the article's own wrappers bear tell nothing on that page.
+the article's own wrappers bear tell nothing on that page. Names that merely
+hold such a word, as share-price does, keep out only what is thin or mostly links.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ AROUND = frozenset("""ad ads advert advertisement adverts banner breadcrumb brea
     sharing sidebar social sponsor sponsored subscribe widget""".split())
 # Those that mark the words of others, which may well outnumber the article's.
 FOREIGN = frozenset("ad ads advert advertisement adverts comment comments cookie cookies consent disqus respond".split())
+# Elements that hold text themselves: their names tell how it looks or what it is about.
+TEXT = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # How many times denser than any other text an article must be to be found under such a name.
 DOUBT, FOREIGN_DOUBT = 2, 20
 # What an opening tag closes if it is still open, as browsers do.
@@ -61,6 +64,11 @@ def _foreign(name: str) -> bool:
     return not FOREIGN.isdisjoint(re.split(r"[^a-z]+", name))
 
 
+def _unclear(names: frozenset[str]) -> bool:
+    """Whether all names only hold such words, as share-price and social-context do, and none is one."""
+    return not any(name in AROUND or name == "-widget" or _foreign(name) for name in names)
+
+
 class Node:
     __slots__ = ("tag", "parent", "children", "around", "marks", "doubt", "chars", "tags", "link_chars", "link_tags", "density", "total", "clear")
 
@@ -187,6 +195,11 @@ def _discount(nodes: list[Node]) -> None:
                 node.parent.total -= node.density * (1 - node.clear / node.chars)
 
 
+def _belongs(node: Node, article: Node, titled: set[int]) -> bool:
+    """Whether what lies in the article under an unclear name is part of it: plain text, and as dense as the article or with the title."""
+    return 2 * node.link_chars <= node.chars and (node.tag in TEXT or id(node) in titled or node.density >= article.density)
+
+
 def main_text(html: str | None) -> str:
     """Text of the page's article: one paragraph for each block, two line ends between them."""
     page = Page()
@@ -213,8 +226,15 @@ def main_text(html: str | None) -> str:
         wrappers.add(id(node))
         own |= node.marks
         node = node.parent
+    titled = set()
+    for node in page.nodes:
+        if node.tag == "h1":
+            while node:
+                titled.add(id(node))
+                node = node.parent
     for node in page.nodes:
-        if id(node.parent) in outside or id(node) not in wrappers and node.marks - own:
+        names = node.marks - own
+        if id(node.parent) in outside or id(node) not in wrappers and names and not (_unclear(names) and _belongs(node, best, titled)):
             outside.add(id(node))
     if best.total == 0:
         best = body

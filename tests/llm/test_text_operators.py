@@ -281,6 +281,16 @@ def test_page_text_is_not_that_of_a_long_discussion():
     assert html_text.main_text(page) == "Title\n\nThe river rose in the night.\n\nThe bridge is gone."
 
 
+def test_article_text_whose_names_only_sound_like_surroundings_stays():
+    plain = "<p>The council met on Monday and spoke about the harbour for most of the day, as it had done before.</p>"
+    page = f"""<body><nav><a href=1>Home</a></nav><article><div class="banner-title"><h1>Harbour plans</h1></div>{plain}
+        <p class="share-price">Shares rose by a tenth.</p><div class="social-context"><p>Many people in the town live on fishing, and few own a boat.</p></div>
+        <div class="share-buttons"><a href=2>Post</a> <a href=3>Mail</a></div>{plain}<div class="related-posts"><ul><li><a href=4>Old harbour</a></li></ul></div>
+        <div class="comments"><p>I never liked that harbour, and I have said so for years to all who would listen.</p></div></article><div class="ad">Buy boats.</div></body>"""
+    text = html_text.main_text(page)
+    assert text.split("\n\n") == ["Harbour plans", plain[3:-4], "Shares rose by a tenth.", "Many people in the town live on fishing, and few own a boat.", plain[3:-4]]
+
+
 def test_page_text_leaves_forms_and_sidebars_out():
     page = """<body><div class="sidebar"><article><p>A teaser for another story.</p></article></div><article><h1>Title</h1>
         <p>The story.</p><form><p>Sign up for letters.</p></form></article></body>"""
