@@ -103,11 +103,11 @@ def high_risk_requests(preg: DataFrame, profile: DataFrame, requests: DataFrame,
 
 def referral_details(preg: DataFrame, referrals: DataFrame) -> DataFrame:
     """The referral summary row of each pregnancy id: the earliest request, then the
-    earliest scheduling (NULLs last), then the other fields ascending."""
+    earliest scheduling, then the other fields ascending; NULLs come last in each."""
     order = [
         asc("sisreg_primeira_data_solicitacao", nulls_first=False),
         asc("ser_data_agendamento", nulls_first=False),
-        *[asc(c) for c in REFERRAL_FIELDS if c not in ("sisreg_primeira_data_solicitacao", "ser_data_agendamento")],
+        *[asc(c, nulls_first=False) for c in REFERRAL_FIELDS if c not in ("sisreg_primeira_data_solicitacao", "ser_data_agendamento")],
     ]
     one = top_per_group(referrals.select("id_gestacao", *REFERRAL_FIELDS), ["id_gestacao"], order)
     return preg.select(*K).join(one, "id_gestacao", "inner").select(*K, *REFERRAL_FIELDS)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gestar.functions import calendar_years, diagnosis_date, sunday_weeks
-from gestar.operators.temporal import asc, desc, fan_out_snapshots, first_match, interval_join, top_per_group
+from gestar.operators.temporal import asc, dated_near, desc, fan_out_snapshots, first_match, interval_join, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
 PHASE_GESTATION = "Gestação"
@@ -36,7 +36,7 @@ def _any(conds: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
 
 
-def _is_start_condition(c: Column, rules: Rules) -> Column:
+def is_start_condition(c: Column, rules: Rules) -> Column:
     code = c["id"]
     return (c["situacao"] == F.lit(rules.start_status)) & _any(
         [code.isin(list(rules.start_codes))] + [code.startswith(p) for p in rules.start_prefixes]
@@ -93,7 +93,7 @@ def start_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
             "id_hci",
             F.col("paciente.id_paciente").alias("id_paciente"),
             F.col("paciente_cpf").alias("cpf"),
-            F.explode(F.filter("condicoes", lambda c: _is_start_condition(c, rules))).alias("c"),
+            F.explode(F.filter("condicoes", lambda c: is_start_condition(c, rules))).alias("c"),
         )
         .select(
             "id_hci", "id_paciente", "cpf",
@@ -104,7 +104,7 @@ def start_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def _of_known_patients(events: DataFrame, patients: DataFrame) -> DataFrame:
+def of_known_patients(events: DataFrame, patients: DataFrame) -> DataFrame:
     known = patients.select(F.col("dados.id_paciente").alias("id_paciente")).where(F.col("id_paciente").isNotNull())
     return events.join(known, "id_paciente", "left_semi")
 
@@ -114,7 +114,7 @@ def pregnancy_events(
 ) -> DataFrame:
     """Active pregnancy-code diagnoses of known patients, one row per snapshot whose
     look-back window holds the diagnosis date."""
-    conds = _of_known_patients(start_conditions(encounters, rules), patients)
+    conds = of_known_patients(start_conditions(encounters, rules), patients)
     out = fan_out_snapshots(conds, "data_evento", dates, rules.start_lookback_days)
     return out.select("data_snapshot", "id_hci", "id_paciente", "cpf", "cid", "data_evento")
 
@@ -170,7 +170,7 @@ def pregnancy_starts(
 ) -> DataFrame:
     """``dedupe_starts`` of ``pregnancy_events``, with one row per (patient, day) before the
     patients are looked up and before the rows are copied to the snapshots."""
-    days = _of_known_patients(_event_days(start_conditions(encounters, rules)), patients)
+    days = of_known_patients(_event_days(start_conditions(encounters, rules)), patients)
     days = fan_out_snapshots(days, "data_evento", dates, rules.start_lookback_days)
     return _starts_from_days(_sessionize_days(days, rules))
 
@@ -357,7 +357,8 @@ def classified_episodes(
 ) -> DataFrame:
     """All numbered episodes with end, due date and phase, before the phase filter."""
     starts = pregnancy_starts(encounters, patients, dates, rules)
-    ends = first_outcome(starts, outcome_conditions(encounters, rules), rules)
+    outcomes = dated_near(outcome_conditions(encounters, rules), "data_desfecho", dates, before=rules.start_lookback_days)
+    ends = first_outcome(starts, outcomes, rules)
     return classify_phase(effective_end(number_pregnancies(ends), rules), rules)
 
 

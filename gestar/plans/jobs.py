@@ -9,6 +9,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -383,11 +385,11 @@ def timeline_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _all_tables(spark: SparkSession, location: str):
+    """The three history tables with every date they hold, and their folder."""
     from gestar.sources.readers import read_snapshot
 
-    _, dates, hist = _history(spark, location, ("gestacoes", "atendimentos", "linha_tempo"))
-    return (read_snapshot(spark, hist, "gestacoes", dates), read_snapshot(spark, hist, "atendimentos", dates),
-            read_snapshot(spark, hist, "linha_tempo", dates), hist)
+    hist = _history(spark, location, ("gestacoes", "atendimentos", "linha_tempo"))[2]
+    return *[read_snapshot(spark, hist, table) for table in ("gestacoes", "atendimentos", "linha_tempo")], hist
 
 
 def _whole(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -426,8 +428,6 @@ def build_history(spark: SparkSession, location: str) -> DataFrame:
 
 def read_history_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The cohort history at the quarter ends, plus one date the history does not hold."""
-    from datetime import date
-
     from gestar.plans.dates import history_dates
     from gestar.sources.readers import read_snapshot
 
@@ -537,16 +537,77 @@ def postpartum_followup(spark: SparkSession, location: str) -> DataFrame:
     return run(cohort, V.visits_near(src.encounters, dates), condition_history(spark, location))
 
 
+def update_history(spark: SparkSession, location: str, arrival: date = date(2025, 10, 1)) -> DataFrame:
+    """What the three history tables gain and lose when the encounters dated from ``arrival`` on come in."""
+    from dataclasses import replace
+
+    from gestar.plans.updates import update_history as run
+    from gestar.sources.storage import history_location
+
+    src, hist = load_sources(spark, location), f"{history_location(spark, location)}-atualizado"
+    known = src.encounters.where(F.col("entrada_data").isNull() | (F.col("entrada_data") < F.lit(arrival)))
+    run(replace(src, encounters=known), default_dates(), hist)
+    return run(src, default_dates(), hist)
+
+
+def source_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Checks of dates and links in the source tables; failing rows go to a quarantine table beside the history."""
+    from gestar.operators.audit import source_audit as run
+    from gestar.sources.storage import history_location
+
+    return run(load_sources(spark, location), f"{history_location(spark, location)}/quarentena")
+
+
+def pregnancy_register(spark: SparkSession, location: str) -> DataFrame:
+    """One lasting record per pregnancy over all years."""
+    from gestar.operators.register import pregnancy_register as run
+
+    return run(read_source(spark, "episodio_assistencial", location), read_source(spark, "paciente", location))
+
+
+def lasting_pregnancy_ids(spark: SparkSession, location: str) -> DataFrame:
+    """The id under which each row of the cohort history can be followed over all dates."""
+    from gestar.operators import register as R
+
+    src, _, _, cohort = _cohort(spark, location)
+    return R.lasting_pregnancy_ids(cohort, R.event_runs(src.encounters, src.patients))
+
+
+def link_patient_records(spark: SparkSession, location: str) -> DataFrame:
+    """Identifiers of patient records and referral requests, grouped by person."""
+    from gestar.operators.identity import link_patient_records as run
+    from gestar.sources.storage import history_location
+
+    return run(read_source(spark, "paciente", location), read_source(spark, "solicitacoes", location),
+               f"{history_location(spark, location)}/vinculos")
+
+
+def _encounter_files(spark: SparkSession, location: str) -> tuple[str, str | None]:
+    """A stream reads folders: that of the part files, or that of the single file, by its name."""
+    from gestar.sources.readers import table_path
+    from gestar.sources.storage import is_folder
+
+    path = table_path(spark, location, "episodio_assistencial")
+    return (path, None) if is_folder(spark, path) else tuple(path.rsplit("/", 1))
+
+
 def stream_condition_history(spark: SparkSession, location: str) -> DataFrame:
     """Run the condition stream over the encounter files of ``location`` and return the table."""
-    from gestar.sources.readers import table_path
-    from gestar.sources.storage import history_location, is_folder
+    from gestar.sources.storage import history_location
     from gestar.streaming.conditions import read_condition_table, start_condition_stream
 
     hist = history_location(spark, location)
-    path = table_path(spark, location, "episodio_assistencial")
-    # A stream reads folders: that of the part files, or that of the single file, by its name.
-    folder, glob = (path, None) if is_folder(spark, path) else path.rsplit("/", 1)
-    q = start_condition_stream(spark, folder, f"{hist}/condicoes", f"{hist}/_checkpoint_condicoes", file_glob=glob)
-    q.awaitTermination()
+    folder, glob = _encounter_files(spark, location)
+    start_condition_stream(spark, folder, f"{hist}/condicoes", f"{hist}/_checkpoint_condicoes", file_glob=glob).awaitTermination()
     return read_condition_table(spark, f"{hist}/condicoes")
+
+
+def pressure_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Run the alert stream over the encounter files of ``location`` and return the alerts that stand."""
+    from gestar.sources.storage import history_location
+    from gestar.streaming.pressure import read_pressure_alerts, start_pressure_alerts
+
+    hist = history_location(spark, location)
+    folder, glob = _encounter_files(spark, location)
+    start_pressure_alerts(spark, folder, f"{hist}/pressao", f"{hist}/_checkpoint_pressao", file_glob=glob).awaitTermination()
+    return read_pressure_alerts(spark, f"{hist}/pressao")

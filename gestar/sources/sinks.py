@@ -30,9 +30,10 @@ def write_snapshot(df: DataFrame, location: str, table: str, dates: list[date])
     out = (
         df.select(*cols)
         .where(F.col("data_snapshot").isin(dates))
-        .observe(obs, F.count(F.lit(1)).alias("total"), *per_date)
         .hint("rebalance", "data_snapshot")
         .sortWithinPartitions("data_snapshot", "id_paciente", "fase_atual")
+        # Last, because Spark drops stages that turn out to have no rows, and what they observed with them.
+        .observe(obs, F.count(F.lit(1)).alias("total"), *per_date)
     )
     (
         out.write.mode("overwrite")
