@@ -12,6 +12,8 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +46,28 @@ class WorkTables:
     read, and what is left goes when the process ends.
     """
 
+    _open: list[WorkTables] = []
+
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
-        atexit.register(self._remove, self.folder)
+        self._open.append(self)
+
+    @classmethod
+    @contextmanager
+    def step(cls) -> Iterator[None]:
+        """Removes the tables of all jobs that begin within it, once what they return has been written."""
+        before = list(cls._open)
+        try:
+            yield
+        finally:
+            for tables in [t for t in cls._open if t not in before]:
+                tables.close()
+
+    @classmethod
+    def close_all(cls) -> None:
+        for tables in list(cls._open):
+            tables.close()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as table ``name`` and return it as read back."""
@@ -62,6 +82,8 @@ class WorkTables:
     def close(self) -> None:
         """Remove the folder with all that it holds."""
         self._remove(self.folder)
+        if self in self._open:
+            self._open.remove(self)
 
     def drop(self, *names: str) -> None:
         for name in names:
@@ -73,6 +95,9 @@ class WorkTables:
             fs.delete(jpath, True)
 
 
+atexit.register(WorkTables.close_all)
+
+
 def history_location(spark: SparkSession, source_location: str) -> str:
     """Stable folder for the history tables built from one source folder."""
     clean = source_location.rstrip("/")
