@@ -24,7 +24,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = WorkTables(spark, "corpus-pipeline")
     docs, last = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = work.keep(stage(spark, docs, sf_dir), name)
+        with WorkTables.step():
+            docs = work.keep(stage(spark, docs, sf_dir), name)
         if last:
             work.drop(last)
         last = name

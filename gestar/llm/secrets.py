@@ -73,7 +73,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts by kind, places, and how many are probably live or widely copied."""
+    """Each document's secrets: counts by kind, places, and how many are probably live or widely copied.
+
+    Rows that share an id, or have none, each show the secrets of all of them.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
     base = F.col("order") < len(BASE_KINDS)
     place = F.struct("start", "order", F.concat_ws(":", "kind", "start", "end").alias("label"))
@@ -82,11 +85,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.concat_ws(",", F.transform(F.sort_array(places), lambda x: x["label"]))
 
     count = {kind: F.count_if(F.col("kind") == kind) for kind, _, _ in BASE_KINDS}
-    found = find_secrets(docs).where(base | F.col("live")).groupBy(F.col("id").alias("doc_id")).agg(
+    found = find_secrets(docs).where(base | F.col("live")).groupBy("id").agg(
         *[n.alias(f"n_{kind}") for kind, n in count.items()],
         F.collect_list(F.when(base, place)).alias("base"), F.collect_list(place).alias("all"),
         F.count_if("live").alias("n_live"), F.count_if(F.col("owners") > 1).alias("n_copied"))
     zero = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (*[f"n_{kind}" for kind in count], "n_live", "n_copied")]
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
         "doc_id", *zero[:3], F.sha2(F.coalesce(listed(F.col("base")), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(listed(F.col("all")), F.lit("")).alias("spans"), *zero[3:])

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs``, that with the smallest doc_id, of each set of near duplicates."""
-    stays = near_duplicates(docs).where("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(stays, "doc_id", "left_semi")
+    """One row of ``docs``, that with the smallest doc_id, of each set of near duplicates. A row without an id is known by its text."""
+    key = f"key-{uuid4().hex}"
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    stays = near_duplicates(keyed, key).where("id = component_id").select(F.col("id").alias(key)).distinct()
+    return keyed.join(stays, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

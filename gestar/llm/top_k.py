@@ -73,14 +73,16 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, block: int = 4096, bins
     ``rows`` has ``id`` (long, unique) and ``v`` (whole numbers as array<long>);
     the score is the inner product, which must stay below 2^53. Ties go to the
     smaller id; a query is no candidate of its own, and has fewer than k rows
-    only where there are fewer. NULL ids or vectors take no part; all vectors
-    have the length of the shortest query. Queries are broadcast in blocks of
+    only where there are fewer. NULL ids or vectors take no part; a vector
+    shorter than others, even an empty one, goes on with zeros. Queries are broadcast in blocks of
     ``block`` rows; any number of blocks is searched.
     """
     spark = rows.sparkSession
     work = WorkTables(spark, "top-k")
     rows = work.keep(rows.where("id IS NOT NULL AND v IS NOT NULL"), "rows")
-    size = rows.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)))).first()[0] or 0.0
+    size, most, least = rows.agg(F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))), F.max(F.size("v")), F.min(F.size("v"))).first()
+    if most != least or most == 0:
+        rows = rows.withColumn("v", F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(max(most, 1)) - F.size("v"))))
     queries = rows.where(is_query)
     found, last = [], None
     while True:
@@ -90,7 +92,7 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, block: int = 4096, bins
         last = some[-1].id
         ids, vectors = np.array([r.id for r in some]), np.array([r.v for r in some], np.float64)
         # The k-th best score lies in [low, low + bins * width); need: how many of the range's scores are among the k.
-        reach = np.ceil(np.linalg.norm(vectors, axis=1) * size).astype(np.int64) + 1
+        reach = np.ceil(np.linalg.norm(vectors, axis=1) * (size or 0.0)).astype(np.int64) + 1
         low, width = -reach, -(-2 * reach // bins) + 1
         while True:
             counts = np.zeros((len(ids), bins + 1), np.int64)

@@ -54,15 +54,21 @@ def test_phrases_equal_plain_counting(spark, block_bytes, filter_bits):
 
 
 def test_colliding_fingerprints_come_apart():
-    block = phrases.Block(["ab cd ab cd ef cd", "ab\tcd"], 1)
-    everything = phrases.Frequent.__new__(phrases.Frequent)
-    everything.table = np.full(8, 255, np.uint8)
-    block.words[:] = 5  # as if all words had one fingerprint
-    ids = block.word_ids()
-    assert ids.tolist() == [0, 1, 0, 1, 4, 1, 0, 1]
-    block.phrases = phrases.Polynomials(np.zeros(len(ids), np.uint64))  # and all phrases too
-    found, n, where = block.spelled(2, everything, ids)
-    assert dict(zip(found, n.tolist())) == {"ab cd": 3, "cd ab": 1, "cd ef": 1, "ef cd": 1} and set(where.tolist()) == {0}
+    block = phrases.Block(["ab cd ab cd ef cd", "ab\tcd a-long-word-1-end a-long-word-2-end"], 1)
+    first, _ = block.fingerprints(2)
+    others = block.second(first, 2)
+    at, n = phrases.runs(np.zeros(len(first), np.uint64), others)  # as if all phrases had one fingerprint
+    found = Counter()
+    for text, k in zip(block.spell(first[at], 2), n.tolist()):
+        found[text] += k
+    assert found == {"ab cd": 3, "cd ab": 1, "cd ef": 1, "ef cd": 1, "cd a-long-word-1-end": 1, "a-long-word-1-end a-long-word-2-end": 1}
+    assert len(set(others.tolist())) == len(found) and block.text_of(first).tolist() == [0] * 5 + [1] * 3
+
+
+def test_rows_without_ids(spark):
+    table = spark.createDataFrame([(None, "en", "a b")] * 30 + [(4, "en", "a c")] * 30, "doc_id long, lang string, text string")
+    got = {(r.phrase, r.a, r.example) for r in phrases.collocations(table, least=20).collect()}
+    assert got == {("a b", 30, None), ("a c", 30, 4)}
 
 
 def test_registered_query_equals_plain_counting(spark, small_dir):

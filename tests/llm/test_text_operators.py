@@ -102,6 +102,31 @@ def test_mixing_reaches_its_weights(spark):
     assert mixing.mixed_rows(texts).columns == texts.columns
 
 
+def test_mixing_takes_the_permuted_rows_up_to_the_budget(spark):
+    draw = random.Random(5)
+    rows = [(draw.choice([None, i, 7]), draw.choice(["big"] * 8 + ["small", None]), draw.randrange(1, 40), f"t{i}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long, t string").repartition(4)
+    got = mixing.mix_sources(docs, F.col("n"), max_passes=2.6, block_rows=40).collect()
+    count = {s: sum(r[1] == s for r in rows) for s in ("big", "small", None)}
+    for source, size in count.items():
+        mine = sorted((r for r in got if r.source == source), key=lambda r: (r.turn, r.row_turn))
+        last, tokens = max(r["pass"] for r in mine), sum(r[2] for r in rows if r[1] == source)
+        for number in range(last + 1):
+            # The plain way: sort all rows of the source for this pass and take them while they fit.
+            blocks = -(-size // 40)
+            keyed = docs.where(F.col("source").eqNullSafe(source)).withColumn("h", F.xxhash64("doc_id", "source", "n", "t", F.lit(0))).withColumn("b", F.pmod("h", F.lit(blocks)))
+            order = sorted(keyed.select(F.xxhash64("b", F.lit(number).cast("long"), F.lit(0)), "b", F.xxhash64("h", F.lit(number).cast("long")), "n", "t").collect())
+            taken = [r for r in mine if r["pass"] == number]
+            assert [r.row.t for r in taken] == [x[4] for x in order[:len(taken)]]
+            if number < last:
+                assert len(taken) == size
+        weight, all_ = mine[0].weight, sum(r.n_tokens for r in got)
+        assert abs(sum(r.n_tokens for r in mine) - weight * all_) <= 80 and sum(r.n_tokens for r in mine) >= tokens
+    assert all(0 <= r.turn <= 1 for r in got)
+    half = [r for r in got if r.turn < 0.5]  # sources are mixed from first to last
+    assert all(0.3 < sum(r.source == s for r in half) / sum(r.source == s for r in got) < 0.7 for s in count)
+
+
 def test_exponent_meets_the_target_entropy():
     shares = [0.7, 0.2, 0.1]
     a = mixing.bisect_exponent(lambda x: mixing.entropy(mixing.weights(shares, x)) <= 1.0)
@@ -232,6 +257,25 @@ def test_top_k_equals_sorting(spark):
     assert top_k.top_k(rows.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_vectors_of_other_lengths_go_on_with_zeros(spark):
+    rows = [(0, [3, 4]), (1, [1]), (2, []), (3, [1, 1, 9]), (4, None), (50, [])]
+    table_ = spark.createDataFrame(rows, "id long, v array<long>")
+    got = {(r.query_id, r.rank, r.id, r.score) for r in top_k.top_k(table_, F.col("id") % 50 == 0, k=2).collect()}
+    assert got == {(0, 1, 3, 7), (0, 2, 1, 3), (50, 1, 0, 0), (50, 2, 1, 0)}
+    assert top_k.top_k(table_.where("size(v) = 0"), F.col("id") % 50 == 0, k=2).collect()[0].score == 0
+    assert top_k.top_k(table_.limit(0), F.col("id") % 50 == 0).count() == 0
+
+
+def test_rows_without_ids_survive_the_duplicate_stages(spark):
+    words = " ".join(f"w{i}" for i in range(300))
+    rows = [(None, words), (None, "quite another text with words of its own"), (3, words + " more"), (4, "the fourth text is short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.without_duplicates(docs)
+    assert kept.count() == 4
+    left = [r.text for r in simhash.without_near_duplicates(kept).collect()]
+    assert len(left) == 3 and "quite another text with words of its own" in left and "the fourth text is short" in left
+
+
 def test_article_text_only(spark):
     # A made-up page.
     around = '<nav><ul><li><a href="/">Home</a><li><a href="/b">News</a></ul></nav><div class="cookie-notice">We use cookies, as a long notice explains here.</div>'
