@@ -353,3 +353,27 @@ def test_referral_feeds(spark):
     summary = referrals.htn_referral_summary(referrals.htn_referral_sisreg(preg, profile, refs),
                                              referrals.htn_referral_ser(preg, profile, refs)).first()
     assert summary["tem_encaminhamento_has"] == 1 and summary["cids_encaminhamento_has"] == "I11; O13"
+
+
+def test_referral_with_a_value_wins_over_one_without(spark):
+    fields = referrals.REFERRAL_FIELDS
+    when = ts("2024-01-05 10:00:00")
+
+    def row(**values):
+        return tuple(["p1-1", "p1"] + [values.get(c) for c in fields])
+
+    types = {f.name: f.dataType.simpleString() for f in empty(spark, "encaminhamentos").schema.fields}
+    ddl = "id_gestacao string, id_paciente string, " + ", ".join(f"{c} {types[c]}" for c in fields)
+    refs = spark.createDataFrame([row(sisreg_primeira_data_solicitacao=when), row(sisreg_primeira_data_solicitacao=when, ser_cid="O11"), row(ser_cid="A")], ddl)
+    preg = spark.createDataFrame([(d("2024-01-31"), "p1-1")], "data_snapshot date, id_gestacao string")
+    got = referrals.referral_details(preg, refs).collect()
+    assert [(r["sisreg_primeira_data_solicitacao"], r["ser_cid"]) for r in got] == [(when, "O11")]
+
+
+def test_main_care_unit_needs_a_cpf(spark):
+    ref = d("2024-01-31")
+    preg = spark.createDataFrame([(ref, f"p{i}-1", f"p{i}") for i in range(3)], "data_snapshot date, id_gestacao string, id_paciente string")
+    profile = spark.createDataFrame([(ref, "p0-1", "", "A"), (ref, "p1-1", None, "B"), (ref, "p2-1", "7", "C")], "data_snapshot date, id_gestacao string, cpf string, nome string")
+    visits = spark.createDataFrame([(ref, f"p{i}-1", ref, " ubs a ") for i in range(3)], "data_snapshot date, id_gestacao string, data_consulta date, estabelecimento string")
+    got = patients.main_care_unit(patients.unit_visit_counts(preg, profile, visits)).collect()
+    assert [(r.id_paciente, r.unidade_atendimento) for r in got] == [("p2", "UBS A")]
