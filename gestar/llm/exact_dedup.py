@@ -80,16 +80,21 @@ def _local_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 _DECISION = "group long, keep_id long, group_size long, winner boolean"
 
 
-def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come in key order. For each key, chain its different texts and settle each chain."""
-    key, chains, out = None, {}, []
+def _by_text(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[str, list]]:
+    """Each text with the entries that have it. Rows come in key order; the different texts of a key are chained and told apart by their bytes."""
+    key, chains = None, {}
+    for batch in batches:
+        for k, text, *entry in zip(*(batch.column(c).to_pylist() for c in ("key", "text", *columns))):
+            if k != key:
+                yield from chains.items()
+                key, chains = k, {}
+            chains.setdefault(text, []).append(entry)  # equal only if all bytes are
+    yield from chains.items()
+
 
-    def settled() -> None:
-        for entries in chains.values():
-            known = [i for i, _, _ in entries if i is not None]
-            keep, total = max(known, default=None), sum(n for _, _, n in entries)
-            winner = next(g for i, g, _ in entries if i == keep)
-            out.extend((g, keep, total, g == winner) for _, g, _ in entries)
+def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What becomes of each group of equal texts."""
+    out = []
 
     def flushed() -> pa.RecordBatch:
         columns = list(zip(*out)) or [()] * 4
@@ -98,27 +103,38 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.bool_()))],
             ["group", "keep_id", "group_size", "winner"])
 
-    for batch in batches:
-        for k, text, *entry in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "id", "group", "size"))):
-            if k != key:
-                settled()
-                key, chains = k, {}
-            chains.setdefault(text, []).append(entry)  # equal only if all bytes are
-        yield flushed()
-    settled()
+    for _, entries in _by_text(batches, "id", "group", "size"):
+        keep, total = max((i for i, _, _ in entries if i is not None), default=None), sum(n for _, _, n in entries)
+        winner = next(g for i, g, _ in entries if i == keep)
+        out += [(g, keep, total, g == winner) for _, g, _ in entries]
+        if len(out) >= 10_000:
+            yield flushed()
     yield flushed()
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048) -> DataFrame:
-    """One row per row of ``docs``: ``row`` (its columns but the text, as a struct), ``text``, ``keep_id``,
-    ``group_size``, ``kept`` and ``text_sha256``.
+def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row that stays of each text."""
+    types: list[pa.DataType] = []
 
-    Texts are equal when all their bytes are; NULL counts as empty. Of equal
-    texts the row with the largest id is kept, and exactly one where ids repeat
-    or are all NULL. ``text`` is set on every kept row. No rows give no rows.
-    """
+    def typed() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            types[:] = batch.schema.field("rest").type, pa.string()
+            yield batch
+
+    rows, load = [], 0
+    for text, entries in _by_text(typed(), "id", "rest"):
+        rows.append((max(entries, key=lambda e: (e[0] is not None, e[0] or 0))[1], text))
+        load += len(text)
+        if len(rows) >= 10_000 or load >= 1 << 24:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["rest", "text"])
+            rows, load = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["rest", "text"])
+
+
+def _index(docs: DataFrame, id_col: str, text_col: str, capacity: int, work: WorkTables) -> tuple[DataFrame, DataFrame]:
+    """All rows with their local groups, and one entry for each group, dealt to the tasks that own their buckets."""
     spark = docs.sparkSession
-    work = WorkTables(spark, "exact-dedup")
     # The whole row travels in one struct, so that no column of the table can clash with ours.
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*others).alias("rest"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -138,8 +154,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         placed = entries.where("top").withColumn("prefix", F.shiftrightunsigned("key", 64 - depth)).join(F.broadcast(lookup), "prefix")
     else:
         placed = entries.where("top").withColumn("bucket", F.lit(0).cast("long"))
-    owned = placed.select("bucket", "key", "text", "id", "group", "size").repartition("bucket").sortWithinPartitions("bucket", "key")
-    index = work.keep(owned.mapInArrow(_chains, _DECISION), "index")
+    return entries, placed.select("bucket", "key", "text", "id", "group", "size", "rest").repartition("bucket").sortWithinPartitions("bucket", "key")
+
+
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048) -> DataFrame:
+    """One row per row of ``docs``: ``row`` (its columns but the text, as a struct), ``text``, ``keep_id``,
+    ``group_size``, ``kept`` and ``text_sha256``.
+
+    Texts are equal when all their bytes are; NULL counts as empty. Of equal
+    texts the row with the largest id is kept, and exactly one where ids repeat
+    or are all NULL. ``text`` is set on every kept row. No rows give no rows.
+    """
+    work = WorkTables(docs.sparkSession, "exact-dedup")
+    entries, owned = _index(docs, id_col, text_col, capacity, work)
+    index = work.keep(owned.drop("rest").mapInArrow(_chains, _DECISION), "index")
     return entries.join(index, "group").select(
         F.col("rest").alias("row"), "text", "keep_id", "group_size",
         (F.col("top") & F.col("winner")).alias("kept"), F.col("sha").alias("text_sha256"))
@@ -152,6 +180,9 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a larger id repeats. NULL texts come back as empty ones."""
-    kept = exact_duplicates(docs).where("kept")
-    return kept.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    """The rows of ``docs`` whose text no row with a larger id repeats. NULL texts come back as empty ones.
+
+    The tasks that compare the texts also return the rows that stay, so each text moves once."""
+    entries, owned = _index(docs, "doc_id", "text", 2048, WorkTables(docs.sparkSession, "exact-dedup"))
+    kept = owned.mapInArrow(_kept, T.StructType([entries.schema["rest"], T.StructField("text", T.StringType())]))
+    return kept.select(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in docs.columns])
