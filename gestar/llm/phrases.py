@@ -2,23 +2,23 @@
 
 A task joins the texts of a block into one array of bytes. Prefix polynomials over
 it give every word's fingerprint, and prefix polynomials over those give every
-phrase's, each by one subtraction. Tasks count fingerprints, a shuffle adds the
-counts up. A phrase can only be frequent if all phrases within it are, so each pass
-skips what holds an infrequent shorter one. The skipping uses a bit table of fixed
-size: where fingerprints share a bit, too much is counted, never too little.
-
-A last pass spells the fingerprints that seem frequent: each comes with a pointer to
-an occurrence, and the counts are added up once more by text. So colliding
-fingerprints come apart, and only frequent phrases ever exist as text.
+phrase's, each by one subtraction. Tasks count fingerprints; a shuffle adds the
+counts up and keeps a pointer to one document that holds the phrase. Phrases whose
+fingerprints collide differ in a second one, made of the words' own bytes.
+
+A phrase can only be frequent if all phrases within it are, so each pass skips what
+holds an infrequent shorter one. The skipping uses a bit table of fixed size: where
+fingerprints share a bit, too much is counted, never too little. Only frequent
+phrases ever exist as text: they are spelled from the documents pointed to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ from gestar.sources.storage import WorkTables
 FILTER_BITS = 27
 #: Bytes of text that a task counts at once.
 BLOCK_BYTES = 1 << 22
+#: Stands for the id of a row that has none.
+NO_ID = -(1 << 63)
 
 #: What a byte does: part of a word, white space between words, end of a piece.
 IN_WORD, SPACE, END = 0, 1, 2
@@ -62,33 +64,33 @@ class Polynomials:
         return (self.prefix[ends] - self.prefix[starts]) * self.back[starts]
 
 
-def first_alike(prints: np.ndarray, alike) -> np.ndarray:
-    """For each place the first one with the same content. Places with one fingerprint are compared by ``alike(places, firsts)``, so collisions come apart."""
-    out, left = np.empty(len(prints), np.int64), np.arange(len(prints))
-    while len(left):
-        _, at, group = np.unique(prints[left], return_index=True, return_inverse=True)
-        first = left[at][group]
-        same = alike(left, first)
-        out[left[same]] = first[same]
-        left = left[~same]
-    return out
-
-
 class Block:
     """The words of some texts."""
 
     def __init__(self, texts: list[str], salt: int):
         encoded = [t.encode() for t in texts]
-        self.bytes = LOWER[np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)]
+        # Eight more bytes, so that eight can be read from any place.
+        self.bytes = LOWER[np.frombuffer(b"\n".join([*encoded, bytes(8)]), np.uint8)]
         self.text_starts = np.cumsum([0, *[len(t) + 1 for t in encoded]])
         kind = KIND[self.bytes]
-        edges = np.flatnonzero(np.diff((kind == IN_WORD).view(np.int8), prepend=np.int8(0), append=np.int8(0)))
+        kind[-8:] = END
+        edges = np.flatnonzero(np.diff((kind == IN_WORD).view(np.int8), prepend=np.int8(0)))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.piece = np.cumsum(kind == END)[self.starts]
-        self.words = Polynomials(VALUES[self.bytes]).spans(self.starts, self.ends)
-        self.phrases = Polynomials(self.words ^ (self.words >> np.uint64(29)))
+        words = Polynomials(VALUES[self.bytes]).spans(self.starts, self.ends)
+        self.phrases = Polynomials(words ^ (words >> np.uint64(29)))
+        self.others = Polynomials(self._own_bytes())
         self.salt = np.uint64(salt)
 
+    def _own_bytes(self) -> np.ndarray:
+        """A value for each word from its length and its first and last eight bytes."""
+        eight = np.ndarray(len(self.bytes) - 7, "<u8", self.bytes, strides=(1,))
+        length = self.ends - self.starts
+        short = (8 * np.maximum(8 - length, 0)).astype(np.uint64)
+        first = eight[self.starts] << short
+        last = np.where(length > 8, eight[np.maximum(self.ends - 8, 0)], np.uint64(0))
+        return (first * np.uint64(0xC2B2AE3D27D4EB4F) ^ last) * np.uint64(0x9E3779B97F4A7C15) + length.astype(np.uint64)
+
     def fingerprints(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and fingerprint of each phrase of ``size`` words."""
         first = np.arange(max(0, len(self.starts) - size + 1))
@@ -98,6 +100,10 @@ class Block:
         prints = (prints ^ (prints >> np.uint64(32)) ^ self.salt) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(size)
         return first, prints ^ (prints >> np.uint64(31))
 
+    def second(self, first: np.ndarray, size: int) -> np.ndarray:
+        """The second fingerprint of phrases of ``size`` words; never 0."""
+        return self.others.spans(first, first + size) | np.uint64(1)
+
     def starts_of(self, size: int, frequent: Frequent) -> np.ndarray:
         """Whether each word begins a phrase of ``size`` words that may be frequent."""
         good = np.zeros(len(self.starts), bool)
@@ -105,32 +111,20 @@ class Block:
         good[first] = frequent.has(prints)
         return good
 
-    def word_ids(self) -> np.ndarray:
-        """For each word the place of the first equal one, compared byte by byte."""
-        length = self.ends - self.starts
-        bytes_of = np.flatnonzero(KIND[self.bytes] == IN_WORD)  # words are whole runs of these
-
-        def alike(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-            shift = np.zeros(len(length), np.int64)
-            shift[words] = np.where(length[words] == length[firsts], self.starts[firsts] - self.starts[words], 0)
-            equal = self.bytes[bytes_of] == self.bytes[bytes_of + np.repeat(shift, length)]
-            return np.logical_and.reduceat(equal, np.cumsum(length) - length)[words] & (length[words] == length[firsts])
+    def text_of(self, first: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.text_starts, self.starts[first], side="right") - 1
 
-        return first_alike(self.words, alike)
-
-    def spelled(self, size: int, frequent: Frequent, ids: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Phrases of ``size`` words that may be frequent, their counts and the text that each first occurs in."""
-        first, prints = self.fingerprints(size)
-        may_be = frequent.has(prints)
-        first, prints = first[may_be], prints[may_be]
+    def spell(self, first: np.ndarray, size: int) -> list[str]:
+        words = [[self.bytes[s:e].tobytes() for s, e in zip(self.starts[first + i], self.ends[first + i])] for i in range(size)]
+        return [b" ".join(w).decode() for w in zip(*words)]
 
-        def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return np.logical_and.reduce([ids[first[a] + i] == ids[first[b] + i] for i in range(size)])
 
-        at, n = np.unique(first_alike(prints, alike), return_counts=True)
-        at = first[at]
-        words = [[self.bytes[s:e].tobytes() for s, e in zip(self.starts[at + i], self.ends[at + i])] for i in range(size)]
-        return [b" ".join(w).decode() for w in zip(*words)], n, np.searchsorted(self.text_starts, self.starts[at], side="right") - 1
+def runs(prints: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place and the length of each run of equal pairs, once sorted. A pair may have several runs where fingerprints collide."""
+    order = np.argsort(prints)
+    p, o = prints[order], others[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(p)), bool), (p[1:] != p[:-1]) | (o[1:] != o[:-1])]))
+    return order[starts], np.diff(starts, append=len(p))
 
 
 class Frequent:
@@ -143,11 +137,10 @@ class Frequent:
         slot = prints & np.uint64(8 * len(self.table) - 1)
         return self.table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-    def add(self, counts: DataFrame, least: int) -> None:
-        """Set the bits of all ``fp`` whose ``n`` add up to ``least``. The driver gathers bits, never fingerprints."""
+    def add(self, counts: DataFrame) -> None:
+        """Set the bits of all ``fp``. The driver gathers bits, never fingerprints."""
         slot = F.col("fp").bitwiseAND(F.lit(8 * len(self.table) - 1)) + 1
-        frequent = counts.groupBy("fp").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        bits = frequent.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        bits = counts.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
         for r in bits.toLocalIterator():
             start = (r.part - 1) * len(r.bits)
             mine = self.table[start:start + len(r.bits)]
@@ -162,19 +155,19 @@ def _pieces(text: str, most: int) -> Iterator[str]:
     yield text
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str, Block, list]]:
-    """Blocks of one language each, with the ids of their texts."""
-    waiting: dict[str, tuple[list, list]] = {}
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str, int, Block, np.ndarray]]:
+    """Blocks of one language each, with its salt and the ids of their texts."""
+    waiting: dict[tuple[str, int], tuple[list, list]] = {}
     load = 0
 
-    def ready() -> Iterator[tuple[str, Block, list]]:
-        for lang, (texts, ids) in waiting.items():
-            yield lang, Block(texts, xxhash.xxh64_intdigest(lang)), ids
+    def ready() -> Iterator[tuple[str, int, Block, np.ndarray]]:
+        for (lang, salt), (texts, ids) in waiting.items():
+            yield lang, salt, Block(texts, salt % (1 << 64)), np.array(ids, np.int64)
 
     for batch in batches:
-        for i, lang, text in zip(batch.column("id").to_pylist(), batch.column("lang").to_pylist(), batch.column("text")):
+        for i, lang, salt, text in zip(*(batch.column(c).to_pylist() for c in ("id", "lang", "salt")), batch.column("text")):
             for part in _pieces(text.as_py() or "", most):
-                texts, ids = waiting.setdefault(lang, ([], []))
+                texts, ids = waiting.setdefault((lang, salt), ([], []))
                 texts.append(part)
                 ids.append(i)
                 load += len(part)
@@ -185,55 +178,83 @@ def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[str,
     yield from ready()
 
 
+COUNTED = "fp long, other long, n long, example long"
+
+
 def _count(sizes: range, parts: int, frequent: Broadcast | None, block_bytes: int):
-    """Counts of the fingerprints of phrases whose phrases of ``parts`` words may all be frequent."""
+    """Counts of the phrases whose phrases of ``parts`` words may all be frequent; a row whose ``other`` is 0 counts a language's words."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, block, _ in _blocks(batches, block_bytes):
+        waiting, load = [], 0
+
+        def record(*columns: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["fp", "other", "n", "example"])
+
+        def counted() -> pa.RecordBatch:
+            prints, others, ids = map(np.concatenate, zip(*waiting))
+            at, n = runs(prints, others)
+            return record(prints[at], others[at], n, ids[at])
+
+        for _, salt, block, ids in _blocks(batches, block_bytes):
+            if not frequent:
+                yield record(*np.array([[salt], [0], [len(block.starts)], ids[:1]], np.int64))
             good = block.starts_of(parts, frequent.value) if frequent else None
             for size in sizes:
                 first, prints = block.fingerprints(size)
                 if frequent:
-                    prints = prints[np.logical_and.reduce([good[first + i] for i in range(size - parts + 1)])]
-                prints, n = np.unique(prints, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], ["fp", "n"])
+                    may_be = np.logical_and.reduce([good[first + i] for i in range(size - parts + 1)])
+                    first, prints = first[may_be], prints[may_be]
+                waiting.append((prints, block.second(first, size), ids[block.text_of(first)]))
+                load += len(first)
+            if load >= block_bytes:
+                yield counted()
+                waiting, load = [], 0
+        if waiting:
+            yield counted()
 
     return each
 
 
-SPELLED = "lang string, words int, phrase string, n long, example long"
-
-
 def _spell(most_words: int, frequent: Broadcast, block_bytes: int):
-    types = [pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
-
+    """The text of each phrase that may be frequent."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, block, texts in _blocks(batches, block_bytes):
-            # A row of no words counts all words of the language.
-            rows, ids = [[0], [""], [len(block.starts)], [None]], block.word_ids()
+        for lang, _, block, _ in _blocks(batches, block_bytes):
             for size in range(1, most_words + 1):
-                phrases, n, where = block.spelled(size, frequent.value, ids)
-                for column, values in zip(rows, ([size] * len(n), phrases, n.tolist(), [texts[i] for i in where])):
-                    column += values
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([[lang] * len(rows[0]), *rows], types)], ["lang", "words", "phrase", "n", "example"])
+                first, prints = block.fingerprints(size)
+                may_be = frequent.value.has(prints)
+                first, prints = first[may_be], prints[may_be]
+                others = block.second(first, size)
+                at, _ = runs(prints, others)
+                columns = [prints[at].view(np.int64), others[at].view(np.int64), [lang] * len(at), np.full(len(at), size, np.int32), block.spell(first[at], size)]
+                types = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.string()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["fp", "other", "lang", "words", "phrase"])
 
     return each
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", least: int = 100, most_words: int = 5,
                      block_bytes: int = BLOCK_BYTES, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``lang``, ``words``, ``phrase``, ``n`` and ``example`` of every phrase of up to ``most_words`` words that occurs ``least`` times
-    in its language. ``example`` is the smallest id known to hold it. A row of 0 words has the number of all words of its language.
+    """``lang``, ``words``, ``phrase``, ``n``, ``example`` and ``of`` of every phrase of up to ``most_words`` words that occurs ``least`` times in its language.
 
+    ``example`` is the id of a row that holds it (NULL if such rows have none), ``of`` the number of all words of the language.
     A-Z are lower-cased; phrases don't reach over ``.,;:!?`` and line ends. NULL
     texts have no words; a NULL language is 'und'. Repeated rows count each.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    context, frequent, shared = docs.sparkSession.sparkContext, Frequent(filter_bits), None
+    spark = docs.sparkSession
+    work, frequent, shared = WorkTables(spark, "frequent-phrases"), Frequent(filter_bits), None
+    lang = F.coalesce(F.col(lang_col), F.lit("und"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.col(text_col).alias("text"))
+    found = []
     for parts, sizes in enumerate((range(1, 2), range(2, 3), range(3, most_words + 1))):
-        frequent.add(texts.mapInArrow(_count(sizes, parts, shared, block_bytes), "fp long, n long"), least)
-        shared = context.broadcast(frequent)
-    found = texts.mapInArrow(_spell(most_words, shared, block_bytes), SPELLED).groupBy("lang", "words", "phrase")
-    return found.agg(F.sum("n").alias("n"), F.min("example").alias("example")).where((F.col("n") >= least) | (F.col("words") == 0))
+        counts = texts.mapInArrow(_count(sizes, parts, shared, block_bytes), COUNTED).groupBy("fp", "other").agg(F.sum("n").alias("n"), F.min("example").alias("example"))
+        found.append(work.keep(counts.where((F.col("n") >= least) | (F.col("other") == 0)), f"words-{sizes.start}"))
+        frequent.add(found[-1].where("other != 0"))
+        shared = spark.sparkContext.broadcast(frequent)
+    counts = reduce(DataFrame.union, found)
+    held = work.keep(counts.where("other != 0").select(F.col("example").alias("id")).distinct(), "examples")
+    spelled = texts.join(held, "id", "left_semi").select(texts.columns).mapInArrow(_spell(most_words, shared, block_bytes), "fp long, other long, lang string, words int, phrase string")
+    totals = found[0].where("other = 0").select(F.col("fp").alias("salt"), F.col("n").alias("of"))
+    named = counts.where("other != 0").join(spelled.dropDuplicates(["fp", "other"]), ["fp", "other"]).join(totals, F.xxhash64("lang") == F.col("salt"))
+    return named.select("lang", "words", "phrase", "n", F.nullif("example", F.lit(NO_ID)).alias("example"), "of")
 
 
 def _words(phrase: Column, first: Column, n: Column) -> Column:
@@ -252,14 +273,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     Order: score and ``a`` falling, then phrase. See ``frequent_phrases`` for odd rows.
     """
     work = WorkTables(docs.sparkSession, "phrases")
-    counts = work.keep(frequent_phrases(docs, text_col, lang_col, id_col, least, most_words, block_bytes, filter_bits), "counts")
-    phrases = counts.where("words > 0")
+    phrases = work.keep(frequent_phrases(docs, text_col, lang_col, id_col, least, most_words, block_bytes, filter_bits), "counts")
     cut = phrases.where("words > 1").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     # Parts of a frequent phrase are frequent, so both are there.
     cut = cut.withColumns({"first": _words(F.col("phrase"), F.lit(1), F.col("k")), "rest": _words(F.col("phrase"), F.col("k") + 1, F.col("words") - F.col("k"))})
     cut = cut.join(phrases.select("lang", F.col("phrase").alias("first"), F.col("n").alias("l")), ["lang", "first"])
     cut = cut.join(phrases.select("lang", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["lang", "rest"])
-    cut = cut.withColumnRenamed("n", "a").join(counts.where("words = 0").select("lang", "n"), "lang")
+    cut = cut.withColumnsRenamed({"n": "a", "of": "n"})
     wide = {c: f"CAST({c} AS DECIMAL(19, 0))" for c in "alrn"}
     score = F.expr(f"(1000 * {wide['a']} * {wide['n']}) DIV ({wide['l']} * {wide['r']})")
     scored = cut.groupBy("lang", "phrase", "a", "n", "example").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
