@@ -101,8 +101,8 @@ class Block:
         return first, prints ^ (prints >> np.uint64(31))
 
     def second(self, first: np.ndarray, size: int) -> np.ndarray:
-        """The second fingerprint of phrases of ``size`` words; never 0."""
-        return self.others.spans(first, first + size) | np.uint64(1)
+        """The second fingerprint of phrases of ``size`` words: 32 bits, never 0."""
+        return self.others.spans(first, first + size) >> np.uint64(32) | np.uint64(1)
 
     def starts_of(self, size: int, frequent: Frequent) -> np.ndarray:
         """Whether each word begins a phrase of ``size`` words that may be frequent."""
