@@ -9,6 +9,7 @@ from gestar.functions.columns import (
     trim_whitespace,
     unit_key,
     whole_word,
+    without_accents,
     yes_no,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "trim_whitespace",
     "unit_key",
     "whole_word",
+    "without_accents",
     "yes_no",
 ]

@@ -73,3 +73,9 @@ def join_sorted_distinct(values: Column, sep: str = "; ") -> Column:
 def yes_no(flag: Column) -> Column:
     """'sim' when ``flag`` is true, else 'não' (NULL included)."""
     return F.when(flag, F.lit("sim")).otherwise(F.lit("não"))
+
+
+def without_accents(text: Column | str) -> Column:
+    """Upper case without accents, whether those are part of a letter or marks after it."""
+    letters = F.translate(F.upper(_col(text)), "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ", "AAAAAEEEEIIIIOOOOOUUUUCN")
+    return F.regexp_replace(letters, r"\p{M}+", "")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gestar.functions import join_sorted_distinct
+from gestar.functions import join_sorted_distinct, without_accents
 from gestar.operators.features import K, pregnancies, windows
 from gestar.operators.features.conditions import condition_flags
 from gestar.operators.pregnancies import PHASE_GESTATION, PHASE_PUERPERIUM
@@ -154,12 +154,6 @@ def pregnancy_conditions(cohort: DataFrame, conditions: DataFrame) -> DataFrame:
         F.min(F.when(day >= F.col("data_inicio"), day)).alias("primeira_na_gestacao"))
 
 
-def _plain(text: str) -> Column:
-    """Upper case without accents, whether those are part of a letter or marks after it."""
-    letters = F.translate(F.upper(text), "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ", "AAAAAEEEEIIIIOOOOOUUUUCN")
-    return F.regexp_replace(letters, r"\p{M}+", "")
-
-
 def pregnancy_drugs(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each monitored drug prescribed in a pregnancy, with its class, its dates, the gestational
     week of first use and the list of all drugs of that class found there."""
@@ -171,7 +165,7 @@ def pregnancy_drugs(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
                F.struct(F.lit(i).alias("ordem"), F.lit(drug).alias("medicamento"), F.lit(kind).alias("classe")))
         for i, (kind, drug) in enumerate(listed)]))
     per_drug = (
-        visits.where(F.col("prescricoes").isNotNull()).withColumn("_texto", _plain("prescricoes"))
+        visits.where(F.col("prescricoes").isNotNull()).withColumn("_texto", without_accents("prescricoes"))
         .select(*K, "data_consulta", "ig_consulta", F.explode(found).alias("m"))
         .groupBy(*K, "m").agg(
             F.count(F.lit(1)).alias("n_consultas"), F.min("data_consulta").alias("primeira_data"),

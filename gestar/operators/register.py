@@ -34,15 +34,8 @@ def event_runs(encounters: DataFrame, patients: DataFrame, until: date = REFEREN
     return runs.withColumn("id_duradouro", F.concat_ws("-", "id_paciente", F.date_format("primeiro_evento", "yyyy-MM-dd")))
 
 
-def pregnancy_register(encounters: DataFrame, patients: DataFrame, until: date = REFERENCE_DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per pregnancy: first and last event, outcome, state on the day ``until`` and prenatal visits.
-
-    The outcome is the earliest one 1 to 320 days after the last event. Visits count
-    from the first event to the outcome or, without one, as long as the pregnancy can
-    last; pregnancies that overlap share them. Visits and outcomes are reduced to one
-    row per patient and day first, which bounds the joins for a patient id that many
-    people share.
-    """
+def pregnancy_courses(encounters: DataFrame, patients: DataFrame, until: date = REFERENCE_DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per pregnancy: first and last event, outcome, state on the day ``until`` and ``ultimo_dia``, the last day on which its visits count."""
     key = ["id_duradouro", "id_paciente", "primeiro_evento", "data_inicio"]
     runs = event_runs(encounters, patients, until, rules).groupBy("id_duradouro", "id_paciente", "primeiro_evento").agg(F.max("data_evento").alias("data_inicio"))
     outcomes = P.outcome_conditions(encounters, rules).groupBy("id_paciente", "data_desfecho").agg(F.min(F.struct("cid", "tipo_desfecho")).alias("o"))
@@ -55,9 +48,21 @@ def pregnancy_register(encounters: DataFrame, patients: DataFrame, until: date =
     closes = F.date_add("data_inicio", rules.auto_close_days)
     last_start = F.max("data_inicio").over(Window.partitionBy("id_paciente", "data_fim"))
     state = (F.when(F.col("data_fim").isNotNull(), "com desfecho").when(closes <= F.lit(until), "sem desfecho").otherwise("em curso"))
-    ended = ended.withColumns({
+    return ended.withColumns({
         "desfecho_repetido": (F.col("data_fim").isNotNull() & (last_start > F.col("data_inicio"))).cast("long"),
         "situacao": state, "ultimo_dia": F.coalesce("data_fim", F.least(closes, F.lit(until)))})
+
+
+def pregnancy_register(encounters: DataFrame, patients: DataFrame, until: date = REFERENCE_DAY, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per pregnancy: first and last event, outcome, state on the day ``until`` and prenatal visits.
+
+    The outcome is the earliest one 1 to 320 days after the last event. Visits count
+    from the first event to the outcome or, without one, as long as the pregnancy can
+    last; pregnancies that overlap share them. Visits and outcomes are reduced to one
+    row per patient and day first, which bounds the joins for a patient id that many
+    people share.
+    """
+    ended = pregnancy_courses(encounters, patients, until, rules)
     visits = primary_care_encounters(encounters, rules).groupBy("id_paciente", "entrada_data").agg(F.count("*").alias("n"))
     seen = interval_join(ended, visits, "id_paciente", F.col("primeiro_evento"), F.col("ultimo_dia"), "entrada_data", rules.bucket_days, how="left")
     return seen.groupBy(*ended.columns).agg(

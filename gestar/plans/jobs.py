@@ -582,6 +582,47 @@ def link_patient_records(spark: SparkSession, location: str) -> DataFrame:
                f"{history_location(spark, location)}/vinculos")
 
 
+def time_to_first_care(spark: SparkSession, location: str) -> DataFrame:
+    """How soon pregnancies get their first visit and first aspirin, by programme area."""
+    from gestar.operators.waiting_times import time_to_first_care as run
+
+    return run(*[read_source(spark, table, location) for table in ("episodio_assistencial", "paciente", "estabelecimento")])
+
+
+def history_summaries(spark: SparkSession, location: str) -> DataFrame:
+    """Store a small summary per date and area, and answer for each year from the stored summaries."""
+    from gestar.operators import summaries as S
+    from gestar.sources.storage import history_location
+
+    stored = f"{history_location(spark, location)}/resumos"
+    S.write_summaries(_timeline(spark, location), stored)
+    return S.yearly_summary(S.read_summaries(spark, stored))
+
+
+def care_calendar(spark: SparkSession, location: str) -> DataFrame:
+    """Due weeks that each ongoing pregnancy has kept and missed, and its extra visits."""
+    from gestar.operators.care_calendar import care_calendar as run
+
+    return run(*_cohort_and_visits(spark, location)[3:])
+
+
+def clinic_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """When a clinic's prenatal care changed level for good, and by how much."""
+    from gestar.operators.shifts import clinic_shifts as run
+
+    return run(unit_scorecard(spark, location))
+
+
+def research_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Timeline rows for researchers, without identifiers and without groups of few patients."""
+    from gestar.operators import research as R
+    from gestar.sources.storage import history_location
+
+    stored = f"{history_location(spark, location)}/pesquisa"
+    R.write_research_extract(_timeline(spark, location), stored)
+    return R.read_research_extract(spark, stored)
+
+
 def _encounter_files(spark: SparkSession, location: str) -> tuple[str, str | None]:
     """A stream reads folders: that of the part files, or that of the single file, by its name."""
     from gestar.sources.readers import table_path
