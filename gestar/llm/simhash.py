@@ -7,7 +7,9 @@ all of them out: every pair within the radius agrees under at least one mask,
 and no pair is missed.
 
 Rows that agree under a mask are linked by a search that visits each of them
-once and emits a tree of links, never all pairs.
+once and emits a tree of links, never all pairs. Where too many agree, they are
+split by further masks over the bits that their mask leaves out. A pair within
+the radius differs in those bits only, so the guarantee holds for it again.
 """
 
 from __future__ import annotations
@@ -28,11 +30,16 @@ from gestar.sources.storage import WorkTables
 SEED = 42
 
 
-def covering_masks(radius: int, bits: int = 64) -> list[int]:
-    """The 2^(radius + 1) - 1 masks; each keeps about half of the bits."""
+#: Fingerprints under one masked value above which they are split; linking as many that are unrelated takes about a second.
+MOST_TOGETHER = 1 << 14
+
+
+def covering_masks(radius: int, known: int = 0) -> list[int]:
+    """2^(radius + 1) - 1 masks; each keeps the ``known`` bits and about half of the others."""
     size = (1 << (radius + 1)) - 1
-    vectors = [1 + i % size for i in range(bits)]
-    return [sum(1 << i for i, x in enumerate(vectors) if (x & v).bit_count() % 2) for v in range(1, size + 1)]
+    free = [i for i in range(64) if not known >> i & 1]
+    vectors = [1 + i % size for i in range(len(free))]
+    return [known | sum(1 << i for i, x in zip(free, vectors) if (x & v).bit_count() % 2) for v in range(1, size + 1)]
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -74,35 +81,72 @@ def link(fps: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(radius: int):
+def _links(radius: int, most: int | None):
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by mask and masked value; a value's rows may go on in the next batch."""
-        rest = [np.empty(0, np.int64)] * 4
+        """Links ``a``-``b`` of rows sorted by mask and masked value. Of a value with over ``most``
+        rows, the rows themselves: node ``a`` with its fingerprint and mask, and no ``b``."""
+        def out(a: np.ndarray, b: np.ndarray | None, fp: np.ndarray | None = None, mask: np.ndarray | None = None) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()) if x is None else pa.array(x) for x in (a, b, fp, mask)], ["a", "b", "fp", "mask"])
 
-        def linked(columns: list[np.ndarray]) -> pa.RecordBatch:
+        def linked(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             mask, value, fp, node = columns
             cut = np.flatnonzero((np.diff(mask) != 0) | (np.diff(value) != 0)) + 1
             starts, ends = np.append(0, cut), np.append(cut, len(mask))
-            out = []
+            found = []
             for s, e in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
-                out += [(node[s + i], node[s + j]) for i, j in link(fp[s:e].view(np.uint64), radius)]
-            a, b = np.array(out, np.int64).reshape(-1, 2).T
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                if most and e - s > most:
+                    yield out(node[s:e], None, fp[s:e], mask[s:e])
+                else:
+                    found += [(node[s + i], node[s + j]) for i, j in link(fp[s:e].view(np.uint64), radius)]
+            yield out(*np.array(found, np.int64).reshape(-1, 2).T)
 
+        rest, overfull = [np.empty(0, np.int64)] * 4, None  # a value's rows may go on in the next batch
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
             columns = [np.concatenate([r, c.to_numpy(zero_copy_only=False).astype(np.int64)]) for r, c in zip(rest, batch.columns)]
+            if overfull:
+                more = (columns[0] == overfull[0]) & (columns[1] == overfull[1])
+                yield out(columns[3][more], None, columns[2][more], columns[0][more])
+                columns = [c[~more] for c in columns]
+            if len(columns[0]) == 0:
+                continue
             last = np.flatnonzero((columns[0] != columns[0][-1]) | (columns[1] != columns[1][-1]))
             cut = last[-1] + 1 if len(last) else 0
-            yield linked([c[:cut] for c in columns])
-            rest = [c[cut:] for c in columns]
-        yield linked(rest)
+            yield from linked([c[:cut] for c in columns])
+            rest, overfull = [c[cut:] for c in columns], None
+            if most and len(rest[0]) > most:
+                overfull = rest[0][0], rest[1][0]
+                yield from linked(rest)
+                rest = [c[:0] for c in rest]
+        yield from linked(rest)
 
     return each
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
+def _near_pairs(nodes: DataFrame, radius: int, most: int, work: WorkTables) -> DataFrame:
+    """Links ``a``-``b`` that connect all ``nodes(fp, node)`` within the radius of each other.
+
+    Two splits leave at most 16 bits free for a radius of 3, so the last step needs no limit.
+    """
+    def signed(mask: int) -> int:
+        return mask - (1 << 64) if mask >> 63 else mask
+
+    rows, masks, pairs = nodes.select("fp", "node", F.lit(0).cast("long").alias("mask")), [0], None
+    for step, limit in enumerate((most, most, None)):
+        finer = [(m, f) for m in masks for f in covering_masks(radius, m)]
+        table = nodes.sparkSession.createDataFrame([(signed(m), signed(f)) for m, f in finer], "mask long, finer long")
+        placed = rows.join(F.broadcast(table), "mask").select(F.col("finer").alias("mask"), F.col("fp").bitwiseAND(F.col("finer")).alias("value"), "fp", "node")
+        placed = placed.repartition("mask", "value").sortWithinPartitions("mask", "value")
+        found = work.keep(placed.mapInArrow(_links(radius, limit), "a long, b long, fp long, mask long"), f"links-{step}")
+        new = found.where("b IS NOT NULL").select("a", "b")
+        pairs = new if pairs is None else pairs.union(new)
+        rows, masks = found.where("b IS NULL").select("fp", F.col("a").alias("node"), "mask"), sorted({f for _, f in finer})
+        if rows.isEmpty():
+            break
+    return pairs
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3,
+                    most_together: int = MOST_TOGETHER) -> DataFrame:
     """``(id, fp, component_id)`` for each row.
 
     Rows link when their fingerprints differ in at most ``radius`` bits;
@@ -115,10 +159,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = work.keep(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     # Copies share a fingerprint; from here on each fingerprint is one node, named by its smallest id.
     nodes = work.keep(prints.groupBy("fp").agg(F.min("id").alias("node")), "nodes")
-    masks = [m - (1 << 64) if m >> 63 else m for m in covering_masks(radius)]
-    masked = nodes.where("node IS NOT NULL").select("fp", "node", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks])).alias("mask", "value"))
-    placed = masked.select(F.col("mask").cast("long"), "value", "fp", "node").repartition("mask", "value").sortWithinPartitions("mask", "value")
-    roots = components(placed.mapInArrow(_links(radius), "a long, b long"), work)
+    roots = components(_near_pairs(nodes.where("node IS NOT NULL"), radius, most_together, work), work)
     named = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
     return prints.join(named, "fp").select("id", "fp", "component_id")
 

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from gestar.llm import chat, exact_dedup, html_text, language, mixing, packing, secrets, simhash, top_k
 from gestar.llm.tokens import encoder, file_encoder
+from gestar.sources.storage import WorkTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, fp string"
 
@@ -86,6 +87,30 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most, batch", [(2, 10_000), (40, 16), (1 << 14, 10_000)])
+def test_splitting_a_full_value_loses_no_pair(spark, most, batch):
+    draw = random.Random(4)
+    roots = [draw.getrandbits(16) << 40 for _ in range(150)]  # many bits in common, so that values fill up
+    fps = sorted({r ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 3))) for r in roots for _ in range(4)})
+    nodes = spark.createDataFrame([(f - (1 << 64) if f >> 63 else f, i) for i, f in enumerate(fps)], "fp long, node long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        pairs = simhash._near_pairs(nodes, 3, most, WorkTables(spark, "test")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert all((fps[a] ^ fps[b]).bit_count() <= 3 for a, b in pairs)
+
+    def groups(edges):
+        root = list(range(len(fps)))
+        for a, b in edges:
+            old, new = root[a], root[b]
+            root = [new if r == old else r for r in root]
+        return {frozenset(i for i, r in enumerate(root) if r == x) for x in set(root)}
+
+    assert groups(pairs) == groups((i, j) for i in range(len(fps)) for j in range(i) if (fps[i] ^ fps[j]).bit_count() <= 3)
+
+
 def test_mixing_reaches_its_weights(spark):
     rows = [(i, "big" if i % 10 else "small" if i % 20 else None, i % 5 + 1, "x") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long, weight string")
