@@ -130,18 +130,20 @@ def _near_pairs(nodes: DataFrame, radius: int, most: int, work: WorkTables) -> D
     def signed(mask: int) -> int:
         return mask - (1 << 64) if mask >> 63 else mask
 
-    rows, masks, pairs = nodes.select("fp", "node", F.lit(0).cast("long").alias("mask")), [0], None
+    masks, pairs = covering_masks(radius), None
+    rows = nodes.select("fp", "node", F.explode(F.array(*[F.lit(signed(m)).cast("long") for m in masks])).alias("mask"))
     for step, limit in enumerate((most, most, None)):
-        finer = [(m, f) for m in masks for f in covering_masks(radius, m)]
-        table = nodes.sparkSession.createDataFrame([(signed(m), signed(f)) for m, f in finer], "mask long, finer long")
-        placed = rows.join(F.broadcast(table), "mask").select(F.col("finer").alias("mask"), F.col("fp").bitwiseAND(F.col("finer")).alias("value"), "fp", "node")
+        placed = rows.select("mask", F.col("fp").bitwiseAND(F.col("mask")).alias("value"), "fp", "node")
         placed = placed.repartition("mask", "value").sortWithinPartitions("mask", "value")
         found = work.keep(placed.mapInArrow(_links(radius, limit), "a long, b long, fp long, mask long"), f"links-{step}")
         new = found.where("b IS NOT NULL").select("a", "b")
         pairs = new if pairs is None else pairs.union(new)
-        rows, masks = found.where("b IS NULL").select("fp", F.col("a").alias("node"), "mask"), sorted({f for _, f in finer})
-        if rows.isEmpty():
+        full = found.where("b IS NULL").select("fp", F.col("a").alias("node"), "mask")
+        if full.isEmpty():
             break
+        finer = [(m, f) for m in masks for f in covering_masks(radius, m)]
+        table = nodes.sparkSession.createDataFrame([(signed(m), signed(f)) for m, f in finer], "mask long, finer long")
+        rows, masks = full.join(F.broadcast(table), "mask").select("fp", "node", F.col("finer").alias("mask")), sorted({f for _, f in finer})
     return pairs
 
 
