@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Callable
 
@@ -14,8 +15,9 @@ from gestar.operators.temporal import interval_join
 from gestar.rules import DEFAULT_RULES, Rules
 
 
-def condition_history(encounters: DataFrame) -> DataFrame:
-    """Every active or resolved diagnosis with a code and a non-blank date text, no time limit.
+def condition_history(encounters: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every active or resolved diagnosis with a code and a non-blank date text, no time limit,
+    with the encounter columns ``also``.
 
     ``data_diagnostico`` is the parsed date (NULL when the text is not a valid date).
     """
@@ -26,9 +28,9 @@ def condition_history(encounters: DataFrame) -> DataFrame:
         )
 
     return encounters.select(
-        F.col("paciente.id_paciente").alias("id_paciente"), F.explode(F.filter("condicoes", keep)).alias("c")
+        *also, F.col("paciente.id_paciente").alias("id_paciente"), F.explode(F.filter("condicoes", keep)).alias("c")
     ).select(
-        "id_paciente",
+        *also, "id_paciente",
         F.col("c.id").alias("cid"),
         diagnosis_date(F.col("c.data_diagnostico")).alias("data_diagnostico"),
         F.col("c.situacao").alias("situacao"),
@@ -90,6 +92,15 @@ CONDITION_FLAGS: tuple[FlagRule, ...] = (
 FLAG_NAMES = tuple(r.name for r in CONDITION_FLAGS)
 
 
+def with_totals(flags: DataFrame) -> DataFrame:
+    return flags.withColumns(
+        {
+            "diabetes_total": F.greatest("diabetes_previo", "diabetes_gestacional", "diabetes_nao_especificado"),
+            "hipertensao_total": F.greatest("hipertensao_previa", "preeclampsia", "hipertensao_nao_especificada"),
+        }
+    )
+
+
 def _lower_bound(rule: FlagRule) -> Column:
     s = F.col("data_inicio")
     if rule.lead_months:
@@ -97,6 +108,19 @@ def _lower_bound(rule: FlagRule) -> Column:
     return F.date_sub(s, rule.lead)
 
 
+def rule_tags(rules_set: Sequence[FlagRule] = CONDITION_FLAGS) -> Column:
+    """Names of the rules whose code test ``cid`` passes, as an array."""
+    return F.filter(F.array(*[F.when(r.test(F.col("cid")), F.lit(r.name)) for r in rules_set]), lambda x: x.isNotNull())
+
+
+def in_rule_window(rules_set: Sequence[FlagRule] = CONDITION_FLAGS) -> Column:
+    """Whether ``data_diagnostico`` lies in the window that the rule named ``regra`` has in a pregnancy."""
+    day, end = F.col("data_diagnostico"), F.col("fim_prevista")
+    windows = {"before": lambda r: day < end, "until": lambda r: day <= end,
+               "during": lambda r: day.between(_lower_bound(r), end)}
+    return _any(*[lambda name, r=r: (name == r.name) & windows[r.window](r) for r in rules_set])(F.col("regra"))
+
+
 def condition_flags(preg: DataFrame, conditions: DataFrame, rules_set: tuple[FlagRule, ...] = CONDITION_FLAGS) -> DataFrame:
     """Eleven 0/1 flags per pregnancy plus ``diabetes_total`` and ``hipertensao_total``.
 
@@ -105,10 +129,7 @@ def condition_flags(preg: DataFrame, conditions: DataFrame, rules_set: tuple[Fla
     windowed rules each distinct (patient, rule, day) is kept and range-joined.
     """
     dated = conditions.where(F.col("id_paciente").isNotNull() & F.col("data_diagnostico").isNotNull())
-    tags = F.filter(
-        F.array(*[F.when(r.test(F.col("cid")), F.lit(r.name)) for r in rules_set]), lambda x: x.isNotNull()
-    )
-    tagged = dated.select("id_paciente", "data_diagnostico", F.explode(tags).alias("regra"))
+    tagged = dated.select("id_paciente", "data_diagnostico", F.explode(rule_tags(rules_set)).alias("regra"))
     open_rules = [r.name for r in rules_set if r.window in ("before", "until")]
     windowed = [r for r in rules_set if r.window == "during"]
 
@@ -140,12 +161,7 @@ def condition_flags(preg: DataFrame, conditions: DataFrame, rules_set: tuple[Fla
     out = preg.select(*K).join(flags, K, "left").select(
         *K, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in FLAG_NAMES]
     )
-    return out.withColumns(
-        {
-            "diabetes_total": F.greatest("diabetes_previo", "diabetes_gestacional", "diabetes_nao_especificado"),
-            "hipertensao_total": F.greatest("hipertensao_previa", "preeclampsia", "hipertensao_nao_especificada"),
-        }
-    )
+    return with_totals(out)
 
 
 def risk_categories(preg: DataFrame, encounters: DataFrame, risk_codes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -85,18 +85,18 @@ def patient_age(patients: DataFrame, dates: Sequence[date]) -> DataFrame:
 # ---------------------------------------------------------------- events
 
 
-def start_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Dated active pregnancy-code diagnoses, one row each."""
+def start_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()) -> DataFrame:
+    """Dated active pregnancy-code diagnoses, one row each, with the encounter columns ``also``."""
     return (
         encounters.where(F.col("paciente.id_paciente").isNotNull())
         .select(
-            "id_hci",
+            "id_hci", *also,
             F.col("paciente.id_paciente").alias("id_paciente"),
             F.col("paciente_cpf").alias("cpf"),
             F.explode(F.filter("condicoes", lambda c: is_start_condition(c, rules))).alias("c"),
         )
         .select(
-            "id_hci", "id_paciente", "cpf",
+            "id_hci", *also, "id_paciente", "cpf",
             F.col("c.id").alias("cid"),
             diagnosis_date(F.col("c.data_diagnostico")).alias("data_evento"),
         )
@@ -175,8 +175,9 @@ def pregnancy_starts(
     return _starts_from_days(_sessionize_days(days, rules))
 
 
-def outcome_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Dated outcome diagnoses (codes compared as text in the outcome range), any status."""
+def outcome_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()) -> DataFrame:
+    """Dated outcome diagnoses (codes compared as text in the outcome range), any status, with
+    the encounter columns ``also``."""
     lo, hi = rules.outcome_range
     tipo = reduce(
         lambda acc, t: acc.when((F.col("cid") >= t[0]) & (F.col("cid") <= t[1]), F.lit(t[2])),
@@ -187,11 +188,11 @@ def outcome_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return (
         encounters.where(F.col("paciente.id_paciente").isNotNull())
         .select(
-            F.col("paciente.id_paciente").alias("id_paciente"),
+            *also, F.col("paciente.id_paciente").alias("id_paciente"),
             F.explode(F.filter("condicoes", lambda c: (c["id"] >= lo) & (c["id"] <= hi))).alias("c"),
         )
         .select(
-            "id_paciente",
+            *also, "id_paciente",
             diagnosis_date(F.col("c.data_diagnostico")).alias("data_desfecho"),
             F.col("c.id").alias("cid"),
         )

@@ -623,6 +623,13 @@ def research_extract(spark: SparkSession, location: str) -> DataFrame:
     return R.read_research_extract(spark, stored)
 
 
+def timeline_as_known(spark: SparkSession, location: str) -> DataFrame:
+    """Ongoing pregnancies and their conditions on each date, from what had been recorded by then."""
+    from gestar.operators.as_known import timeline_as_known as run
+
+    return run(read_source(spark, "episodio_assistencial", location), read_source(spark, "paciente", location), default_dates())
+
+
 def _encounter_files(spark: SparkSession, location: str) -> tuple[str, str | None]:
     """A stream reads folders: that of the part files, or that of the single file, by its name."""
     from gestar.sources.readers import table_path
