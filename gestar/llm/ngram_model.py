@@ -11,11 +11,15 @@ which adds up what all blocks counted and answers each of them. Histories get
 their backoff weights the same way. Questions and answers are tables in the
 shared folder, partitioned by key range, so lost tasks can be run again, and a
 frequent word or pair costs one entry in each block.
+
+What the blocks of a corpus say adds up to its model. ``train_model`` stores
+those sums by level and key range; ``score_with_model`` lets the blocks of other
+texts ask the same questions of the stored tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +28,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gestar.sources.storage import WorkTables
@@ -39,6 +43,9 @@ NO_ID = np.iinfo(np.int64).min
 
 MESSAGE = "block long, bucket long, level int, kind string, a binary, b binary, c binary, d binary"
 FIELDS = [f.split()[0] for f in MESSAGE.split(", ")]
+#: Block number of what a stored model says.
+STORED = -1
+SCORES = "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -243,12 +250,12 @@ def _answer_counts(messages: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _ask_weights(level: int, buckets: int, model: Model):
+def _ask_weights(level: int, buckets: int, model: Model, learn: bool = True):
     def each(messages: pd.DataFrame) -> pd.DataFrame:
         block = Block(messages)
         _, place, _ = block.grams(level)
         count, speaks = block.counts(level)
-        count = count * speaks
+        count = count * (speaks & learn)
         keys, _, which = different(block.histories(level)[place])
         shorter = np.where(count > 0, block.probabilities(level - 1, model)[place], 0)
         sums = [np.bincount(which, x, len(keys)) for x in (count, model.kept(level, count), shorter)]
@@ -269,6 +276,17 @@ def _answer_weights(messages: pd.DataFrame) -> pd.DataFrame:
                                    b=[squeeze(x) for x in np.split(backoff[which], cuts)], c=None, d=None)
 
 
+def _merged(messages: pd.DataFrame) -> pd.DataFrame:
+    """The sums of all blocks for one key range, as a single message; keys that training lacks are left out."""
+    keys, _, which = different(np.concatenate([np.cumsum(spread(x, np.uint64), dtype=np.uint64) for x in messages.a]))
+    first = messages.iloc[0]
+    columns = [(c, t) for c, t in (("b", np.int64), ("c", np.float64), ("d", np.float64)) if first[c] is not None]
+    sums = [np.bincount(which, np.concatenate([spread(x, t) for x in messages[c]]), len(keys)).astype(t) for c, t in columns]
+    seen = sums[0] > 0
+    row = [STORED, first.bucket, first.level, first.kind, squeeze(np.diff(keys[seen], prepend=np.uint64(0))), *[squeeze(x[seen]) for x in sums]]
+    return pd.DataFrame([row + [None] * (len(FIELDS) - len(row))], columns=FIELDS)
+
+
 def _score(order: int, model: Model):
     def each(messages: pd.DataFrame) -> pd.DataFrame:
         block = Block(messages)
@@ -283,6 +301,44 @@ def _score(order: int, model: Model):
     return each
 
 
+def _coded(work: WorkTables, docs: DataFrame, id_: Column, text_col: str, train: Column) -> DataFrame:
+    rows = docs.select(id_.cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
+    return work.keep(rows.mapInArrow(_code, MESSAGE), "texts")
+
+
+def _answered(work: WorkTables, texts: DataFrame, order: int, buckets: int, stored: Callable[[str], DataFrame] | None = None,
+              save: Callable[[DataFrame, str], None] | None = None) -> tuple[Model, GroupedData]:
+    """The model, and the blocks of ``texts`` with the answers to all their questions.
+
+    The model is that of the training texts among ``texts``, or the ``stored`` one whose tables are
+    given by name. ``save`` gets the questions that add up to each table of a model, the n-grams last.
+    """
+    def known_too(asked: DataFrame, name: str) -> DataFrame:
+        return asked.unionByName(stored(name)) if stored else asked
+
+    grams = texts.mapInArrow(_ask_counts(order, buckets), MESSAGE)
+    answers = [work.keep(known_too(grams, "grams").groupBy("level", "bucket").applyInPandas(_answer_counts, f"{MESSAGE}, stats array<long>"), "counts")]
+    sums = answers[0].where("stats IS NOT NULL").groupBy("level").agg(*[F.sum(F.col("stats")[i]).alias(str(i)) for i in range(DISCOUNTED + 4)])
+    model = Model({level: [0] * (DISCOUNTED + 4) for level in range(1, order + 1)} | {r[0]: list(r[1:]) for r in sums.collect()})
+    answers[0] = answers[0].drop("stats")
+
+    def blocks() -> GroupedData:
+        known = texts
+        for answer in answers:
+            known = known.union(answer.where(F.col("block") != STORED) if stored else answer)
+        return known.groupBy("block")
+
+    for level in range(2, order + 1):
+        asked = blocks().applyInPandas(_ask_weights(level, buckets, model, learn=not stored), MESSAGE)
+        if save:
+            save(asked, f"histories-{level}")
+        if not save or level < order:
+            answers.append(work.keep(known_too(asked, f"histories-{level}").groupBy("bucket").applyInPandas(_answer_weights, MESSAGE), f"weights-{level}"))
+    if save:
+        save(grams, "grams")
+    return model, blocks()
+
+
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
     """``id``, ``train``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for each row.
 
@@ -294,26 +350,40 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     text at all both are 0. ``docs`` should be read from files.
     """
     work = WorkTables(docs.sparkSession, "ngram-model")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    texts = work.keep(rows.mapInArrow(_code, MESSAGE), "texts")
-    buckets = max(1, texts.count())
+    texts = _coded(work, docs, F.col(id_col), text_col, train)
+    model, blocks = _answered(work, texts, order, max(1, texts.count()))
+    return blocks.applyInPandas(_score(order, model), SCORES)
 
-    asked = texts.mapInArrow(_ask_counts(order, buckets), MESSAGE)
-    answers = [work.keep(asked.groupBy("level", "bucket").applyInPandas(_answer_counts, f"{MESSAGE}, stats array<long>"), "counts")]
-    sums = answers[0].where("stats IS NOT NULL").groupBy("level").agg(*[F.sum(F.col("stats")[i]).alias(str(i)) for i in range(DISCOUNTED + 4)])
-    model = Model({level: [0] * (DISCOUNTED + 4) for level in range(1, order + 1)} | {r[0]: list(r[1:]) for r in sums.collect()})
-    answers[0] = answers[0].drop("stats")
 
-    def blocks() -> DataFrame:
-        known = texts
-        for answer in answers:
-            known = known.union(answer)
-        return known.groupBy("block")
+def train_model(docs: DataFrame, location: str, text_col: str = "text", order: int = 3) -> None:
+    """Store the model of all texts in ``location``, which must not hold one yet.
 
-    for level in range(2, order + 1):
-        asked = blocks().applyInPandas(_ask_weights(level, buckets, model), MESSAGE)
-        answers.append(work.keep(asked.groupBy("bucket").applyInPandas(_answer_weights, MESSAGE), f"weights-{level}"))
-    return blocks().applyInPandas(_score(order, model), "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    Table ``grams`` has the counts of the n-grams of each level, and ``histories-2`` to
+    ``histories-<order>`` have what the backoff weights are made of, one row for each key range.
+    ``grams`` is written last: a location without it holds no finished model.
+    """
+    work = WorkTables(docs.sparkSession, "ngram-training")
+    texts = _coded(work, docs, F.lit(None), text_col, F.lit(True))
+
+    def save(asked: DataFrame, name: str) -> None:
+        asked.groupBy("level", "bucket").applyInPandas(_merged, MESSAGE).write.option("compression", "zstd").parquet(f"{location}/{name}")
+
+    _answered(work, texts, order, max(1, texts.count()), save=save)
+    work.close()
+
+
+def score_with_model(docs: DataFrame, location: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The columns of ``score_texts`` but ``train``, for texts that a stored model has not seen."""
+    spark = docs.sparkSession
+    work = WorkTables(spark, "ngram-scores")
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(MESSAGE).parquet(f"{location}/{name}")
+
+    order, buckets = stored("grams").agg(F.max("level"), F.max("bucket") + 1).first()
+    texts = _coded(work, docs, F.col(id_col), text_col, F.lit(False))
+    model, blocks = _answered(work, texts, order or 1, buckets or 1, stored)
+    return blocks.applyInPandas(_score(order or 1, model), SCORES).drop("train")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

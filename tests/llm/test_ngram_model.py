@@ -2,13 +2,14 @@
 
 import math
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gestar.llm.ngram_model import DISCOUNTED, discounts, score_texts
+from gestar.llm.ngram_model import DISCOUNTED, discounts, score_texts, score_with_model, train_model
 
 TEXTS = ["the cat sat on the mat", "The cat  ate", "", None, "the\tdog sat\non the cat", "a " * 40, "the cat sat on a mat the end", "Ünder the cat", " the dog ",
          "new words only here", "the cat sat on the mat"]
@@ -68,3 +69,26 @@ def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert [(r.id, r.score, r.n_known) for r in score_texts(docs, F.lit(False)).orderBy("id").collect()] == [(None, 0, 0), (1, 0, 0)]
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("order", [1, 3])
+def test_stored_model_scores_other_texts(spark, order):
+    """A model stored from some texts gives the others the scores that one run over all of them gives."""
+    train = [i % 4 != 3 for i in range(len(TEXTS))]
+    want, _, tokens, counts = brute_force(TEXTS, train, order)
+    docs = spark.createDataFrame([(i, t, u) for i, (t, u) in enumerate(zip(TEXTS, train))], "doc_id long, text string, used boolean").repartition(3)
+    where = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/model"
+    train_model(docs.where("used"), where, order=order)
+    for others in (docs.where("NOT used"), docs.repartition(5)):
+        got = {r.id: r for r in score_with_model(others, where).collect()}
+        assert len(got) == others.count()
+        for i, r in got.items():
+            assert r.score == pytest.approx(want[i], abs=1e-9)
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[i]), sum((w,) in counts for w in tokens[i]), sum(counts.values()))
+
+
+def test_stored_model_of_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
+    where = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/model"
+    train_model(docs.limit(0), where)
+    assert [(r.id, r.score, r.n_known) for r in score_with_model(docs, where).orderBy("id").collect()] == [(None, 0, 0), (1, 0, 0)]
