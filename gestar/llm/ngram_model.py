@@ -322,21 +322,22 @@ def _answered(work: WorkTables, texts: DataFrame, order: int, buckets: int, stor
     model = Model({level: [0] * (DISCOUNTED + 4) for level in range(1, order + 1)} | {r[0]: list(r[1:]) for r in sums.collect()})
     answers[0] = answers[0].drop("stats")
 
-    def blocks() -> GroupedData:
+    def blocks(level: int) -> GroupedData:
+        """With what is known of n-grams up to ``level``."""
         known = texts
         for answer in answers:
-            known = known.union(answer.where(F.col("block") != STORED) if stored else answer)
+            known = known.union(answer.where((F.col("block") != STORED) & (F.col("level") <= level)))
         return known.groupBy("block")
 
     for level in range(2, order + 1):
-        asked = blocks().applyInPandas(_ask_weights(level, buckets, model, learn=not stored), MESSAGE)
+        asked = blocks(level).applyInPandas(_ask_weights(level, buckets, model, learn=not stored), MESSAGE)
         if save:
             save(asked, f"histories-{level}")
         if not save or level < order:
             answers.append(work.keep(known_too(asked, f"histories-{level}").groupBy("bucket").applyInPandas(_answer_weights, MESSAGE), f"weights-{level}"))
     if save:
         save(grams, "grams")
-    return model, blocks()
+    return model, blocks(order)
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
