@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gestar.functions import yes_no
 from gestar.operators.features import K
-from gestar.operators.temporal import asc, desc, interval_join, top_per_group
+from gestar.operators.temporal import asc, day_join, desc, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
 
@@ -68,7 +68,7 @@ def bp_device_dispensing(preg: DataFrame, profile: DataFrame, stock: DataFrame,
         .groupBy("cpf", "dia").agg(F.count(F.lit(1)).alias("n"))
     )
     p = _cpf_of(preg, profile).where(F.col("cpf").isNotNull() & (F.col("cpf") != ""))
-    j = interval_join(p, daily, "cpf", F.col("data_inicio"), F.col("fim_janela"), "dia", rules.bucket_days)
+    j = day_join(p, daily, "cpf", F.col("data_inicio"), F.col("fim_janela"), "dia")
     agg = j.groupBy(*K).agg(F.min("dia").alias("primeira"), F.sum("n").alias("n"))
     out = preg.select(*K).join(agg, K, "left")
     return out.select(

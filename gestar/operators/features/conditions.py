@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gestar.functions import diagnosis_date, join_sorted_distinct
 from gestar.operators.features import K
-from gestar.operators.temporal import interval_join
+from gestar.operators.temporal import day_join
 from gestar.rules import DEFAULT_RULES, Rules
 
 
@@ -147,7 +147,7 @@ def condition_flags(preg: DataFrame, conditions: DataFrame, rules_set: tuple[Fla
 
     days = tagged.where(F.col("regra").isin([r.name for r in windowed])).distinct()
     widest = F.least(*[_lower_bound(r) for r in windowed]) if len(windowed) > 1 else _lower_bound(windowed[0])
-    joined = interval_join(p, days, "id_paciente", widest, F.col("fim_prevista"), "data_diagnostico")
+    joined = day_join(p, days, "id_paciente", widest, F.col("fim_prevista"), "data_diagnostico")
     in_window = None
     for r in windowed:
         cond = (F.col("regra") == r.name) & (F.col("data_diagnostico") >= _lower_bound(r))
@@ -176,8 +176,7 @@ def risk_categories(preg: DataFrame, encounters: DataFrame, risk_codes: DataFram
         .distinct()
     )
     p = preg.select(*K, "id_paciente", "data_inicio", "fim_janela")
-    matched = interval_join(p, codes, "id_paciente", F.col("data_inicio"), F.col("fim_janela"), "entrada_data",
-                            rules.bucket_days)
+    matched = day_join(p, codes, "id_paciente", F.col("data_inicio"), F.col("fim_janela"), "entrada_data")
     per_code = matched.select(*K, "cid").distinct().join(risk_codes, "cid", "inner")
     return per_code.groupBy(*K).agg(
         join_sorted_distinct(F.collect_set("categoria")).alias("categorias_risco"),
@@ -187,17 +186,21 @@ def risk_categories(preg: DataFrame, encounters: DataFrame, risk_codes: DataFram
     )
 
 
-def category_flags(preg: DataFrame, categories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Renal, twin and autoimmune flags from the upper-cased category list (default 0)."""
-    j = preg.select(*K).join(categories.select(*K, "categorias_risco"), K, "left")
+def with_category_flags(pregnancies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the flags of ``category_flags`` to rows that hold ``categorias_risco``."""
     up = F.upper(F.col("categorias_risco"))
 
     def flag(word: str) -> Column:
         return F.coalesce(up.contains(word).cast("long"), F.lit(0))
 
-    return j.select(
-        *K,
-        flag(rules.renal_category).alias("doenca_renal_cat"),
-        flag(rules.twin_category).alias("gemelar_cat"),
-        flag(rules.autoimmune_category).alias("doenca_autoimune_cat"),
-    )
+    return pregnancies.withColumns({
+        "doenca_renal_cat": flag(rules.renal_category),
+        "gemelar_cat": flag(rules.twin_category),
+        "doenca_autoimune_cat": flag(rules.autoimmune_category),
+    })
+
+
+def category_flags(preg: DataFrame, categories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Renal, twin and autoimmune flags from the upper-cased category list (default 0)."""
+    j = preg.select(*K).join(categories.select(*K, "categorias_risco"), K, "left")
+    return with_category_flags(j, rules).drop("categorias_risco")

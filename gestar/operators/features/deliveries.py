@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gestar.operators.features import K
-from gestar.operators.temporal import interval_join
+from gestar.operators.temporal import day_join
 from gestar.rules import DEFAULT_RULES, Rules
 
 # Code tests of delivery records (whole-word code ranges and prefixes).
@@ -43,17 +43,19 @@ def nearest_delivery(preg: DataFrame, deliveries: DataFrame, rules: Rules = DEFA
     """The delivery record in [start, END_DUE+15] nearest ``data_fim_efetiva``; with no
     effective end, or on ties, the earlier date, then the smallest ``id_hci``, then code."""
     p = preg.select(*K, "id_paciente", "data_inicio", "data_fim_efetiva", "fim_prevista")
-    d = deliveries.where(F.col("id_paciente").isNotNull())
-    j = interval_join(p, d, "id_paciente", F.col("data_inicio"),
-                      F.date_add("fim_prevista", rules.delivery_tolerance_days), "data_parto", rules.bucket_days)
+    # The distance depends on the day alone, so each day keeps one record before the join.
+    d = deliveries.where(F.col("id_paciente").isNotNull() & F.col("data_parto").isNotNull()).groupBy(
+        "id_paciente", "data_parto").agg(F.min(F.struct(
+            "id_hci", "cid", "tipo_parto", "estabelecimento", "motivo", "desfecho")).alias("registro"))
+    j = day_join(p, d, "id_paciente", F.col("data_inicio"),
+                 F.date_add("fim_prevista", rules.delivery_tolerance_days), "data_parto")
     dist = F.abs(F.datediff("data_parto", "data_fim_efetiva"))
     best = j.groupBy(*K).agg(
-        F.min(F.struct(dist.alias("dist"), "data_parto", "id_hci", "cid", "tipo_parto", "estabelecimento",
-                       "motivo", "desfecho")).alias("b")
+        F.min(F.struct(dist.alias("dist"), "data_parto", "registro")).alias("b")
     )
     return best.select(
-        *K, F.col("b.data_parto").alias("data_parto"), F.col("b.tipo_parto").alias("tipo_parto"),
-        F.col("b.estabelecimento").alias("estabelecimento_parto"),
-        F.col("b.motivo").alias("motivo_atencimento_parto"),
-        F.col("b.desfecho").alias("desfecho_atendimento_parto"),
+        *K, F.col("b.data_parto").alias("data_parto"), F.col("b.registro.tipo_parto").alias("tipo_parto"),
+        F.col("b.registro.estabelecimento").alias("estabelecimento_parto"),
+        F.col("b.registro.motivo").alias("motivo_atencimento_parto"),
+        F.col("b.registro.desfecho").alias("desfecho_atendimento_parto"),
     )

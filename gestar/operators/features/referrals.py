@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gestar.functions import join_sorted_distinct
 from gestar.operators.features import K
-from gestar.operators.temporal import asc, interval_join, sequence_number, top_per_group
+from gestar.operators.temporal import asc, day_join, interval_join, sequence_number, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources.schemas import REFERRAL_FIELDS
 
@@ -39,8 +39,8 @@ def _earliest_per_day(referrals: DataFrame, when: str, code: str) -> DataFrame:
     )
 
 
-def _first_referral(p: DataFrame, daily: DataFrame, end: Column, rules: Rules) -> DataFrame:
-    j = interval_join(p, daily, "id_paciente", F.col("data_inicio"), end, "dia", rules.bucket_days)
+def _first_referral(p: DataFrame, daily: DataFrame, end: Column) -> DataFrame:
+    j = day_join(p, daily, "id_paciente", F.col("data_inicio"), end, "dia")
     best = j.groupBy(*K).agg(F.min("b").alias("b"))
     return best.select(*K, F.col("b.d").alias("data_encaminhamento"), F.col("b.c").alias("cid_encaminhamento"),
                        F.col("b.h").alias("houve_encaminhamento"))
@@ -55,7 +55,7 @@ def htn_referral_sisreg(preg: DataFrame, profile: DataFrame, referrals: DataFram
         & hypertension_code(F.col("sisreg_primeira_cid"), rules)
     )
     daily = _earliest_per_day(r, "sisreg_primeira_data_solicitacao", "sisreg_primeira_cid")
-    return _first_referral(p, daily, F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot")), rules)
+    return _first_referral(p, daily, F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot")))
 
 
 def htn_referral_ser(preg: DataFrame, profile: DataFrame, referrals: DataFrame, as_of: Column | None = None,
@@ -67,7 +67,7 @@ def htn_referral_ser(preg: DataFrame, profile: DataFrame, referrals: DataFrame,
     r = referrals.where(hypertension_code(F.col("ser_descricao_cid"), rules))
     daily = _earliest_per_day(r, "ser_data_agendamento", "ser_cid")
     end = F.coalesce(F.col("data_fim_efetiva"), as_of if as_of is not None else F.col("data_snapshot"))
-    return _first_referral(p, daily, end, rules)
+    return _first_referral(p, daily, end)
 
 
 def htn_referral_summary(sisreg: DataFrame, ser: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``visit_aggregates`` reads the visits once and computes, per pregnancy,
 everything the recency, supplement, blood-pressure, drug, aspirin and BMI
-features need; the public operators are projections of it.
+features need; the public operators are projections of it, and
+``visit_features`` gives all of their columns from one join.
 """
 
 from __future__ import annotations
@@ -82,35 +83,41 @@ def visit_aggregates(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return visits.groupBy(*K).agg(*aggs)
 
 
-def visit_recency(preg: DataFrame, agg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Visit count (0 without visits), days since the last visit, and 'sim' at >= 30 days."""
-    j = preg.select(*K).join(agg, K, "left")
+def _recency(rules: Rules) -> list[Column]:
     days = F.datediff("data_snapshot", "ultima_consulta").cast("long")
-    return j.select(
-        *K,
+    return [
         F.coalesce(F.col("n_consultas"), F.lit(0)).cast("long").alias("total_consultas_prenatal"),
         days.alias("dias_desde_ultima_consulta"),
         yes_no(days >= rules.recency_days).alias("mais_de_30_sem_atd"),
-    )
+    ]
+
+
+def visit_recency(preg: DataFrame, agg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Visit count (0 without visits), days since the last visit, and 'sim' at >= 30 days."""
+    return preg.select(*K).join(agg, K, "left").select(*K, *_recency(rules))
+
+
+def _supplements() -> list[Column]:
+    return [yes_no(F.col("folico")).alias("prescricao_acido_folico"),
+            yes_no(F.col("calcio")).alias("prescricao_carbonato_calcio")]
 
 
 def supplement_flags(preg: DataFrame, agg: DataFrame) -> DataFrame:
     """Folic acid and calcium prescribed at any visit ('sim'/'não')."""
-    j = preg.select(*K).join(agg, K, "left")
-    return j.select(
-        *K, yes_no(F.col("folico")).alias("prescricao_acido_folico"),
-        yes_no(F.col("calcio")).alias("prescricao_carbonato_calcio"),
-    )
+    return preg.select(*K).join(agg, K, "left").select(*K, *_supplements())
 
 
-def peak_bp(agg: DataFrame) -> DataFrame:
-    """Highest complete reading: systolic, then diastolic, then the later date."""
-    return agg.where(F.col("pico").isNotNull()).select(
-        *K,
+def _peak() -> list[Column]:
+    return [
         F.col("pico.pressao_sistolica").alias("maior_pa_sistolica"),
         F.col("pico.pressao_diastolica").alias("maior_pa_diastolica"),
         F.col("pico.data_consulta").alias("data_maior_pa"),
-    )
+    ]
+
+
+def peak_bp(agg: DataFrame) -> DataFrame:
+    """Highest complete reading: systolic, then diastolic, then the later date."""
+    return agg.where(F.col("pico").isNotNull()).select(*K, *_peak())
 
 
 def _percent(part: Column, whole: Column, digits: int) -> Column:
@@ -121,75 +128,97 @@ def _percent(part: Column, whole: Column, digits: int) -> Column:
     )
 
 
-def bp_control(agg: DataFrame) -> DataFrame:
-    """Raised count, any severe, total readings and percent controlled (1 decimal)."""
-    return agg.where(F.col("n_medicoes") > 0).select(
-        *K,
-        F.col("n_alteradas").cast("long").alias("qtd_pas_alteradas"),
+def _control() -> list[Column]:
+    measured = F.col("n_medicoes") > 0
+    return [
+        F.when(measured, F.col("n_alteradas")).cast("long").alias("qtd_pas_alteradas"),
         F.col("grave").cast("long").alias("teve_pa_grave"),
-        F.col("n_medicoes").cast("long").alias("total_medicoes_pa"),
+        F.when(measured, F.col("n_medicoes")).cast("long").alias("total_medicoes_pa"),
         _percent(F.col("n_controladas"), F.col("n_medicoes"), 1).alias("percentual_pa_controlada"),
-    )
+    ]
 
 
-def last_bp(agg: DataFrame) -> DataFrame:
-    """The complete reading with the highest visit number, and whether it was controlled."""
-    return agg.where(F.col("ultima").isNotNull()).select(
-        *K,
+def bp_control(agg: DataFrame) -> DataFrame:
+    """Raised count, any severe, total readings and percent controlled (1 decimal)."""
+    return agg.where(F.col("n_medicoes") > 0).select(*K, *_control())
+
+
+def _last() -> list[Column]:
+    return [
         F.col("ultima.pressao_sistolica").alias("ultima_pa_sistolica"),
         F.col("ultima.pressao_diastolica").alias("ultima_pa_diastolica"),
         F.col("ultima.data_consulta").alias("data_ultima_pa"),
         F.col("ultima.controlada").alias("ultima_pa_controlada"),
-    )
+    ]
 
 
-def antihypertensive_flags(agg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One 0/1 flag per antihypertensive (upper-case substring of the prescriptions) and any."""
+def last_bp(agg: DataFrame) -> DataFrame:
+    """The complete reading with the highest visit number, and whether it was controlled."""
+    return agg.where(F.col("ultima").isNotNull()).select(*K, *_last())
+
+
+def _drug_flags(rules: Rules) -> list[Column]:
     drugs = rules.safe_antihypertensives + rules.contraindicated_antihypertensives
-    flags = [F.coalesce(F.col(_drug_flag_name(d)), F.lit(0)).cast("long").alias(_drug_flag_name(d)) for d in drugs]
-    return agg.select(*K, *flags).withColumn(
-        "tem_anti_hipertensivo", F.greatest(*[F.col(_drug_flag_name(d)) for d in drugs])
-    )
+    flags = [F.coalesce(F.col(_drug_flag_name(d)), F.lit(0)).cast("long") for d in drugs]
+    return [*[f.alias(_drug_flag_name(d)) for f, d in zip(flags, drugs)],
+            F.greatest(*flags).alias("tem_anti_hipertensivo")]
 
 
-def antihypertensive_safety(flags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Safe and contraindicated classes, and the first flagged drug of each class."""
+def antihypertensive_flags(agg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One 0/1 flag per antihypertensive (upper-case substring of the prescriptions) and any."""
+    return agg.select(*K, *_drug_flags(rules))
 
+
+def _safety(rules: Rules) -> list[Column]:
     def first(names: tuple[str, ...]) -> Column:
         expr = F.when(F.col(_drug_flag_name(names[0])) == 1, F.lit(names[0]))
         for n in names[1:]:
             expr = expr.when(F.col(_drug_flag_name(n)) == 1, F.lit(n))
         return expr
 
+    def any_of(names: tuple[str, ...]) -> Column:
+        return F.greatest(*[F.col(_drug_flag_name(d)) for d in names])
+
     safe, bad = rules.safe_antihypertensives, rules.contraindicated_antihypertensives
-    return flags.select(
-        *K,
-        F.greatest(*[F.col(_drug_flag_name(d)) for d in safe]).alias("tem_anti_hipertensivo_seguro"),
-        F.greatest(*[F.col(_drug_flag_name(d)) for d in bad]).alias("tem_anti_hipertensivo_contraindicado"),
+    return [
+        any_of(safe).alias("tem_anti_hipertensivo_seguro"),
+        any_of(bad).alias("tem_anti_hipertensivo_contraindicado"),
         first(safe).alias("anti_hipertensivos_seguros"),
         first(bad).alias("anti_hipertensivos_contraindicados"),
-    )
+    ]
+
+
+def antihypertensive_safety(flags: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Safe and contraindicated classes, and the first flagged drug of each class."""
+    return flags.select(*K, *_safety(rules))
+
+
+def _antidiabetics() -> list[Column]:
+    return [F.col("antidiab").cast("long").alias("tem_antidiabetico"),
+            join_sorted_distinct(F.coalesce(F.col("antidiab_lista"), F.array())).alias("antidiabeticos_lista")]
 
 
 def antidiabetics(preg: DataFrame, agg: DataFrame) -> DataFrame:
     """Any antidiabetic (NULL when no visit has prescriptions) and the sorted distinct first
     matches per visit."""
-    j = preg.select(*K).join(agg, K, "left")
-    return j.select(
-        *K,
-        F.col("antidiab").cast("long").alias("tem_antidiabetico"),
-        join_sorted_distinct(F.coalesce(F.col("antidiab_lista"), F.array())).alias("antidiabeticos_lista"),
-    )
+    return preg.select(*K).join(agg, K, "left").select(*K, *_antidiabetics())
 
 
-def aspirin_prescriptions(agg: DataFrame) -> DataFrame:
-    """Aspirin prescribed at any visit, with the first and last such visit."""
-    return agg.select(
-        *K,
+def _aspirin() -> list[Column]:
+    return [
         F.coalesce(F.col("aas"), F.lit(0)).cast("long").alias("tem_prescricao_aas"),
         F.col("aas_primeira").alias("data_primeira_prescricao_aas"),
         F.col("aas_ultima").alias("data_ultima_prescricao_aas"),
-    )
+    ]
+
+
+def aspirin_prescriptions(agg: DataFrame) -> DataFrame:
+    """Aspirin prescribed at any visit, with the first and last such visit."""
+    return agg.select(*K, *_aspirin())
+
+
+def _obesity() -> list[Column]:
+    return [F.col("imc_inicio"), F.coalesce((F.col("imc_inicio") >= 30).cast("long"), F.lit(0)).alias("obesidade")]
 
 
 def obesity(preg: DataFrame, current: DataFrame) -> DataFrame:
@@ -198,8 +227,20 @@ def obesity(preg: DataFrame, current: DataFrame) -> DataFrame:
     ``current`` holds (data_snapshot, id_gestacao, imc_inicio) visit rows.
     """
     best = current.groupBy(*K).agg(F.max("imc_inicio").alias("imc_inicio"))
-    j = preg.select(*K).join(best, K, "left")
-    return j.select(
-        *K, "imc_inicio",
-        F.coalesce((F.col("imc_inicio") >= 30).cast("long"), F.lit(0)).alias("obesidade"),
+    return preg.select(*K).join(best, K, "left").select(*K, *_obesity())
+
+
+def visit_features(preg: DataFrame, agg: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``preg`` with the columns of all operators above, as left joins of their results would give them.
+
+    What a pregnancy without visits has as NULL is worked out before the join, what it has as a
+    default after it."""
+    visited = agg.select(
+        *K, *_peak(), *_control(), *_last(), *_drug_flags(rules), *_aspirin(), F.col("imc_max").alias("imc_inicio"),
+        "n_consultas", "ultima_consulta", "folico", "calcio", "antidiab", "antidiab_lista",
     )
+    visited = visited.select("*", *_safety(rules))
+    raw = ["n_consultas", "ultima_consulta", "folico", "calcio", "antidiab", "antidiab_lista", "imc_inicio"]
+    ready = [c for c in visited.columns if c not in K + raw]
+    return preg.join(visited, K, "left").select(
+        *preg.columns, *ready, *_recency(rules), *_supplements(), *_antidiabetics(), *_obesity())

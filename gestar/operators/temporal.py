@@ -7,6 +7,9 @@
   is split into fixed-width date buckets, so a key that holds a large share of
   the rows (a placeholder patient, say) spreads over many join keys instead of
   landing in one task; the exact range test runs after the equi-join.
+* ``day_join`` is the same join for a range side whose other side holds few rows per
+  key and day. A key then has no more rows than its history has days, so
+  the range is a plain condition and no row is copied.
 * ``sequence_number`` numbers rows per group by date without sorting a whole
   group in one task: it counts rows per (group, date), runs a window over the
   (bounded) distinct dates, and numbers rows only within one date.
@@ -110,6 +113,24 @@ def interval_join(
     return joined.select(*cols, *[F.col(f"_r.{c}") for c in right_only])
 
 
+def day_join(left: DataFrame, right: DataFrame, key: str, lo: Column, hi: Column, right_date: str,
+             how: str = "inner") -> DataFrame:
+    """``interval_join`` for a ``right`` that has been reduced to a few rows per ``key`` and day.
+
+    Both sides meet on ``key`` alone. The result stays partitioned by it, so steps that group by
+    the key and more columns need no further shuffle. With ``how="left"`` a left row without a
+    match is kept once.
+    """
+    shared = [c for c in right.columns if c in left.columns and c != key]
+    if shared:
+        raise ValueError(f"day_join: columns {shared} exist on both sides")
+    l = left.withColumn("_lo", lo).withColumn("_hi", hi).alias("_l")
+    day = F.col(f"_r.{right_date}")
+    cond = (F.col(f"_l.{key}") == F.col(f"_r.{key}")) & (day >= F.col("_l._lo")) & (day <= F.col("_l._hi"))
+    return l.join(right.alias("_r"), cond, how).select(
+        *[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns if c != key])
+
+
 def first_match(joined: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str],
                 present: str, name: str = "m") -> DataFrame:
     """Collapse a left ``interval_join`` to one row per ``keys``: ``name`` is the smallest

@@ -1,11 +1,10 @@
 """Stage three: the 114-column timeline of each ongoing pregnancy per snapshot date.
 
-``Features`` builds every feature frame once from the cohort, the visits and
-the side tables; the timeline is a chain of left joins on
+``Features`` builds every feature frame from the cohort, the visits and the
+side tables; the timeline is a chain of left joins on
 (data_snapshot, id_gestacao) over frames that are each one row per
-pregnancy. All feature frames are aggregated on that key, so the joins meet
-co-partitioned inputs, and identical sub-plans (the fused visit aggregate,
-the patient profile) are computed once and reused by Spark.
+pregnancy. Every join of a stage keeps a sort buffer in each running task, so
+related features are joined and stored first, a few at a time.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ from gestar.sources.storage import checkpointed
 class Features:
     """All stage-three feature frames of one cohort, each keyed by (data_snapshot, id_gestacao).
 
-    ``dates``, the snapshot dates of the cohort, bound the encounters that are read; ``cut``
-    stores a frame that several features share.
+    ``dates``, the snapshot dates of the cohort, bound the encounters that are read. A single
+    feature is one plan; ``cut`` stores the steps of ``wide``, which joins them all.
     """
 
     def __init__(self, cohort: DataFrame, visits: DataFrame, sources: Sources, rules: Rules = DEFAULT_RULES,
@@ -48,15 +47,15 @@ class Features:
 
     @cached_property
     def preg(self) -> DataFrame:
-        return self.cut(pregnancies(self.cohort))
+        return pregnancies(self.cohort)
 
     @cached_property
     def agg(self) -> DataFrame:
-        return self.cut(vf.visit_aggregates(self.visits, self.rules))
+        return vf.visit_aggregates(self.visits, self.rules)
 
     @cached_property
     def profile(self) -> DataFrame:
-        return self.cut(patients.pregnancy_profile(self.preg, self.src.patients))
+        return patients.pregnancy_profile(self.preg, self.src.patients)
 
     @cached_property
     def conditions(self) -> DataFrame:
@@ -69,7 +68,7 @@ class Features:
     @cached_property
     def categories(self) -> DataFrame:
         near = dated_near(self.src.encounters, "entrada_data", self.dates, self.rules.start_lookback_days)
-        return self.cut(conditions.risk_categories(self.preg, near, self.src.risk_codes, self.rules))
+        return conditions.risk_categories(self.preg, near, self.src.risk_codes, self.rules)
 
     @cached_property
     def category_flags(self) -> DataFrame:
@@ -194,38 +193,39 @@ def feature_table(f: Features) -> DataFrame:
     per patient), so this is a chain of key-to-key left joins; the risk
     features are then pure projections over it (``risk.with_risk``).
     """
-    p = f.preg.select(
-        *K, "id_paciente", "numero_gestacao", "data_inicio", "data_fim", "data_fim_efetiva", "dpp", "fase_atual",
-        "trimestre_atual_gestacao", "ig_atual_semanas", "equipe_nome", "clinica_nome",
-    )
-    prof = f.profile.drop("cns", "id_paciente")
-    return (
-        p.join(prof, K, "left")
+    f.profile = f.cut(f.profile)  # six features need it
+    keys = f.preg.select(*K)
+    people = f.cut(
+        f.profile.drop("cns")
         .join(f.cards.select("id_paciente", "cns_lista"), "id_paciente", "left")
         .join(f.area.withColumnRenamed("id_cnes", "_cnes"), F.col("id_cnes") == F.col("_cnes"), "left").drop("_cnes")
-        .join(f.flags, K, "left")
-        .join(f.categories, K, "left")
-        .join(f.category_flags.withColumnRenamed("gemelar_cat", "gravidez_gemelar_cat"), K, "left")
-        .join(f.recency, K, "left")
-        .join(f.supplements, K, "left")
-        .join(f.peak, K, "left")
-        .join(f.control, K, "left")
-        .join(f.last, K, "left")
-        .join(f.drug_flags, K, "left")
-        .join(f.safety, K, "left")
-        .join(f.antidiabetics, K, "left")
-        .join(f.aspirin, K, "left")
-        .join(f.obesity, K, "left")
-        .join(f.home_visits, K, "left")
+        .join(f.registration.select("data_snapshot", "id_paciente", "unidade_cadastro", "unidade_atendimento"),
+              ["data_snapshot", "id_paciente"], "left")
+        .drop("id_paciente")
+        .join(f.team_change, K, "left")
+    )
+    cared = f.cut(
+        keys.join(f.home_visits, K, "left")
         .join(f.forms, K, "left")
         .join(f.devices, K, "left")
         .join(f.emergency, K, "left")
-        .join(f.referral_summary, K, "left")
+    )
+    referred = f.cut(
+        keys.join(f.referral_summary, K, "left")
         .join(f.referral_details, K, "left")
         .join(f.delivery, K, "left")
-        .join(f.team_change, K, "left")
-        .join(f.registration.select("data_snapshot", "id_paciente", "unidade_cadastro", "unidade_atendimento"),
-              ["data_snapshot", "id_paciente"], "left")
+    )
+    p = f.preg.select(
+        *K, "id_paciente", "numero_gestacao", "data_inicio", "data_fim", "data_fim_efetiva", "dpp", "fase_atual",
+        "trimestre_atual_gestacao", "ig_atual_semanas", "equipe_nome", "clinica_nome",
+    )
+    diagnosed = vf.visit_features(p, f.agg, f.rules).join(f.flags, K, "left").join(f.categories, K, "left")
+    return (
+        conditions.with_category_flags(diagnosed, f.rules)
+        .withColumnRenamed("gemelar_cat", "gravidez_gemelar_cat")
+        .join(people, K, "left")
+        .join(cared, K, "left")
+        .join(referred, K, "left")
     )
 
 

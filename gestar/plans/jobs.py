@@ -201,9 +201,10 @@ def visit_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 def _features(spark: SparkSession, location: str):
     from gestar.operators.timeline import Features
+    from gestar.sources.storage import WorkTables
 
     src, dates, hist, cohort, visits = _cohort_and_visits(spark, location)
-    return Features(cohort, visits, src, dates=dates)
+    return Features(cohort, visits, src, dates=dates, cut=WorkTables(spark, "features").cut)
 
 
 def condition_history(spark: SparkSession, location: str) -> DataFrame:

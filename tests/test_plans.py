@@ -1,7 +1,9 @@
 """Plan shape: no Python evaluation, no cartesian products, filters reach the scan."""
 
 import os
+import re
 import tempfile
+from collections import Counter
 from datetime import date
 
 from gestar.operators import pregnancies as P
@@ -64,3 +66,49 @@ def test_a_build_leaves_no_work_tables(spark, small_dir):
     loc = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     build_history(load_sources(spark, small_dir), [date(2024, 6, 30)], loc)
     assert set(os.listdir(shared_root(spark).removeprefix("file:"))) == before
+
+
+def _stages(plan):
+    """The operators of a plan's text by stage; a stage is named by the exchange it feeds."""
+    above, stages = [], {}
+    for n, line in enumerate(plan.splitlines()):
+        name = re.search(r"[A-Z]\w+.*", line)
+        if not name:
+            continue
+        above = [(depth, stage) for depth, stage in above if depth < name.start()]
+        stage = n if name[0].startswith("Exchange") else above[-1][1] if above else 0
+        above.append((name.start(), stage))
+        stages.setdefault(stage, []).append(name[0])
+    return stages
+
+
+def _without_broadcasts(spark, make):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return make()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_no_stage_of_the_feature_table_joins_many_frames(spark, small_dir):
+    src, dates = load_sources(spark, small_dir), [date(2024, 6, 30)]
+    steps = []
+
+    def cut(df):
+        steps.append(_plan(df))
+        return spark.createDataFrame([], df.schema)
+
+    f = Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), src, dates=dates, cut=cut)
+    _without_broadcasts(spark, lambda: f.wide)
+    joins = [Counter(o.split(" ")[0] for o in stage)["SortMergeJoin"] for plan in steps for stage in _stages(plan).values()]
+    assert 0 < max(joins) <= 12
+
+
+def test_single_features_store_nothing(spark, small_dir):
+    stored = []
+    f = Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), load_sources(spark, small_dir), cut=stored.append)
+    for df in (f.supplements, f.home_visits, f.profile, f.recency, f.categories):
+        assert df is not None
+    assert stored == []
+
