@@ -10,7 +10,9 @@ or undetermined.
 
 Every per-patient step works on distinct (snapshot, patient, day) rows first:
 a look-back window holds at most 341 days, so window functions see bounded
-groups even for a patient id shared by a large share of all encounters.
+groups even for a patient id shared by a large share of all encounters. The
+steps share the partitioning by patient, so rows are copied to the snapshots
+after the last shuffle of events.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gestar.functions import calendar_years, diagnosis_date, sunday_weeks
-from gestar.operators.temporal import asc, dated_near, desc, fan_out_snapshots, first_match, interval_join, top_per_group
+from gestar.operators.temporal import asc, dated_near, day_join, desc, fan_out_snapshots, first_match, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
 PHASE_GESTATION = "Gestação"
@@ -168,11 +170,19 @@ def dedupe_starts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def pregnancy_starts(
     encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """``dedupe_starts`` of ``pregnancy_events``, with one row per (patient, day) before the
-    patients are looked up and before the rows are copied to the snapshots."""
+    """``dedupe_starts`` of ``pregnancy_events`` without the group numbers.
+
+    A day is the latest of its run on a snapshot date if the patient's next event day comes after
+    that date or after a gap. So each patient's days are put in order once, not once per snapshot,
+    and only starts are kept of the copies for the snapshots."""
     days = of_known_patients(_event_days(start_conditions(encounters, rules)), patients)
-    days = fan_out_snapshots(days, "data_evento", dates, rules.start_lookback_days)
-    return _starts_from_days(_sessionize_days(days, rules))
+    following = F.lead("data_evento").over(Window.partitionBy("id_paciente").orderBy("data_evento"))
+    days = fan_out_snapshots(days.withColumn("_next", following), "data_evento", dates, rules.start_lookback_days)
+    last = (F.col("_next").isNull() | (F.col("_next") > F.col("data_snapshot"))
+            | (F.datediff("_next", "data_evento") >= rules.session_gap_days))
+    return days.where(last).select(
+        "data_snapshot", "id_paciente", F.col("first.id_hci").alias("id_hci"), F.col("first.cpf").alias("cpf"),
+        F.col("data_evento").alias("data_inicio"))
 
 
 def outcome_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()) -> DataFrame:
@@ -218,9 +228,8 @@ def first_outcome(starts: DataFrame, outcomes: DataFrame, rules: Rules = DEFAULT
     days = outcomes.groupBy("id_paciente", "data_desfecho").agg(F.min(F.struct("cid", "tipo_desfecho")).alias("o"))
     keys = ["data_snapshot", "id_paciente", "data_inicio", "id_hci", "cpf"]
     hi = F.least(F.date_add("data_inicio", rules.outcome_max_days), F.col("data_snapshot"))
-    matched = interval_join(
-        starts.select(*keys), days, "id_paciente", F.date_add("data_inicio", 1), hi, "data_desfecho",
-        rules.bucket_days, how="left",
+    matched = day_join(
+        starts.select(*keys), days, "id_paciente", F.date_add("data_inicio", 1), hi, "data_desfecho", how="left",
     )
     best = first_match(matched, keys, ["data_desfecho"], ["o"], "data_desfecho", "b")
     return best.select(
@@ -312,7 +321,7 @@ def _with_team(pregnancies: DataFrame, teams: DataFrame, bound: Column, strict:
     side), which bounds a patient's entries by the days of its history even for
     a placeholder id that holds a large share of all records. Then one left
     join and one top-1 per pregnancy."""
-    keys = ["data_snapshot", "id_gestacao"]
+    keys = ["data_snapshot", "id_gestacao", "id_paciente"]  # the patient, since rows are partitioned by it
     cols = pregnancies.columns
     team_order = [desc("atualizado"), asc("equipe_nome"), asc("clinica_nome")]
     per_day = top_per_group(teams.withColumn("_day", F.to_date("atualizado")), ["id_paciente", "_day"], team_order)

@@ -7,23 +7,23 @@ gestational week and trimester, the pregnancy's baseline weight (nearest the
 start), modal height, baseline BMI, weight gain and BMI at the visit.
 
 Encounter-level work (filters, code lists, prescription text) is array-local
-and needs no shuffle. The patient joins go through ``interval_join``, so a
-patient id with a large share of all encounters is split by date bucket.
+and needs no shuffle. Pregnancies meet the days on which their patient has
+visits or measurements, and only then the visits of those days, so a patient id
+with a large share of all encounters joins as no more rows than there are days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gestar.functions import round_half_up, sunday_weeks
 from gestar.operators.pregnancies import PHASE_GESTATION
-from gestar.operators.temporal import dated_near, interval_join, sequence_number
+from gestar.operators.temporal import dated_near, day_join
 from gestar.rules import DEFAULT_RULES, Rules
-from gestar.sources.storage import checkpointed
 
 K = ["data_snapshot", "id_gestacao"]
 
@@ -88,12 +88,21 @@ def encounter_prescriptions(encounters: DataFrame, rules: Rules = DEFAULT_RULES)
 
 
 def assign_visits(cohort: DataFrame, visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Attach each visit dated in [start, END] to every ongoing pregnancy of the patient."""
+    """Attach each visit dated in [start, END] to every ongoing pregnancy of the patient.
+
+    ``numero_consulta`` numbers a pregnancy's visits by date (ties by ``id_hci``): those of the
+    days before are counted before the visits join, and only one day's visits are sorted together.
+    """
     preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio", "fim_janela", "fase_atual")
-    v = visits.where(F.col("id_paciente").isNotNull())
-    joined = interval_join(
-        preg, v, "id_paciente", F.col("data_inicio"), F.col("fim_janela"), "entrada_data", rules.bucket_days
-    )
+    v = visits.where(F.col("id_paciente").isNotNull() & F.col("entrada_data").isNotNull())
+    day = ["id_paciente", "entrada_data"]
+    days = day_join(preg, v.groupBy(*day).agg(F.count(F.lit(1)).alias("_n")), "id_paciente",
+                    F.col("data_inicio"), F.col("fim_janela"), "entrada_data")
+    earlier = Window.partitionBy(*K, "id_paciente").orderBy("entrada_data").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_antes", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    v = v.withColumn("_no_dia", F.row_number().over(Window.partitionBy(*day).orderBy("id_hci")))
+    joined = days.join(v, day, "inner").withColumn(
+        "numero_consulta", (F.col("_antes") + F.col("_no_dia")).cast("long")).drop("_antes", "_no_dia")
     weeks = sunday_weeks("data_inicio", "entrada_data")
     return (
         joined.withColumn("data_consulta", F.col("entrada_data"))
@@ -119,13 +128,13 @@ def baseline_weight(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEF
         .agg(F.min("w").alias("w"))
     )
     preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio")
-    joined = interval_join(
+    joined = day_join(
         preg, daily, "id_paciente",
         F.date_sub("data_inicio", rules.weight_before_days), F.date_add("data_inicio", rules.weight_after_days),
-        "entrada_data", rules.bucket_days,
+        "entrada_data",
     )
     dist = F.abs(F.datediff("entrada_data", "data_inicio"))
-    best = joined.groupBy(*K).agg(F.min(F.struct(dist.alias("d"), "entrada_data", "w")).alias("b"))
+    best = joined.groupBy(*K, "id_paciente").agg(F.min(F.struct(dist.alias("d"), "entrada_data", "w")).alias("b"))
     return best.select(
         *K, F.col("b.w.peso").alias("peso_inicio"), F.col("b.entrada_data").alias("data_peso_inicio")
     )
@@ -134,39 +143,28 @@ def baseline_weight(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEF
 def modal_height(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Most frequent height in [start-365, END]; without one there, over all history.
 
-    Ties go to the higher all-time count, then the lower height. Counts are
-    taken per (patient, height, day), and from those per (patient, height), before any join.
+    Ties go to the higher all-time count, then the lower height. Heights are counted per
+    (patient, height, day) before they join.
     """
     heights = encounters.where(
         F.col("medidas.altura").isNotNull() & F.col("paciente.id_paciente").isNotNull()
     ).select(F.col("paciente.id_paciente").alias("id_paciente"), F.col("medidas.altura").alias("altura"),
              "entrada_data")
     per_day = heights.groupBy("id_paciente", "altura", "entrada_data").agg(F.count(F.lit(1)).alias("n"))
-    all_time = per_day.groupBy("id_paciente", "altura").agg(F.sum("n").alias("n_all"))
-    preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio", "fim_janela")
-    in_window = (
-        interval_join(
-            preg.select(*K, "id_paciente", "data_inicio", "fim_janela"), per_day, "id_paciente",
-            F.date_sub("data_inicio", rules.height_lookback_days), F.col("fim_janela"), "entrada_data",
-            rules.bucket_days,
-        )
-        .groupBy(*K, "id_paciente", "altura")
-        .agg(F.sum("n").alias("n_win"))
-        .join(all_time, ["id_paciente", "altura"], "inner")
-        .groupBy(*K)
-        .agg(F.max(F.struct("n_win", "n_all", (-F.col("altura")).alias("neg"))).alias("b"))
-        .select(*K, (-F.col("b.neg")).alias("altura_janela"))
-    )
-    fallback = all_time.groupBy("id_paciente").agg(
+    per_day = per_day.repartition("id_paciente").withColumn(
+        "n_all", F.sum("n").over(Window.partitionBy("id_paciente", "altura")))
+    history = per_day.groupBy("id_paciente").agg(
         F.max(F.struct("n_all", (-F.col("altura")).alias("neg"))).alias("b")
     ).select("id_paciente", (-F.col("b.neg")).alias("altura_historico"))
-    out = (
-        preg.select(*K, "id_paciente")
-        .join(in_window, K, "left")
-        .join(fallback, "id_paciente", "left")
-        .select(*K, F.coalesce("altura_janela", "altura_historico").alias("altura_cm"))
-    )
-    return out.where(F.col("altura_cm").isNotNull())
+    preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio", "fim_janela").join(history, "id_paciente")
+    key = [*K, "id_paciente", "altura_historico"]
+    counted = day_join(
+        preg, per_day, "id_paciente", F.date_sub("data_inicio", rules.height_lookback_days), F.col("fim_janela"),
+        "entrada_data", how="left",
+    ).groupBy(*key, "altura", "n_all").agg(F.sum("n").alias("n_win"))
+    best = F.max(F.when(F.col("altura").isNotNull(), F.struct("n_win", "n_all", (-F.col("altura")).alias("neg"))))
+    return counted.groupBy(*key).agg(best.alias("b")).select(
+        *K, F.coalesce(-F.col("b.neg"), F.col("altura_historico")).alias("altura_cm"))
 
 
 def _bmi(kg: F.Column, metres: F.Column) -> F.Column:
@@ -193,10 +191,9 @@ def baseline_bmi(weight: DataFrame, height: DataFrame) -> DataFrame:
 
 
 def visit_progress(assigned: DataFrame, bmi: DataFrame) -> DataFrame:
-    """Visit number by date (ties by ``id_hci``), weight gain over the baseline (unrounded)
-    and BMI at the visit with the baseline height, rounded half-up to 1 decimal."""
-    numbered = sequence_number(assigned, K, "data_consulta", "id_hci", "numero_consulta")
-    j = numbered.join(bmi, K, "left")
+    """Weight gain over the baseline (unrounded) of each numbered visit, and BMI at the visit with
+    the baseline height, rounded half-up to 1 decimal."""
+    j = assigned.join(bmi, K, "left")
     return j.withColumn("ganho_peso_acumulado", F.col("peso") - F.col("peso_inicio")).withColumn(
         "imc_consulta", _bmi(F.col("peso"), F.col("altura_inicio"))
     )
@@ -231,12 +228,9 @@ def visit_baselines(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEF
 
 
 def visit_snapshot(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES,
-                   dates: Sequence[date] | None = None,
-                   cut: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+                   dates: Sequence[date] | None = None) -> DataFrame:
     """Prenatal visits of every ongoing pregnancy with baselines: the 24-column table.
 
-    The assigned visits feed both the visit numbering and the output, so ``cut`` stores them
-    once instead of re-reading the encounters for each branch. ``dates``, the snapshot dates of
-    ``cohort``, bound the encounters that are read."""
-    assigned = cut(assign_visits(cohort, visits_near(encounters, dates, rules), rules))
+    ``dates``, the snapshot dates of ``cohort``, bound the encounters that are read."""
+    assigned = assign_visits(cohort, visits_near(encounters, dates, rules), rules)
     return visit_progress(assigned, visit_baselines(cohort, encounters, rules, dates)).select(*VISIT_COLUMNS)

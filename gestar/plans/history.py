@@ -46,12 +46,8 @@ def build_cohort(sources: Sources, dates: Sequence[date], location: str, rules:
 def build_visits(sources: Sources, dates: Sequence[date], location: str, rules: Rules = DEFAULT_RULES) -> dict:
     spark = sources.encounters.sparkSession
     cohort = read_snapshot(spark, location, "gestacoes", list(dates))
-    work = WorkTables(spark, "visits")
-    try:
-        df = V.visit_snapshot(cohort, sources.encounters, rules, dates, work.cut)
-        return write_snapshot(df, location, "atendimentos", list(dates))
-    finally:
-        work.close()
+    df = V.visit_snapshot(cohort, sources.encounters, rules, dates)
+    return write_snapshot(df, location, "atendimentos", list(dates))
 
 
 def build_timeline(sources: Sources, dates: Sequence[date], location: str, rules: Rules = DEFAULT_RULES) -> dict:

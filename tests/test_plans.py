@@ -112,3 +112,9 @@ def test_single_features_store_nothing(spark, small_dir):
         assert df is not None
     assert stored == []
 
+
+def test_rows_of_a_snapshot_are_shuffled_no_more(spark, small_dir):
+    src = load_sources(spark, small_dir)
+    plan = _without_broadcasts(spark, lambda: _plan(P.pregnancy_snapshot(src.encounters, src.patients, [date(2024, 6, 30)])))
+    last = _stages(plan)[0]
+    assert any(o.startswith("Generate explode(filter(") and "condicoes" not in o for o in last)
