@@ -20,7 +20,7 @@ from gestar.functions import join_sorted_distinct
 from gestar.operators import pregnancies as P
 from gestar.operators.features import K, pregnancies
 from gestar.operators.features.conditions import FLAG_NAMES, condition_flags, condition_history, in_rule_window, rule_tags, with_totals
-from gestar.operators.temporal import fan_out_snapshots, first_match, interval_join
+from gestar.operators.temporal import day_join, fan_out_snapshots, first_match
 from gestar.operators.visits import primary_care_encounters
 from gestar.rules import DEFAULT_RULES, Rules
 
@@ -54,7 +54,7 @@ def known_episodes(encounters: DataFrame, patients: DataFrame, dates: Sequence[d
     outcomes = P.outcome_conditions(encounters, rules, came).groupBy("id_paciente", "data_desfecho", *came).agg(
         F.min(F.struct("cid", "tipo_desfecho")).alias("o"))
     latest = F.least(F.date_add("data_inicio", rules.outcome_max_days), F.col("data_snapshot"))
-    reached = interval_join(starts, outcomes, "id_paciente", F.date_add("data_inicio", 1), latest, "data_desfecho", rules.bucket_days, how="left")
+    reached = day_join(starts, outcomes, "id_paciente", F.date_add("data_inicio", 1), latest, "data_desfecho", how="left")
     known = reached.withColumn("_visto", F.when(F.col("entrada_data") <= F.col("data_snapshot"), F.col("data_desfecho")))
     ends = first_match(known, starts.columns, ["data_desfecho"], ["o"], "_visto", "b").select(
         *starts.columns, F.col("b.data_desfecho").alias("data_fim"), F.col("b.o.tipo_desfecho").alias("tipo_desfecho"), F.col("b.o.cid").alias("cid_desfecho"))
@@ -87,8 +87,8 @@ def timeline_as_known(encounters: DataFrame, patients: DataFrame, dates: Sequenc
     flags = known_flags(preg, diagnosis_versions(condition_history(then, ["entrada_data"])))
     today = condition_flags(preg, condition_history(encounters)).select(*K, *[F.col(name).alias(f"_{name}") for name in FLAG_NAMES])
     visits = primary_care_encounters(then, rules).groupBy("id_paciente", "entrada_data").agg(F.count("*").alias("n"))
-    seen = interval_join(preg.select(*K, "id_paciente", "data_inicio", "fim_janela"), visits, "id_paciente",
-                         F.col("data_inicio"), F.col("fim_janela"), "entrada_data", rules.bucket_days)
+    seen = day_join(preg.select(*K, "id_paciente", "data_inicio", "fim_janela"), visits, "id_paciente",
+                    F.col("data_inicio"), F.col("fim_janela"), "entrada_data")
     seen = seen.groupBy(*K).agg(F.sum("n").alias("n"), F.max("entrada_data").alias("data_ultima_consulta"))
     later = F.array(*[F.when((F.col(f"_{name}") == 1) & (F.col(name) == 0), F.lit(name)) for name in FLAG_NAMES])
     return preg.join(seen, K, "left").join(flags, K).join(today, K).select(
