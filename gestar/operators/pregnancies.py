@@ -10,9 +10,9 @@ or undetermined.
 
 Every per-patient step works on distinct (snapshot, patient, day) rows first:
 a look-back window holds at most 341 days, so window functions see bounded
-groups even for a patient id shared by a large share of all encounters. The
-steps share the partitioning by patient, so rows are copied to the snapshots
-after the last shuffle of events.
+groups even for a patient id shared by a large share of all encounters. A start
+day, its outcome and its patient do not depend on the snapshot, so they are put
+together once per day; the copies for the snapshots come last and are not sorted.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gestar.functions import calendar_years, diagnosis_date, sunday_weeks
-from gestar.operators.temporal import asc, dated_near, day_join, desc, fan_out_snapshots, first_match, top_per_group
+from gestar.operators.temporal import (
+    asc, dated_near, dates_array, day_join, desc, fan_out_snapshots, first_match, top_per_group,
+)
 from gestar.rules import DEFAULT_RULES, Rules
 
 PHASE_GESTATION = "Gestação"
@@ -170,19 +172,18 @@ def dedupe_starts(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def pregnancy_starts(
     encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """``dedupe_starts`` of ``pregnancy_events`` without the group numbers.
+    """The starts that ``dedupe_starts`` finds for any of ``dates``, one row per patient and day.
 
-    A day is the latest of its run on a snapshot date if the patient's next event day comes after
-    that date or after a gap. So each patient's days are put in order once, not once per snapshot,
-    and only starts are kept of the copies for the snapshots."""
-    days = of_known_patients(_event_days(start_conditions(encounters, rules)), patients)
+    A day is the latest of its run from itself until the patient's next event day, or until it
+    leaves the look-back window if the next comes after a gap. ``vale_ate`` is the last such date."""
+    events = dated_near(start_conditions(encounters, rules), "data_evento", dates, rules.start_lookback_days)
+    days = of_known_patients(_event_days(events), patients)
     following = F.lead("data_evento").over(Window.partitionBy("id_paciente").orderBy("data_evento"))
-    days = fan_out_snapshots(days.withColumn("_next", following), "data_evento", dates, rules.start_lookback_days)
-    last = (F.col("_next").isNull() | (F.col("_next") > F.col("data_snapshot"))
-            | (F.datediff("_next", "data_evento") >= rules.session_gap_days))
-    return days.where(last).select(
-        "data_snapshot", "id_paciente", F.col("first.id_hci").alias("id_hci"), F.col("first.cpf").alias("cpf"),
-        F.col("data_evento").alias("data_inicio"))
+    return days.withColumn("_next", following).select(
+        "id_paciente", F.col("first.id_hci").alias("id_hci"), F.col("first.cpf").alias("cpf"),
+        F.col("data_evento").alias("data_inicio"),
+        F.when(F.datediff("_next", "data_evento") < rules.session_gap_days, F.date_sub("_next", 1))
+        .otherwise(F.date_add("data_evento", rules.start_lookback_days)).alias("vale_ate"))
 
 
 def outcome_conditions(encounters: DataFrame, rules: Rules = DEFAULT_RULES, also: Sequence[str] = ()) -> DataFrame:
@@ -217,26 +218,38 @@ def outcome_events(encounters: DataFrame, dates: Sequence[date], rules: Rules =
     return out.select("data_snapshot", "id_paciente", "data_desfecho", "cid", "tipo_desfecho")
 
 
-def first_outcome(starts: DataFrame, outcomes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Earliest outcome of the same patient 1..320 days after each start (and not after
-    the snapshot date); the smallest code wins a tie. NULLs when there is none.
+def first_outcome(starts: DataFrame, outcomes: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES,
+                  people: DataFrame | None = None) -> DataFrame:
+    """Earliest outcome of the same patient 1..320 days after each start and not after the snapshot
+    date, for every start on every snapshot; the smallest code wins a tie. NULLs when there is none.
 
-    ``outcomes`` are undated outcome conditions (``outcome_conditions``): they are
-    first reduced to one row per (patient, day), which bounds the join per patient.
-    Each start is read once: a left range join, then one aggregate per start.
+    ``starts`` come from ``pregnancy_starts``. ``outcomes`` are undated outcome conditions
+    (``outcome_conditions``): they are first reduced to one row per (patient, day), which bounds
+    the join per patient. The earliest outcome of all is also that of each snapshot that has
+    seen it, so starts meet outcomes before they are copied to the snapshots. ``anteriores`` counts
+    the patient's earlier starts on the snapshot. ``people`` may give columns by ``id_paciente``.
     """
     days = outcomes.groupBy("id_paciente", "data_desfecho").agg(F.min(F.struct("cid", "tipo_desfecho")).alias("o"))
-    keys = ["data_snapshot", "id_paciente", "data_inicio", "id_hci", "cpf"]
-    hi = F.least(F.date_add("data_inicio", rules.outcome_max_days), F.col("data_snapshot"))
+    keys = ["id_paciente", "data_inicio", "id_hci", "cpf", "vale_ate"]
     matched = day_join(
-        starts.select(*keys), days, "id_paciente", F.date_add("data_inicio", 1), hi, "data_desfecho", how="left",
+        starts.select(*keys), days, "id_paciente", F.date_add("data_inicio", 1),
+        F.date_add("data_inicio", rules.outcome_max_days), "data_desfecho", how="left",
     )
     best = first_match(matched, keys, ["data_desfecho"], ["o"], "data_desfecho", "b")
-    return best.select(
+    # Starts are days apart, so those that can still stand are among as many rows as the look-back has days.
+    before = Window.partitionBy("id_paciente").orderBy("data_inicio").rowsBetween(-rules.start_lookback_days, -1)
+    best = best.withColumn("_antes", F.filter(F.collect_list("vale_ate").over(before), lambda d: d >= F.col("data_inicio")))
+    if people is not None:
+        best = best.join(people, "id_paciente", "left")
+    standing = F.filter(dates_array(dates), lambda s: s.between(F.col("data_inicio"), F.col("vale_ate")))
+    seen = F.when(F.col("b.data_desfecho") <= F.col("data_snapshot"), F.col("b"))
+    return best.withColumn("data_snapshot", F.explode(standing)).select(
         "data_snapshot", "id_paciente", "id_hci", "cpf", "data_inicio",
-        F.col("b.data_desfecho").alias("data_fim"),
-        F.col("b.o.tipo_desfecho").alias("tipo_desfecho"),
-        F.col("b.o.cid").alias("cid_desfecho"),
+        seen["data_desfecho"].alias("data_fim"),
+        seen["o"]["tipo_desfecho"].alias("tipo_desfecho"),
+        seen["o"]["cid"].alias("cid_desfecho"),
+        F.size(F.filter("_antes", lambda d: d >= F.col("data_snapshot"))).alias("anteriores"),
+        *[c for c in (people.columns if people is not None else []) if c != "id_paciente"],
     )
 
 
@@ -245,10 +258,15 @@ def first_outcome(starts: DataFrame, outcomes: DataFrame, rules: Rules = DEFAULT
 
 def number_pregnancies(episodes: DataFrame) -> DataFrame:
     """``numero_gestacao`` 1, 2, ... per snapshot and patient in start order (ties by
-    ``id_hci``) and ``id_gestacao`` = '<id_paciente>-<n>'. Other columns are carried."""
-    w = Window.partitionBy("data_snapshot", "id_paciente").orderBy("data_inicio", "id_hci")
-    n = F.row_number().over(w).cast("long")
-    return episodes.withColumn("numero_gestacao", n).withColumn(
+    ``id_hci``) and ``id_gestacao`` = '<id_paciente>-<n>'. Other columns are carried.
+
+    Where ``anteriores`` already counts a row's earlier pregnancies, rows need not be sorted."""
+    if "anteriores" in episodes.columns:
+        numbered = episodes.withColumn("numero_gestacao", (F.col("anteriores") + 1).cast("long")).drop("anteriores")
+    else:
+        w = Window.partitionBy("data_snapshot", "id_paciente").orderBy("data_inicio", "id_hci")
+        numbered = episodes.withColumn("numero_gestacao", F.row_number().over(w).cast("long"))
+    return numbered.withColumn(
         "id_gestacao", F.concat_ws("-", F.col("id_paciente"), F.col("numero_gestacao").cast("string"))
     )
 
@@ -312,26 +330,26 @@ def team_entries(patients: DataFrame) -> DataFrame:
     )
 
 
-def _with_team(pregnancies: DataFrame, teams: DataFrame, bound: Column, strict: bool) -> DataFrame:
-    """Every pregnancy column plus the team and clinic of the latest entry dated on or
-    before ``bound`` (strictly before with ``strict``); NULLs when none qualifies.
-
-    The bound compares days, so only the best entry of each (patient, day) can
-    win; entries are first reduced to those (an aggregate, partial on the map
-    side), which bounds a patient's entries by the days of its history even for
-    a placeholder id that holds a large share of all records. Then one left
-    join and one top-1 per pregnancy."""
-    keys = ["data_snapshot", "id_gestacao", "id_paciente"]  # the patient, since rows are partitioned by it
-    cols = pregnancies.columns
-    team_order = [desc("atualizado"), asc("equipe_nome"), asc("clinica_nome")]
-    per_day = top_per_group(teams.withColumn("_day", F.to_date("atualizado")), ["id_paciente", "_day"], team_order)
-    t = per_day.drop("_day").withColumnRenamed("id_paciente", "_pid")
-    left = pregnancies.withColumn("_bound", bound)
-    day = F.to_date("atualizado")
-    cond = (F.col("id_paciente") == F.col("_pid")) & ((day < F.col("_bound")) if strict else (day <= F.col("_bound")))
-    joined = left.join(t, cond, "left")
-    best = top_per_group(joined, keys, team_order)
-    return best.select(*[c for c in cols if c not in ("equipe_nome", "clinica_nome")], "equipe_nome", "clinica_nome")
+def team_history(patients: DataFrame) -> DataFrame:
+    """One row per patient: ``equipes`` holds the last care-team entry of each day.
+
+    Entries are first reduced per (patient, day), an aggregate that is partial on the map side, so
+    a placeholder id that holds a large share of all records has no more entries than days."""
+    order = [desc("atualizado"), asc("equipe_nome"), asc("clinica_nome")]
+    per_day = top_per_group(team_entries(patients).withColumn("dia", F.to_date("atualizado")), ["id_paciente", "dia"], order)
+    return per_day.groupBy("id_paciente").agg(
+        F.collect_list(F.struct("dia", "equipe_nome", "clinica_nome")).alias("equipes"))
+
+
+def _latest_team(pregnancies: DataFrame, bound: Column, strict: bool) -> DataFrame:
+    """Replace ``equipes`` by the team and clinic of its latest entry dated on or before ``bound``
+    (strictly before with ``strict``); NULLs when none qualifies."""
+    def counts(e: Column) -> Column:
+        return e["dia"] < bound if strict else e["dia"] <= bound
+
+    best = F.array_max(F.filter("equipes", counts))
+    return pregnancies.withColumn("_equipe", best).withColumns(
+        {n: F.col("_equipe")[n] for n in ("equipe_nome", "clinica_nome")}).drop("equipes", "_equipe")
 
 
 def team_asof(cohort: DataFrame, patients: DataFrame) -> DataFrame:
@@ -339,7 +357,7 @@ def team_asof(cohort: DataFrame, patients: DataFrame) -> DataFrame:
     over all of the patient's records; NULL when no entry qualifies."""
     end = F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot"))
     base = cohort.select("data_snapshot", "id_gestacao", "id_paciente", "data_fim_efetiva")
-    return _with_team(base, team_entries(patients), end, strict=False).select(
+    return _latest_team(base.join(team_history(patients), "id_paciente", "left"), end, strict=False).select(
         "data_snapshot", "id_gestacao", "equipe_nome", "clinica_nome"
     )
 
@@ -347,7 +365,8 @@ def team_asof(cohort: DataFrame, patients: DataFrame) -> DataFrame:
 def team_before_start(pregnancies: DataFrame, patients: DataFrame) -> DataFrame:
     """Team with the latest update strictly before the start date (NULL when none)."""
     base = pregnancies.select("data_snapshot", "id_gestacao", "id_paciente", "data_inicio")
-    return _with_team(base, team_entries(patients), F.col("data_inicio"), strict=True).select(
+    known = base.join(team_history(patients), "id_paciente", "left")
+    return _latest_team(known, F.col("data_inicio"), strict=True).select(
         "data_snapshot", "id_gestacao", "equipe_nome", "clinica_nome"
     )
 
@@ -363,12 +382,14 @@ COHORT_COLUMNS = [
 
 
 def classified_episodes(
-    encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
+    encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES,
+    people: DataFrame | None = None,
 ) -> DataFrame:
-    """All numbered episodes with end, due date and phase, before the phase filter."""
+    """All numbered episodes with end, due date and phase, before the phase filter, and the
+    columns that ``people`` has for the patient."""
     starts = pregnancy_starts(encounters, patients, dates, rules)
     outcomes = dated_near(outcome_conditions(encounters, rules), "data_desfecho", dates, before=rules.start_lookback_days)
-    ends = first_outcome(starts, outcomes, rules)
+    ends = first_outcome(starts, outcomes, dates, rules, people)
     return classify_phase(effective_end(number_pregnancies(ends), rules), rules)
 
 
@@ -376,11 +397,10 @@ def pregnancy_snapshot(
     encounters: DataFrame, patients: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Current pregnancies and puerperia on each snapshot date: the 20-column cohort."""
-    cohort = active_cohort(classified_episodes(encounters, patients, dates, rules))
     person = patient_record(patients).select("id_paciente", "nome", "data_nascimento")
+    people = person.join(team_history(patients), "id_paciente", "left")
+    cohort = active_cohort(classified_episodes(encounters, patients, dates, rules, people))
     end = F.coalesce(F.col("data_fim_efetiva"), F.col("data_snapshot"))
-    out = _with_team(cohort, team_entries(patients), end, strict=False)
-    out = out.join(person, "id_paciente", "left").withColumn(
+    return _latest_team(cohort, end, strict=False).withColumn(
         "idade_gestante", calendar_years("data_snapshot", "data_nascimento")
-    )
-    return out.select(*COHORT_COLUMNS)
+    ).select(*COHORT_COLUMNS)

@@ -53,7 +53,7 @@ def outcome_events(spark: SparkSession, location: str) -> DataFrame:
 def first_outcome(spark: SparkSession, location: str) -> DataFrame:
     src = load_sources(spark, location)
     starts = P.pregnancy_starts(src.encounters, src.patients, default_dates())
-    return P.first_outcome(starts, P.outcome_conditions(src.encounters))
+    return P.first_outcome(starts, P.outcome_conditions(src.encounters), default_dates()).drop("anteriores")
 
 
 def _episodes(spark: SparkSession, location: str) -> DataFrame:

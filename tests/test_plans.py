@@ -118,3 +118,11 @@ def test_rows_of_a_snapshot_are_shuffled_no_more(spark, small_dir):
     plan = _without_broadcasts(spark, lambda: _plan(P.pregnancy_snapshot(src.encounters, src.patients, [date(2024, 6, 30)])))
     last = _stages(plan)[0]
     assert any(o.startswith("Generate explode(filter(") and "condicoes" not in o for o in last)
+
+
+def test_copies_for_the_snapshots_are_neither_sorted_nor_moved(spark, small_dir):
+    src = load_sources(spark, small_dir)
+    dates = [date(2024, 6, 30), date(2024, 9, 30)]
+    for job in (P.classified_episodes, P.pregnancy_snapshot):
+        after_copying = _plan(job(src.encounters, src.patients, dates)).split("Generate")[0]
+        assert not re.search("Sort|Exchange|Window|Aggregate", after_copying), after_copying
