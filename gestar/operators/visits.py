@@ -26,6 +26,7 @@ from gestar.operators.temporal import dated_near, day_join
 from gestar.rules import DEFAULT_RULES, Rules
 
 K = ["data_snapshot", "id_gestacao"]
+BASELINES = ["peso_inicio", "altura_inicio", "imc_inicio", "classificacao_imc_inicio"]
 
 
 def ongoing(cohort: DataFrame) -> DataFrame:
@@ -92,8 +93,10 @@ def assign_visits(cohort: DataFrame, visits: DataFrame, rules: Rules = DEFAULT_R
 
     ``numero_consulta`` numbers a pregnancy's visits by date (ties by ``id_hci``): those of the
     days before are counted before the visits join, and only one day's visits are sorted together.
+    Visits carry the baselines of ``baseline_bmi`` that ``cohort`` holds.
     """
-    preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio", "fim_janela", "fase_atual")
+    known = [c for c in BASELINES if c in cohort.columns]
+    preg = ongoing(cohort).select(*K, "id_paciente", "data_inicio", "fim_janela", "fase_atual", *known)
     v = visits.where(F.col("id_paciente").isNotNull() & F.col("entrada_data").isNotNull())
     day = ["id_paciente", "entrada_data"]
     days = day_join(preg, v.groupBy(*day).agg(F.count(F.lit(1)).alias("_n")), "id_paciente",
@@ -190,11 +193,10 @@ def baseline_bmi(weight: DataFrame, height: DataFrame) -> DataFrame:
     return j.select(*K, "peso_inicio", "altura_inicio", imc.alias("imc_inicio"), bmi_class(imc).alias("classificacao_imc_inicio"))
 
 
-def visit_progress(assigned: DataFrame, bmi: DataFrame) -> DataFrame:
+def visit_progress(assigned: DataFrame) -> DataFrame:
     """Weight gain over the baseline (unrounded) of each numbered visit, and BMI at the visit with
     the baseline height, rounded half-up to 1 decimal."""
-    j = assigned.join(bmi, K, "left")
-    return j.withColumn("ganho_peso_acumulado", F.col("peso") - F.col("peso_inicio")).withColumn(
+    return assigned.withColumn("ganho_peso_acumulado", F.col("peso") - F.col("peso_inicio")).withColumn(
         "imc_consulta", _bmi(F.col("peso"), F.col("altura_inicio"))
     )
 
@@ -227,10 +229,18 @@ def visit_baselines(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEF
     return baseline_bmi(weight, modal_height(cohort, encounters, rules))
 
 
+def measured_visits(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES,
+                    dates: Sequence[date] | None = None) -> DataFrame:
+    """Every assigned visit with its pregnancy's baselines and its progress.
+
+    Baselines join the pregnancies, not their visits, whose long texts would have to be moved for it."""
+    known = cohort.join(visit_baselines(cohort, encounters, rules, dates), K, "left")
+    return visit_progress(assign_visits(known, visits_near(encounters, dates, rules), rules))
+
+
 def visit_snapshot(cohort: DataFrame, encounters: DataFrame, rules: Rules = DEFAULT_RULES,
                    dates: Sequence[date] | None = None) -> DataFrame:
     """Prenatal visits of every ongoing pregnancy with baselines: the 24-column table.
 
     ``dates``, the snapshot dates of ``cohort``, bound the encounters that are read."""
-    assigned = assign_visits(cohort, visits_near(encounters, dates, rules), rules)
-    return visit_progress(assigned, visit_baselines(cohort, encounters, rules, dates)).select(*VISIT_COLUMNS)
+    return measured_visits(cohort, encounters, rules, dates).select(*VISIT_COLUMNS)

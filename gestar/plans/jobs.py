@@ -183,8 +183,7 @@ def visit_progress(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators import visits as V
 
     src, dates, _, cohort = _cohort(spark, location)
-    assigned = V.assign_visits(cohort, V.visits_near(src.encounters, dates))
-    return V.visit_progress(assigned, V.visit_baselines(cohort, src.encounters, dates=dates)).select(
+    return V.measured_visits(cohort, src.encounters, dates=dates).select(
         "data_snapshot", "id_gestacao", "numero_consulta", "id_hci", "ganho_peso_acumulado", "imc_consulta"
     )
 

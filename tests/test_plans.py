@@ -126,3 +126,11 @@ def test_copies_for_the_snapshots_are_neither_sorted_nor_moved(spark, small_dir)
     for job in (P.classified_episodes, P.pregnancy_snapshot):
         after_copying = _plan(job(src.encounters, src.patients, dates)).split("Generate")[0]
         assert not re.search("Sort|Exchange|Window|Aggregate", after_copying), after_copying
+
+
+def test_visits_are_not_moved_to_meet_their_baselines(spark, small_dir):
+    src, dates = load_sources(spark, small_dir), [date(2024, 6, 30)]
+    plan = _without_broadcasts(spark, lambda: _plan(V.visit_snapshot(empty(spark, "gestacoes").union(
+        P.pregnancy_snapshot(src.encounters, src.patients, dates)), src.encounters, dates=dates)))
+    last = _stages(plan)[0]
+    assert any(o.startswith("SortMergeJoin") and "entrada_data" in o for o in last), last
