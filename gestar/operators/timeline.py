@@ -194,6 +194,7 @@ def feature_table(f: Features) -> DataFrame:
     features are then pure projections over it (``risk.with_risk``).
     """
     f.profile = f.cut(f.profile)  # six features need it
+    f.unit_counts = f.cut(f.unit_counts)  # the registration needs it twice
     keys = f.preg.select(*K)
     people = f.cut(
         f.profile.drop("cns")

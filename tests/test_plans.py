@@ -134,3 +134,15 @@ def test_visits_are_not_moved_to_meet_their_baselines(spark, small_dir):
         P.pregnancy_snapshot(src.encounters, src.patients, dates)), src.encounters, dates=dates)))
     last = _stages(plan)[0]
     assert any(o.startswith("SortMergeJoin") and "entrada_data" in o for o in last), last
+
+
+def test_visits_per_unit_are_counted_once(spark, small_dir):
+    stored = []
+
+    def cut(df):
+        stored.append(df.columns)
+        return spark.createDataFrame([], df.schema)
+
+    src = load_sources(spark, small_dir)
+    assert Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), src, cut=cut).wide is not None
+    assert sum("n_consultas_unidade" in columns for columns in stored) == 1
