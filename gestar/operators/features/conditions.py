@@ -124,44 +124,27 @@ def in_rule_window(rules_set: Sequence[FlagRule] = CONDITION_FLAGS) -> Column:
 def condition_flags(preg: DataFrame, conditions: DataFrame, rules_set: tuple[FlagRule, ...] = CONDITION_FLAGS) -> DataFrame:
     """Eleven 0/1 flags per pregnancy plus ``diabetes_total`` and ``hipertensao_total``.
 
-    Diagnoses are first tagged with the rules they satisfy and reduced: for
-    rules open to the past only the patient's earliest date matters, for
-    windowed rules each distinct (patient, rule, day) is kept and range-joined.
+    Diagnoses are tagged once with the rules they satisfy and reduced to one row per patient: for
+    rules open to the past only the earliest date matters, for windowed rules each distinct day is
+    kept. A pregnancy then meets one row, however many diagnoses its patient has.
     """
-    dated = conditions.where(F.col("id_paciente").isNotNull() & F.col("data_diagnostico").isNotNull())
-    tagged = dated.select("id_paciente", "data_diagnostico", F.explode(rule_tags(rules_set)).alias("regra"))
-    open_rules = [r.name for r in rules_set if r.window in ("before", "until")]
-    windowed = [r for r in rules_set if r.window == "during"]
-
-    earliest = (
-        tagged.where(F.col("regra").isin(open_rules))
-        .groupBy("id_paciente", "regra").agg(F.min("data_diagnostico").alias("primeira"))
-    )
-    p = preg.select(*K, "id_paciente", "data_inicio", "fim_prevista")
-    open_hits = p.join(earliest, "id_paciente", "inner").select(
-        *K, "regra",
-        F.when(F.col("regra").isin([r.name for r in rules_set if r.window == "before"]),
-               F.col("primeira") < F.col("fim_prevista"))
-        .otherwise(F.col("primeira") <= F.col("fim_prevista")).alias("hit"),
+    day = F.col("data_diagnostico")
+    tagged = conditions.where(F.col("id_paciente").isNotNull() & day.isNotNull()).select(
+        "id_paciente", "data_diagnostico", F.explode(rule_tags(rules_set)).alias("regra"))
+    windowed = [r.name for r in rules_set if r.window == "during"]
+    known = tagged.groupBy("id_paciente").agg(
+        *[F.min(F.when(F.col("regra") == r.name, day)).alias(f"_{r.name}") for r in rules_set if r.window != "during"],
+        F.collect_set(F.when(F.col("regra").isin(windowed), F.struct("regra", day.alias("dia")))).alias("_dias"),
     )
 
-    days = tagged.where(F.col("regra").isin([r.name for r in windowed])).distinct()
-    widest = F.least(*[_lower_bound(r) for r in windowed]) if len(windowed) > 1 else _lower_bound(windowed[0])
-    joined = day_join(p, days, "id_paciente", widest, F.col("fim_prevista"), "data_diagnostico")
-    in_window = None
-    for r in windowed:
-        cond = (F.col("regra") == r.name) & (F.col("data_diagnostico") >= _lower_bound(r))
-        in_window = cond if in_window is None else (in_window | cond)
-    window_hits = joined.select(*K, "regra", in_window.alias("hit"))
-
-    hits = open_hits.unionByName(window_hits).where("hit")
-    flags = hits.groupBy(*K).agg(
-        *[F.max((F.col("regra") == r.name).cast("long")).alias(r.name) for r in rules_set]
-    )
-    out = preg.select(*K).join(flags, K, "left").select(
-        *K, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in FLAG_NAMES]
-    )
-    return with_totals(out)
+    def hit(r: FlagRule) -> Column:
+        first, end = F.col(f"_{r.name}"), F.col("fim_prevista")
+        if r.window == "during":
+            return F.exists("_dias", lambda x: (x["regra"] == r.name) & x["dia"].between(_lower_bound(r), end))
+        return first < end if r.window == "before" else first <= end
+
+    out = preg.select(*K, "id_paciente", "data_inicio", "fim_prevista").join(known, "id_paciente", "left")
+    return with_totals(out.select(*K, *[F.coalesce(hit(r).cast("long"), F.lit(0)).alias(r.name) for r in rules_set]))
 
 
 def risk_categories(preg: DataFrame, encounters: DataFrame, risk_codes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

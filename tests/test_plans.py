@@ -146,3 +146,11 @@ def test_visits_per_unit_are_counted_once(spark, small_dir):
     src = load_sources(spark, small_dir)
     assert Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), src, cut=cut).wide is not None
     assert sum("n_consultas_unidade" in columns for columns in stored) == 1
+
+
+def _features(spark, small_dir):
+    return Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), load_sources(spark, small_dir))
+
+
+def test_diagnoses_are_read_once_for_all_flags(spark, small_dir):
+    assert _plan(_features(spark, small_dir).flags).count("FileScan") == 1
