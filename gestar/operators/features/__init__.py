@@ -6,6 +6,8 @@ the side tables. Features over visits come from one fused aggregate
 shuffled once for all of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,5 +32,15 @@ def windows(cohort: DataFrame) -> DataFrame:
     )
 
 
+def with_person(preg: DataFrame, profile: DataFrame, carried: Sequence[str], person: Sequence[str] = ("cpf",)) -> DataFrame:
+    """The columns ``carried`` of each pregnancy and the columns ``person`` of its profile.
+
+    A profile that already carries the pregnancy's columns (see ``patients.pregnancy_profile``) is
+    only projected; any other one row per pregnancy is joined."""
+    if set(carried) <= set(profile.columns):
+        return profile.select(*K, *carried, *person)
+    return preg.select(*K, *carried).join(profile.select(*K, *person), K, "left")
+
+
 def keys_of(preg: DataFrame) -> DataFrame:
     return preg.select(*K)

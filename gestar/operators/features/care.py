@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gestar.functions import yes_no
-from gestar.operators.features import K
+from gestar.operators.features import K, with_person
 from gestar.operators.temporal import asc, day_join, desc, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 
@@ -24,10 +24,6 @@ def home_visit_summary(preg: DataFrame, home_visits: DataFrame) -> DataFrame:
     )
 
 
-def _cpf_of(preg: DataFrame, profile: DataFrame) -> DataFrame:
-    return preg.select(*K, "data_inicio", "fim_janela").join(profile.select(*K, "cpf"), K, "left")
-
-
 def prenatal_form_markers(preg: DataFrame, profile: DataFrame, bridge: DataFrame, forms: DataFrame,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Four 0/1 markers from prenatal forms linked cpf -> chart -> form, any date.
@@ -54,7 +50,7 @@ def prenatal_form_markers(preg: DataFrame, profile: DataFrame, bridge: DataFrame
         .groupBy(F.col("patient_cpf").alias("cpf"))
         .agg(*[F.max(n).alias(n) for n in marks])
     )
-    j = _cpf_of(preg, profile).join(per_cpf, "cpf", "left")
+    j = with_person(preg, profile, ["data_inicio", "fim_janela"]).join(per_cpf, "cpf", "left")
     return j.select(*K, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in marks])
 
 
@@ -67,7 +63,7 @@ def bp_device_dispensing(preg: DataFrame, profile: DataFrame, stock: DataFrame,
         .select(F.col("consumo_paciente_cpf").alias("cpf"), F.to_date("data_hora_evento").alias("dia"))
         .groupBy("cpf", "dia").agg(F.count(F.lit(1)).alias("n"))
     )
-    p = _cpf_of(preg, profile).where(F.col("cpf").isNotNull() & (F.col("cpf") != ""))
+    p = with_person(preg, profile, ["data_inicio", "fim_janela"]).where(F.col("cpf").isNotNull() & (F.col("cpf") != ""))
     j = day_join(p, daily, "cpf", F.col("data_inicio"), F.col("fim_janela"), "dia")
     agg = j.groupBy(*K).agg(F.min("dia").alias("primeira"), F.sum("n").alias("n"))
     out = preg.select(*K).join(agg, K, "left")

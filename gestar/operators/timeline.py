@@ -197,7 +197,7 @@ def feature_table(f: Features) -> DataFrame:
     f.unit_counts = f.cut(f.unit_counts)  # the registration needs it twice
     keys = f.preg.select(*K)
     people = f.cut(
-        f.profile.drop("cns")
+        f.profile.drop("cns", *patients.WINDOW_COLUMNS)
         .join(f.cards.select("id_paciente", "cns_lista"), "id_paciente", "left")
         .join(f.area.withColumnRenamed("id_cnes", "_cnes"), F.col("id_cnes") == F.col("_cnes"), "left").drop("_cnes")
         .join(f.registration.select("data_snapshot", "id_paciente", "unidade_cadastro", "unidade_atendimento"),
@@ -206,7 +206,7 @@ def feature_table(f: Features) -> DataFrame:
         .join(f.team_change, K, "left")
     )
     cared = f.cut(
-        keys.join(f.home_visits, K, "left")
+        f.home_visits
         .join(f.forms, K, "left")
         .join(f.devices, K, "left")
         .join(f.emergency, K, "left")

@@ -154,3 +154,7 @@ def _features(spark, small_dir):
 
 def test_diagnoses_are_read_once_for_all_flags(spark, small_dir):
     assert _plan(_features(spark, small_dir).flags).count("FileScan") == 1
+
+
+def test_forms_meet_pregnancies_that_carry_their_profile(spark, small_dir):
+    assert _plan(_features(spark, small_dir).forms).count("Scan ExistingRDD") == 1
