@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gestar.functions import join_sorted_distinct
-from gestar.operators.features import K
+from gestar.operators.features import K, with_person
 from gestar.operators.temporal import asc, day_join, interval_join, sequence_number, top_per_group
 from gestar.rules import DEFAULT_RULES, Rules
 from gestar.sources.schemas import REFERRAL_FIELDS
@@ -19,9 +19,8 @@ def hypertension_code(c: Column, rules: Rules = DEFAULT_RULES) -> Column:
 
 
 def _with_cpf(preg: DataFrame, profile: DataFrame) -> DataFrame:
-    return preg.select(*K, "id_paciente", "data_inicio", "data_fim_efetiva").join(
-        profile.select(*K, "cpf"), K, "inner"
-    ).where(F.col("cpf").isNotNull() & (F.col("cpf") != ""))
+    """Pregnancies whose patient has a cpf that is neither NULL nor blank."""
+    return with_person(preg, profile, ["id_paciente", "data_inicio", "data_fim_efetiva"]).where(F.col("cpf") != "")
 
 
 def _earliest_per_day(referrals: DataFrame, when: str, code: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 
 from gestar.operators import pregnancies as P
 from gestar.operators import visits as V
+from gestar.operators.features.referrals import high_risk_requests
 from gestar.operators.timeline import Features, timeline_snapshot
 from gestar.plans.history import build_history
 from gestar.sources.readers import load_sources, read_snapshot
@@ -158,3 +159,10 @@ def test_diagnoses_are_read_once_for_all_flags(spark, small_dir):
 
 def test_forms_meet_pregnancies_that_carry_their_profile(spark, small_dir):
     assert _plan(_features(spark, small_dir).forms).count("Scan ExistingRDD") == 1
+
+
+def test_referrals_and_requests_meet_pregnancies_that_carry_their_profile(spark, small_dir):
+    f = _features(spark, small_dir)
+    assert _plan(f.sisreg).count("Scan ExistingRDD") == 1
+    # Requests are counted per day before they are numbered, so the pregnancies are read twice.
+    assert _plan(high_risk_requests(f.preg, f.profile, f.src.requests)).count("Scan ExistingRDD") == 2
