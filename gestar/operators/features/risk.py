@@ -1,7 +1,7 @@
 """Hypertension profile, pre-eclampsia risk factors, risk scores and aspirin adequacy.
 
 All four are projections over the wide per-pregnancy feature table (see
-``gestar.operators.timeline.feature_table``): no joins, so they add nothing
+``gestar.operators.timeline.feature_table``) or its risk inputs: no joins, so they add nothing
 to the plan but column expressions. A missing input counts as 0.
 """
 

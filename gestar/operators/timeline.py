@@ -182,8 +182,30 @@ class Features:
 
     @cached_property
     def wide(self) -> DataFrame:
-        """The per-pregnancy feature table, with lineage cut (see ``feature_table``)."""
-        return self.cut(feature_table(self))
+        """The per-pregnancy feature table (see ``feature_table``)."""
+        return feature_table(self)
+
+    @cached_property
+    def risk_inputs(self) -> DataFrame:
+        """What the risk features need of ``wide``: nothing else is worked out or stored."""
+        self.profile = self.cut(self.profile)
+        reported = self.cut(
+            self.profile.select(*K, "idade_atual")
+            .join(self.forms, K, "left")
+            .join(self.devices, K, "left")
+            .join(self.referral_summary, K, "left")
+        )
+        return diagnosed_pregnancies(self).join(reported, K, "left")
+
+
+def diagnosed_pregnancies(f: Features) -> DataFrame:
+    """The ongoing pregnancies with the features of their visits, conditions and risk categories."""
+    p = f.preg.select(
+        *K, "id_paciente", "numero_gestacao", "data_inicio", "data_fim", "data_fim_efetiva", "dpp", "fase_atual",
+        "trimestre_atual_gestacao", "ig_atual_semanas", "equipe_nome", "clinica_nome",
+    )
+    diagnosed = vf.visit_features(p, f.agg, f.rules).join(f.flags, K, "left").join(f.categories, K, "left")
+    return conditions.with_category_flags(diagnosed, f.rules).withColumnRenamed("gemelar_cat", "gravidez_gemelar_cat")
 
 
 def feature_table(f: Features) -> DataFrame:
@@ -216,18 +238,7 @@ def feature_table(f: Features) -> DataFrame:
         .join(f.referral_details, K, "left")
         .join(f.delivery, K, "left")
     )
-    p = f.preg.select(
-        *K, "id_paciente", "numero_gestacao", "data_inicio", "data_fim", "data_fim_efetiva", "dpp", "fase_atual",
-        "trimestre_atual_gestacao", "ig_atual_semanas", "equipe_nome", "clinica_nome",
-    )
-    diagnosed = vf.visit_features(p, f.agg, f.rules).join(f.flags, K, "left").join(f.categories, K, "left")
-    return (
-        conditions.with_category_flags(diagnosed, f.rules)
-        .withColumnRenamed("gemelar_cat", "gravidez_gemelar_cat")
-        .join(people, K, "left")
-        .join(cared, K, "left")
-        .join(referred, K, "left")
-    )
+    return diagnosed_pregnancies(f).join(people, K, "left").join(cared, K, "left").join(referred, K, "left")
 
 
 def timeline_snapshot(cohort: DataFrame, visits: DataFrame, sources: Sources, rules: Rules = DEFAULT_RULES,

@@ -331,25 +331,25 @@ def category_flags(spark: SparkSession, location: str) -> DataFrame:
 def hypertension_profile(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.features import risk
 
-    return risk.hypertension_profile(_features(spark, location).wide)
+    return risk.hypertension_profile(_features(spark, location).risk_inputs)
 
 
 def preeclampsia_factors(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.features import risk
 
-    return risk.preeclampsia_factors(_features(spark, location).wide)
+    return risk.preeclampsia_factors(_features(spark, location).risk_inputs)
 
 
 def risk_scores(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.features import risk
 
-    return risk.risk_scores(_features(spark, location).wide)
+    return risk.risk_scores(_features(spark, location).risk_inputs)
 
 
 def aspirin_adequacy(spark: SparkSession, location: str) -> DataFrame:
     from gestar.operators.features import risk
 
-    return risk.aspirin_adequacy(_features(spark, location).wide)
+    return risk.aspirin_adequacy(_features(spark, location).risk_inputs)
 
 
 def programme_area(spark: SparkSession, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 
 from gestar.operators import pregnancies as P
 from gestar.operators import visits as V
+from gestar.operators.features import risk
 from gestar.operators.features.referrals import high_risk_requests
 from gestar.operators.timeline import Features, timeline_snapshot
 from gestar.plans.history import build_history
@@ -101,11 +102,24 @@ def test_no_stage_of_the_feature_table_joins_many_frames(spark, small_dir):
         return spark.createDataFrame([], df.schema)
 
     f = Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), src, dates=dates, cut=cut)
-    _without_broadcasts(spark, lambda: f.wide)
+    _without_broadcasts(spark, lambda: steps.append(_plan(f.wide)))
     joins = [Counter(o.split(" ")[0] for o in stage)["SortMergeJoin"] for plan in steps for stage in _stages(plan).values()]
     assert 0 < max(joins) <= 12
 
 
+def test_risk_features_store_only_what_they_need(spark, small_dir):
+    stored = set()
+
+    def cut(df):
+        stored.update(df.columns)
+        return spark.createDataFrame([], df.schema)
+
+    f = Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), load_sources(spark, small_dir), cut=cut)
+    assert risk.with_risk(f.risk_inputs).columns
+    assert "tem_encaminhamento_has" in stored
+    assert not stored & {"n_consultas_unidade", "unidade_cadastro", "cns_lista", "total_visitas_acs", "tipo_parto", "Urg_Emrg"}
+
+
 def test_single_features_store_nothing(spark, small_dir):
     stored = []
     f = Features(empty(spark, "gestacoes"), empty(spark, "atendimentos"), load_sources(spark, small_dir), cut=stored.append)

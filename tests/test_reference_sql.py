@@ -101,6 +101,11 @@ def test_risk_projections(built, small_dir, name):
     assert compare.diff(RISK_PROJECTIONS[name](built[2]), _sql(name), small_dir) == ""
 
 
+@pytest.mark.parametrize("name", ["hypertension_profile", "preeclampsia_factors", "risk_scores", "aspirin_adequacy"])
+def test_risk_queries_from_their_own_inputs(built, small_dir, name):
+    assert compare.diff(getattr(risk, name)(built[2].risk_inputs), _sql(name), small_dir) == ""
+
+
 HISTORY_JOBS = [
     "timeline_snapshot", "dashboard_indicators", "export_dashboard", "visit_adequacy", "visit_coverage",
     "snapshot_consistency", "read_history_snapshot",
